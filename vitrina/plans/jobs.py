@@ -8,10 +8,15 @@ from what was written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import accounts, catalog, orders
-from ..sources.tables import read_table, read_tables
+from ..operators import accounts, catalog, orders, quality, stock
+from ..session import run_dir
+from ..sources.schemas import ACCOUNT_TABLES, CATALOG_TABLES, STORE_TABLES
+from ..sources.tables import read_table, read_table_strict, read_tables
 
 
 def _t(spark, data_dir, *names):
@@ -135,3 +140,119 @@ def enrich_order_lines_frame(spark, data_dir):
 
 def sample_orders_by_status(spark, data_dir, fraction: float = 0.01, seed: int = 42):
     return orders.sample_orders_by_status(current_orders(spark, data_dir), fraction, seed)
+
+
+# ---- quality ----------------------------------------------------------------------------
+
+
+
+def _store(spark, data_dir):
+    return read_tables(spark, data_dir, *STORE_TABLES)
+
+
+def check_not_null(spark, data_dir):
+    return quality.check_not_null(_store(spark, data_dir))
+
+
+def check_types(spark, data_dir):
+    return quality.check_types(_store(spark, data_dir))
+
+
+def check_domains(spark, data_dir):
+    return quality.check_domains(_store(spark, data_dir))
+
+
+def check_email_format(spark, data_dir):
+    return quality.check_email_format(read_table(spark, data_dir, "users"))
+
+
+def check_unique_keys(spark, data_dir):
+    return quality.check_unique_keys(_store(spark, data_dir))
+
+
+def check_foreign_keys(spark, data_dir):
+    return quality.check_foreign_keys(_store(spark, data_dir))
+
+
+def validate_all_tables(spark, data_dir):
+    """The nightly report: written below the shared folder, returned as read back."""
+    path = f"{run_dir(spark, 'validate_all_tables')}/violations"
+    quality.validate_all_tables(_store(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _load(spark, data_dir, job, names, rules_fn):
+    raw = {n: read_table_strict(spark, data_dir, n) for n in names}
+    flagged = rules_fn(raw)
+    base = run_dir(spark, job)
+    counts = [quality.load_counts(quality.write_validated(flagged[n], f"{base}/{n}"), n) for n in names]
+    return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def load_account_tables(spark, data_dir):
+    return _load(spark, data_dir, "load_account_tables", ACCOUNT_TABLES, quality.account_table_rules)
+
+
+def load_catalog_tables(spark, data_dir):
+    return _load(spark, data_dir, "load_catalog_tables", CATALOG_TABLES, quality.catalog_table_rules)
+
+
+def load_order_items(spark, data_dir):
+    items = read_table_strict(spark, data_dir, "order_items")
+    t = _t(spark, data_dir, "shop_orders", "product_variants")
+    flagged = quality.order_item_rules(items, t["shop_orders"], t["product_variants"])
+    written = quality.write_validated(flagged, f"{run_dir(spark, 'load_order_items')}/order_items")
+    return written.agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(F.col("state") == "valid", 1)).alias("rows_valid"),
+        F.count(F.when(F.col("state") == "quarantined", 1)).alias("rows_quarantined"),
+        F.count(F.when(F.array_contains("rules", "foreign_key:order_id"), 1)).alias("orphan_order_lines"),
+        F.count(F.when(F.array_contains("rules", "foreign_key:variant_id"), 1)).alias("orphan_variant_lines"),
+        F.count(F.when(F.exists("rules", lambda r: r.startswith("not_null:")), 1)).alias("null_lines"))
+
+
+# ---- stock --------------------------------------------------------------------------------
+
+def check_stock_batch(spark, data_dir):
+    t = _t(spark, data_dir, "order_items", "inventory")
+    return stock.check_stock_batch(t["order_items"], t["inventory"])
+
+
+def admit_order_items(spark, data_dir):
+    t = _t(spark, data_dir, "order_items", "inventory")
+    return stock.admit_order_items(t["order_items"], t["inventory"])
+
+
+def decrement_stock(spark, data_dir):
+    """The inventory after accepted lines, written as a new snapshot and read back."""
+    t = _t(spark, data_dir, "order_items", "inventory")
+    admitted = stock.admit_order_items(t["order_items"], t["inventory"])
+    path = f"{run_dir(spark, 'decrement_stock')}/inventory"
+    stock.decrement_stock(admitted, t["inventory"]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def detect_cancellations(spark, data_dir):
+    return stock.detect_cancellations(read_table(spark, data_dir, "shop_orders"))
+
+
+def restock_cancelled(spark, data_dir):
+    t = _t(spark, data_dir, "shop_orders", "order_items", "inventory")
+    return stock.restock_cancelled(stock.detect_cancellations(t["shop_orders"]), t["order_items"],
+                                   t["inventory"])
+
+
+def _ledger(spark, data_dir, job):
+    t = _t(spark, data_dir, "shop_orders", "order_items", "inventory")
+    ledger, final = stock.stock_ledger(t["shop_orders"], t["order_items"], t["inventory"])
+    base = run_dir(spark, job)
+    ledger.write.parquet(f"{base}/ledger")
+    written = spark.read.parquet(f"{base}/ledger")
+    final_stock = stock.stock_ledger_final(written, t["inventory"])
+    final_stock.write.parquet(f"{base}/inventory")
+    return written, t["inventory"]
+
+
+def stock_ledger(spark, data_dir):
+    written, _ = _ledger(spark, data_dir, "stock_ledger")
+    return written.select(*stock.LEDGER_COLUMNS)
