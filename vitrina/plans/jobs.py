@@ -12,10 +12,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from ..operators import accounts, catalog, orders, quality, stock
+from ..operators import carts as cart_ops
+from ..sources.carts import parse_cart_docs
 from ..session import run_dir
-from ..sources.schemas import ACCOUNT_TABLES, CATALOG_TABLES, STORE_TABLES
+from ..sources.schemas import ACCOUNT_TABLES, CART_DOCUMENT, CATALOG_TABLES, STORE_TABLES
 from ..sources.tables import read_table, read_table_strict, read_tables
 
 
@@ -256,3 +259,58 @@ def _ledger(spark, data_dir, job):
 def stock_ledger(spark, data_dir):
     written, _ = _ledger(spark, data_dir, "stock_ledger")
     return written.select(*stock.LEDGER_COLUMNS)
+
+
+# ---- carts ----------------------------------------------------------------------------------
+
+def parsed_carts(spark, data_dir):
+    carts, _ = parse_cart_docs(read_table(spark, data_dir, "cart_docs"))
+    return carts
+
+
+def ingest_cart_documents(spark, data_dir):
+    """Parse cart bodies; carts and quarantined bodies are written, the carts returned."""
+    carts, corrupt = parse_cart_docs(read_table(spark, data_dir, "cart_docs"))
+    base = run_dir(spark, "ingest_cart_documents")
+    carts.write.parquet(f"{base}/carts")
+    corrupt.write.parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/carts")
+
+
+def flatten_carts(spark, data_dir):
+    return cart_ops.flatten_carts(parsed_carts(spark, data_dir))
+
+
+def latest_carts(spark, data_dir):
+    return cart_ops.latest_carts(parsed_carts(spark, data_dir))
+
+
+def cart_subtotals(spark, data_dir):
+    return cart_ops.cart_subtotals(parsed_carts(spark, data_dir))
+
+
+def resolve_cart_links(spark, data_dir):
+    t = _t(spark, data_dir, "product_variants", "users")
+    return cart_ops.resolve_cart_links(cart_ops.latest_carts(parsed_carts(spark, data_dir)),
+                                       t["product_variants"], t["users"])
+
+
+def build_carts(spark, data_dir):
+    """Stand-in carts from pending orders, written as one JSON document per line, read back."""
+    t = _t(spark, data_dir, "order_items", "product_variants", "products")
+    carts = cart_ops.build_carts(current_orders(spark, data_dir), t["order_items"], t["product_variants"],
+                                 t["products"])
+    path = f"{run_dir(spark, 'build_carts')}/carts_json"
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    carts.withColumnRenamed("cart_key", "_id").write.options(**micros).json(path)
+    fields = [StructField("subtotal", DecimalType(38, 2)) if f.name == "subtotal" else f
+              for f in CART_DOCUMENT.fields]
+    back = spark.read.schema(StructType(fields)).options(**micros).json(path)
+    return back.select(F.col("_id").alias("cart_key"), "usuario_id", "ultima_actualizacion", "cupon_code",
+                       "subtotal", "items")
+
+
+def cart_checkout(spark, data_dir):
+    t = _t(spark, data_dir, "inventory", "product_variants")
+    return cart_ops.cart_checkout(cart_ops.latest_carts(parsed_carts(spark, data_dir)), t["inventory"],
+                                  t["product_variants"])
