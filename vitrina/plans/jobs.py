@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from ..operators import accounts, catalog, orders, quality, stock
+from ..operators import account_changes as changes
 from ..operators import carts as cart_ops
 from ..sources.carts import parse_cart_docs
+from ..sources.sinks import commit_snapshots
 from ..session import run_dir
 from ..sources.schemas import ACCOUNT_TABLES, CART_DOCUMENT, CATALOG_TABLES, STORE_TABLES
 from ..sources.tables import read_table, read_table_strict, read_tables
@@ -314,3 +316,60 @@ def cart_checkout(spark, data_dir):
     t = _t(spark, data_dir, "inventory", "product_variants")
     return cart_ops.cart_checkout(cart_ops.latest_carts(parsed_carts(spark, data_dir)), t["inventory"],
                                   t["product_variants"])
+
+
+# ---- account changes ------------------------------------------------------------------------
+
+def _apply(spark, data_dir, job, types, profile=changes.STORE):
+    t = _t(spark, data_dir, "account_requests", "users", "user_roles", "roles")
+    feed = t["account_requests"]
+    if types:
+        feed = feed.where(F.col("request_type").isin(list(types)))
+    applied = changes.apply_requests(feed, t["users"], t["user_roles"], t["roles"], profile)
+    written = commit_snapshots(spark, run_dir(spark, job), {
+        "users": applied.users, "user_roles": applied.user_roles, "results": applied.results,
+        "touched": applied.touched})
+    return written
+
+
+def create_users(spark, data_dir):
+    res = _apply(spark, data_dir, "create_users", ["create_user"])["results"]
+    return res.select("seq", "user_id", "role_id",
+                      F.when(F.col("ok"), F.lit(changes.SUCCESS)).alias("message"), "error")
+
+
+def create_users_edu(spark, data_dir):
+    res = _apply(spark, data_dir, "create_users_edu", ["create_user"], changes.TUTORING)["results"]
+    return res.select("seq", "user_id", "role_id",
+                      F.when(F.col("ok"), F.lit(changes.SUCCESS)).alias("mensaje"), "error")
+
+
+def patch_users(spark, data_dir):
+    res = _apply(spark, data_dir, "patch_users", ["update_user"])["results"]
+    return res.select("seq", "matched", F.when(F.col("ok"), F.lit(changes.UPDATED)).alias("mensaje"), "error")
+
+
+def update_users_by_email(spark, data_dir):
+    res = _apply(spark, data_dir, "update_users_by_email", ["update_by_email"])["results"]
+    return res.select("seq", "users_matched", "ok")
+
+
+def set_users_active(spark, data_dir):
+    written = _apply(spark, data_dir, "set_users_active", ["activate", "deactivate"])
+    return (written["touched"].join(written["users"].select(F.col("id").alias("uid"), "updated_at"), "uid")
+            .select(F.col("uid").alias("user_id"), "is_active", "updated_at", "last_seq"))
+
+
+def grant_roles(spark, data_dir):
+    res = _apply(spark, data_dir, "grant_roles", ["grant_role"])["results"]
+    return res.select("seq", "users_matched", F.col("grant_role_id").alias("role_id"), "granted", "ok")
+
+
+def revoke_roles(spark, data_dir):
+    res = _apply(spark, data_dir, "revoke_roles", ["revoke_role"])["results"]
+    return res.select("seq", "removed")
+
+
+def apply_account_requests(spark, data_dir):
+    res = _apply(spark, data_dir, "apply_account_requests", None)["results"]
+    return res.select("seq", "request_type", "ok", "user_id")
