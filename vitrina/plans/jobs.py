@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from ..operators import accounts, catalog, orders, quality, stock
+from ..operators import (accounts, addresses, catalog, deletes, orders, payments, publishing, quality,
+                         sketches, stock)
 from ..operators import account_changes as changes
 from ..operators import carts as cart_ops
 from ..sources.carts import parse_cart_docs
 from ..sources.sinks import commit_snapshots
-from ..session import run_dir
+from ..session import run_dir, shared_dir
 from ..sources.schemas import ACCOUNT_TABLES, CART_DOCUMENT, CATALOG_TABLES, STORE_TABLES
 from ..sources.tables import read_table, read_table_strict, read_tables
 
@@ -373,3 +374,99 @@ def revoke_roles(spark, data_dir):
 def apply_account_requests(spark, data_dir):
     res = _apply(spark, data_dir, "apply_account_requests", None)["results"]
     return res.select("seq", "request_type", "ok", "user_id")
+
+
+# ---- deletes ----------------------------------------------------------------------------------
+
+def check_delete_restrict(spark, data_dir):
+    t = _t(spark, data_dir, "products", "product_variants", "order_items")
+    return deletes.check_delete_restrict(t["products"], t["product_variants"], t["order_items"])
+
+
+def delete_products_cascade(spark, data_dir):
+    t = _t(spark, data_dir, "products", "product_variants", "inventory", "order_items")
+    out = deletes.delete_products_cascade(t["products"], t["product_variants"], t["inventory"], t["order_items"])
+    return commit_snapshots(spark, run_dir(spark, "delete_products_cascade"), out)["outcome"]
+
+
+def delete_orders_cascade(spark, data_dir):
+    out = deletes.delete_orders_cascade(current_orders(spark, data_dir), read_table(spark, data_dir, "order_items"))
+    return commit_snapshots(spark, run_dir(spark, "delete_orders_cascade"), out)["outcome"]
+
+
+def delete_users_cascade(spark, data_dir):
+    t = _t(spark, data_dir, "users", "user_roles")
+    out = deletes.delete_users_cascade(t["users"], t["user_roles"])
+    return commit_snapshots(spark, run_dir(spark, "delete_users_cascade"), out)["outcome"]
+
+
+# ---- publishing and layout ----------------------------------------------------------------------
+
+PUBLISHED = ("roles", "users", "user_roles", "categories", "brands", "products", "product_variants", "inventory",
+             "shop_orders", "order_items")
+
+
+def publish_tables_and_views(spark, data_dir, database: str = "vitrina_store"):
+    tables = read_tables(spark, data_dir, *PUBLISHED)
+    location = f"{shared_dir(spark)}/vitrina/warehouse/{database}.db"
+    return publishing.publish(spark, tables, location, database)
+
+
+def write_indexed_layout(spark, data_dir):
+    base = run_dir(spark, "write_indexed_layout")
+    tables = read_tables(spark, data_dir, "products", "product_variants", "order_items", "users", "user_roles")
+    tables["shop_orders"] = current_orders(spark, data_dir)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = []
+    for name, (partition, sort) in publishing.INDEXED_LAYOUT.items():
+        path = f"{base}/{name}"
+        publishing.write_clustered(tables[name], path, partition, sort, files)
+        back = spark.read.schema(tables[name].schema).parquet(path)
+        counts.append(back.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows_written")))
+    return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def seed_roles_if_absent(spark, data_dir):
+    """Roles after the guarded seed; a new roles snapshot is written only when rows were added."""
+    roles = read_table(spark, data_dir, "roles")
+    added = publishing.seed_roles_if_absent(roles)
+    if added.isEmpty():
+        return roles.select("id", "name", "description", "created_at")
+    path = f"{run_dir(spark, 'seed_roles_if_absent')}/roles"
+    roles.select("id", "name", "description", "created_at").unionByName(added).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---- order lines, sketches, payments, addresses -----------------------------------------------
+
+def enrich_order_lines(spark, data_dir):
+    """Widened lines written partitioned by the order's UTC creation month, read back."""
+    path = f"{run_dir(spark, 'enrich_order_lines')}/lines"
+    wide = enrich_order_lines_frame(spark, data_dir)
+    month = F.date_format(F.to_utc_timestamp("order_created_at", spark.conf.get("spark.sql.session.timeZone")),
+                          "yyyy-MM")
+    wide.withColumn("order_month", month).write.partitionBy("order_month").parquet(path)
+    return spark.read.parquet(path).drop("order_month")
+
+
+def approx_distinct_buyers_by_variant(spark, data_dir):
+    return sketches.approx_distinct_buyers_by_variant(read_table(spark, data_dir, "order_items"),
+                                                      current_orders(spark, data_dir))
+
+
+def approx_order_total_quantiles(spark, data_dir):
+    return sketches.approx_order_total_quantiles(current_orders(spark, data_dir))
+
+
+def heavy_hitter_variants(spark, data_dir):
+    return sketches.heavy_hitter_variants(read_table(spark, data_dir, "order_items"))
+
+
+def reconcile_payments(spark, data_dir):
+    t = _t(spark, data_dir, "shop_orders", "order_items")
+    return payments.reconcile_payments(current_orders(spark, data_dir), t["shop_orders"], t["order_items"])
+
+
+def default_address_per_user(spark, data_dir):
+    t = _t(spark, data_dir, "users", "shop_orders")
+    return addresses.default_address_per_user(t["users"], t["shop_orders"])
