@@ -44,7 +44,8 @@ def coupon_discounted_totals(current: DataFrame, items: DataFrame, discounts: Da
     eligible = F.col("reason").isNull()
     raw = F.when(F.col("discount_type") == "percentage", sub * F.col("value") / F.lit(100)).otherwise(
         F.least(F.col("value").cast("decimal(38,2)"), sub))
-    discount = F.when(eligible, F.round(raw, 2)).otherwise(zero).cast("decimal(38,2)")
+    # Discounts are cut to whole cents, never rounded up in the customer's disfavour.
+    discount = F.when(eligible, F.ceil(raw * F.lit(100)) / F.lit(100)).otherwise(zero).cast("decimal(38,2)")
     return out.select("order_id", "discount_code", sub.alias("lines_subtotal"), eligible.alias("eligible"),
                       "reason", discount.alias("discount_amount"),
                       (sub - discount).cast("decimal(38,2)").alias("discounted_total"),

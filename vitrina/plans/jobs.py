@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from ..operators import (accounts, addresses, catalog, deletes, orders, payments, publishing, quality,
-                         sketches, stock)
+from ..operators import (accounts, addresses, catalog, coupons, deletes, models, orders, payments, publishing,
+                         quality, sketches, stock)
 from ..operators import account_changes as changes
 from ..operators import carts as cart_ops
 from ..sources.carts import parse_cart_docs
@@ -470,3 +470,28 @@ def reconcile_payments(spark, data_dir):
 def default_address_per_user(spark, data_dir):
     t = _t(spark, data_dir, "users", "shop_orders")
     return addresses.default_address_per_user(t["users"], t["shop_orders"])
+
+
+# ---- models -----------------------------------------------------------------------------------
+
+def classify_product_category(spark, data_dir):
+    t = _t(spark, data_dir, "products", "categories")
+    return models.classify_product_category(t["products"], t["categories"])
+
+
+def cancellation_risk_scores(spark, data_dir):
+    t = _t(spark, data_dir, "shop_orders", "order_items", "users")
+    feats = models.order_features(current_orders(spark, data_dir), t["shop_orders"], t["order_items"], t["users"])
+    scores, _ = models.cancellation_risk_scores(feats)
+    return scores
+
+
+def forecast_variant_demand(spark, data_dir):
+    t = _t(spark, data_dir, "order_items", "shop_orders", "inventory")
+    return models.forecast_variant_demand(t["order_items"], t["shop_orders"], t["inventory"])
+
+
+def coupon_discounted_totals(spark, data_dir, discounts):
+    """Coupon checks against a discounts table given as a DataFrame."""
+    return coupons.coupon_discounted_totals(current_orders(spark, data_dir),
+                                            read_table(spark, data_dir, "order_items"), discounts)
