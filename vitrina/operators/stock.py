@@ -64,10 +64,11 @@ FOLD_OUTPUT = StructType([
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replay one partition's events, sorted by (variant_id, event_id).
 
-    ``kind`` 0 is an order line, 1 a restock request of a cancelled order.  State is the
-    variant's stock and, for orders that will be cancelled later (``keep``), the
-    quantity of the order's first accepted line; it is dropped after the order's last
-    cancellation (``last``).  State carries over between Arrow batches.
+    ``kind`` 0 is an order line, 1 a restock request of a cancelled order and 2 a held
+    line carried over from earlier input (sorted first).  State is the variant's stock
+    and, for orders that may be cancelled later (``keep``), the quantity of the order's
+    first accepted line; it is dropped after the order's last cancellation (``last``).
+    State carries over between Arrow batches.
     """
     current = None
     stock = 0
@@ -87,6 +88,9 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             v = int(variant[i])
             if v != current:
                 current, stock, held = v, int(stock0[i]), {}
+            if kind[i] == 2:
+                held.setdefault(int(order[i]), int(qty[i]))
+                continue
             if kind[i] == 0:
                 q = int(qty[i])
                 before = stock
