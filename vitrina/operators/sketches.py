@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_buyers_by_variant(items: DataFrame, current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per variant (relative error ~``rsd``).
+def approx_distinct_buyers_by_variant(items: DataFrame, current: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct buyers per variant.
 
-    Lines are first reduced to distinct (order, variant) pairs, then joined to their
-    order's current buyer.
+    The sketch keeps exact lists while a variant has few buyers and switches to 2^lg_k
+    registers (about 0.8% relative error at lg_k 14) as it grows; sketches merge across
+    tasks, so no variant's buyers are gathered in one place.  Lines are first reduced
+    to distinct (order, variant) pairs, then joined to their order's current buyer.
     """
     pairs = items.select("order_id", "variant_id").distinct()
     buyers = current.select("order_id", "user_id")
     return (pairs.join(buyers, "order_id")
             .groupBy("variant_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint").alias("buyers")))
 
 
 QUANTILES = (0.5, 0.9, 0.99)
