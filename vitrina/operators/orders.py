@@ -153,7 +153,8 @@ def top_variants_by_units(items: DataFrame, n: int = 20) -> DataFrame:
 
 def enrich_order_lines(items, variants, products, categories, brands, current) -> DataFrame:
     """Every line widened with its variant, product, category, brand and order state."""
-    v = variants.select(F.col("id").alias("variant_id"), "sku", "color_id", "size_id", "product_id")
+    v = variants.select(F.col("id").alias("variant_id"), "sku", "color_id", "size_id",
+                        F.col("product_id").alias("_pid"))
     p = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                         "category_id", "brand_id")
     c = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
@@ -163,7 +164,7 @@ def enrich_order_lines(items, variants, products, categories, brands, current) -
                          line_amount().alias("line_amount"))
     p_full = p.join(c, "category_id", "left").join(b, "brand_id", "left")
     return (lines.join(v, "variant_id", "left")
-            .join(p_full, "product_id", "left")
+            .join(p_full, F.col("_pid") == F.col("product_id"), "left")
             .join(o, "order_id", "left")
             .select("id", "order_id", "variant_id", "quantity", "unit_price", "line_amount", "sku",
                     "color_id", "size_id", "product_id", "product_name", "category_id", "category",
