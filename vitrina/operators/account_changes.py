@@ -136,7 +136,10 @@ def settle_email_claims(users: DataFrame, claims: DataFrame, max_rounds: int = 5
     to the shared folder, which also keeps the plan from growing round after round.
     """
     claims = cut_lineage(claims.select("seq", "uid", "k"))
-    ok = cut_lineage(claims.select("seq", F.lit(True).alias("ok")))
+    ok = claims.select("seq", F.lit(True).alias("ok"))
+    if claims.isEmpty():
+        return ok, _email_entries(users, claims, ok)
+    ok = cut_lineage(ok)
     for _ in range(max_rounds):
         entries = _email_entries(users, claims, ok)
         new_ok = cut_lineage(held_by_others(claims, entries).select("seq", (~F.col("conflict")).alias("ok")))
@@ -193,7 +196,10 @@ def settle_grants(stored, creates, grants, grant_reqs, revokes, max_rounds: int
     final membership events.
     """
     grants = cut_lineage(grants)
-    ok = cut_lineage(grant_reqs.select("seq", F.lit(True).alias("ok")))
+    ok = grant_reqs.select("seq", F.lit(True).alias("ok"))
+    if grants.isEmpty():
+        return ok, _membership_events(stored, creates, grants, ok, revokes)
+    ok = cut_lineage(ok)
     for _ in range(max_rounds):
         events = _membership_events(stored, creates, grants, ok, revokes)
         held = rows_before(grants, events)
