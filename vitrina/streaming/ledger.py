@@ -60,8 +60,14 @@ def _state(spark, root, version, inventory):
                                                                        "frontier")}
 
 
-def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, final: bool = False) -> dict:
-    """Apply one batch of events to the state; returns the next state and the batch's outputs."""
+def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out_base: str,
+         final: bool = False) -> dict:
+    """Apply one batch of events to the state.
+
+    The batch's ledger rows are written to ``{out_base}/ledger`` first; the next state and
+    the alerts are derived from them as read back, so the fold runs once per batch.
+    Returns the next state and the alerts.
+    """
     fr = state["frontier"].first()
     seen = batch.groupBy("source").agg(F.max("event_id").alias("m")).collect()
     top = {r["source"]: r["m"] for r in seen}
@@ -120,7 +126,11 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, fin
     free = lines.join(stocked, "variant_id", "left_anti").select(
         "event_id", "variant_id", "order_id", F.lit("line").alias("kind"), "quantity", F.lit(True).alias("accepted"),
         F.lit(None).cast("bigint").alias("stock_before"), F.lit(None).cast("bigint").alias("stock_after"))
-    ledger = folded.unionByName(free)
+    ledger_path = f"{out_base}/ledger"
+    folded.unionByName(free).select(*stock_ops.LEDGER_COLUMNS, "order_id", "stock_before").write.mode(
+        "overwrite").parquet(ledger_path)
+    ledger = spark.read.parquet(ledger_path)
+    folded = ledger.where(F.col("stock_after").isNotNull())
 
     # 4. next state
     last_stock = (folded.groupBy("variant_id").agg(F.max_by("stock_after", "event_id").alias("_s")))
@@ -139,7 +149,7 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, fin
               .select("event_id", "variant_id", "stock_after", "reorder_point"))
     frontier = spark.createDataFrame([(line_max, change_max)], "line_max bigint, change_max bigint")
     return {"stock": new_stock, "held": new_held, "orders": new_orders, "pending": pending, "frontier": frontier,
-            "ledger": ledger.select(*stock_ops.LEDGER_COLUMNS, "stock_before"), "alerts": alerts}
+            "alerts": alerts}
 
 
 def stream_stock_ledger(spark: SparkSession, lines_source: str, changes_source: str, inventory: DataFrame,
@@ -149,7 +159,7 @@ def stream_stock_ledger(spark: SparkSession, lines_source: str, changes_source:
 
     def apply(batch: DataFrame, batch_id: int):
         prev = snapshots.latest_before(spark, root, batch_id)
-        out = step(spark, _state(spark, root, prev, inventory), batch)
+        out = step(spark, _state(spark, root, prev, inventory), batch, snapshots.version_path(root, batch_id))
         snapshots.write_version(spark, root, batch_id, out)
 
     return _run(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), available_now)
@@ -160,8 +170,9 @@ def flush(spark: SparkSession, root: str, inventory: DataFrame) -> None:
     prev = snapshots.latest_before(spark, root)
     state = _state(spark, root, prev, inventory)
     empty = spark.createDataFrame([], EVENT_SCHEMA)
-    out = step(spark, state, empty, final=True)
-    snapshots.write_version(spark, root, (prev or 0) + 1, out)
+    version = (prev or 0) + 1
+    out = step(spark, state, empty, snapshots.version_path(root, version), final=True)
+    snapshots.write_version(spark, root, version, out)
 
 
 def read_outputs(spark: SparkSession, root: str, name: str) -> DataFrame:
