@@ -102,3 +102,25 @@ def test_running_total_matches_window(spark):
     got = running_total(df, "k", "o", "v", "rt", ranges=16)
     want = df.withColumn("rt", F.sum("v").over(Window.partitionBy("k").orderBy("o")))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_block_admission_matches_line_by_line():
+    import numpy as np
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.integers(-20, 200), st.lists(st.integers(-5, 40), max_size=400))
+    def check(start, quantities):
+        q = np.array(quantities, dtype=np.int64)
+        acc, before, end = stock._admit_run(start, q)
+        s = start
+        for i, x in enumerate(quantities):
+            assert before[i] == s
+            ok = s >= x
+            assert acc[i] == ok
+            if ok:
+                s -= x
+        assert end == s
+
+    check()

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,58 +62,115 @@ FOLD_OUTPUT = StructType([
 ])
 
 
+def _admit_run(stock: int, q: np.ndarray):
+    """Admit a run of one variant's lines starting from ``stock``.
+
+    Returns (accepted, stock before each line, final stock).  Vectorised in blocks: while
+    stock is plentiful a whole prefix is accepted at once (its running demand stays within
+    the stock); while stock is short, lines asking more than is left are skipped at once.
+    """
+    n = len(q)
+    accepted = np.zeros(n, dtype=bool)
+    before = np.empty(n, dtype=np.int64)
+    s = int(stock)
+    i = 0
+    width = 64
+    while i < n:
+        block = q[i:i + width]
+        cum = np.cumsum(block)
+        over = np.flatnonzero(cum > s)
+        k = int(over[0]) if len(over) else len(block)
+        if k:
+            before[i:i + k] = s - (cum[:k] - block[:k])
+            accepted[i:i + k] = True
+            s -= int(cum[k - 1])
+            i += k
+        if k == len(block):
+            width = min(width * 2, 1 << 16)
+            continue
+        # Line i asks for more than is left: it and every following line asking more than
+        # the (unchanged) stock are refused.
+        block = q[i:i + width]
+        fits = np.flatnonzero(block <= s)
+        j = int(fits[0]) if len(fits) else len(block)
+        before[i:i + j] = s
+        i += j
+        width = max(width // 2, 16) if j < 4 else min(width * 2, 1 << 16)
+    return accepted, before, s
+
+
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay one partition's events, sorted by (variant_id, event_id).
+    """Replay one partition's events, sorted by (variant_id, event_id, kind).
 
     ``kind`` 0 is an order line, 1 a restock request of a cancelled order and 2 a held
     line carried over from earlier input (sorted first).  State is the variant's stock
     and, for orders that may be cancelled later (``keep``), the quantity of the order's
     first accepted line; it is dropped after the order's last cancellation (``last``).
-    State carries over between Arrow batches.
+    State carries over between Arrow batches.  Runs of consecutive lines are admitted
+    with ``_admit_run``; restocks and held lines are applied one by one.
     """
     current = None
     stock = 0
     held: dict = {}
     for pdf in batches:
-        variant = pdf["variant_id"].to_numpy()
-        event = pdf["event_id"].to_numpy()
-        kind = pdf["kind"].to_numpy()
-        order = pdf["order_id"].to_numpy()
-        qty = pdf["quantity"].to_numpy()
-        stock0 = pdf["stock0"].to_numpy()
-        keep = pdf["keep"].to_numpy()
-        last = pdf["last"].to_numpy()
-        out = {c: [] for c in ("event_id", "variant_id", "order_id", "kind", "quantity", "accepted",
-                                "stock_before", "stock_after")}
-        for i in range(len(pdf)):
-            v = int(variant[i])
+        n = len(pdf)
+        if n == 0:
+            continue
+        variant = pdf["variant_id"].to_numpy(dtype=np.int64)
+        event = pdf["event_id"].to_numpy(dtype=np.int64)
+        kind = pdf["kind"].to_numpy(dtype=np.int64)
+        order = pdf["order_id"].to_numpy(dtype=np.int64)
+        qty = pdf["quantity"].fillna(0).to_numpy(dtype=np.int64)
+        stock0 = pdf["stock0"].to_numpy(dtype=np.int64)
+        keep = pdf["keep"].to_numpy(dtype=bool)
+        last = pdf["last"].to_numpy(dtype=bool)
+        out_q = qty.copy()
+        out_acc = np.zeros(n, dtype=object)
+        out_before = np.zeros(n, dtype=np.int64)
+        out_after = np.zeros(n, dtype=np.int64)
+        emit = np.zeros(n, dtype=bool)
+        # Boundaries of runs that share a variant and a kind.
+        cut = np.flatnonzero((variant[1:] != variant[:-1]) | (kind[1:] != kind[:-1])) + 1
+        starts = np.concatenate(([0], cut))
+        ends = np.concatenate((cut, [n]))
+        for a, b in zip(starts, ends):
+            v = int(variant[a])
             if v != current:
-                current, stock, held = v, int(stock0[i]), {}
-            if kind[i] == 2:
-                held.setdefault(int(order[i]), int(qty[i]))
-                continue
-            if kind[i] == 0:
-                q = int(qty[i])
-                before = stock
-                accepted = stock >= q
-                if accepted:
-                    stock -= q
-                    if keep[i] and int(order[i]) not in held:
-                        held[int(order[i])] = q
-                row = (int(event[i]), v, int(order[i]), "line", q, accepted, before, stock)
+                current, stock, held = v, int(stock0[a]), {}
+            k = kind[a]
+            if k == 0:
+                acc, bef, stock_end = _admit_run(stock, qty[a:b])
+                after = bef - np.where(acc, qty[a:b], 0)
+                out_acc[a:b] = acc
+                out_before[a:b] = bef
+                out_after[a:b] = after
+                emit[a:b] = True
+                for t in np.flatnonzero(acc & keep[a:b]):
+                    held.setdefault(int(order[a + t]), int(qty[a + t]))
+                stock = stock_end
+            elif k == 2:
+                for t in range(a, b):
+                    held.setdefault(int(order[t]), int(qty[t]))
             else:
-                o = int(order[i])
-                q = held.get(o)
-                if q is None:
-                    continue
-                if last[i]:
-                    del held[o]
-                before = stock
-                stock += q
-                row = (int(event[i]), v, o, "restock", q, None, before, stock)
-            for c, x in zip(out, row):
-                out[c].append(x)
-        yield pd.DataFrame(out, columns=list(out))
+                for t in range(a, b):
+                    o = int(order[t])
+                    q = held.get(o)
+                    if q is None:
+                        continue
+                    if last[t]:
+                        del held[o]
+                    out_q[t] = q
+                    out_acc[t] = None
+                    out_before[t] = stock
+                    stock += q
+                    out_after[t] = stock
+                    emit[t] = True
+        idx = np.flatnonzero(emit)
+        yield pd.DataFrame({
+            "event_id": event[idx], "variant_id": variant[idx], "order_id": order[idx],
+            "kind": np.where(kind[idx] == 0, "line", "restock"), "quantity": out_q[idx],
+            "accepted": pd.array(out_acc[idx], dtype="boolean"),
+            "stock_before": out_before[idx], "stock_after": out_after[idx]})
 
 
 def replay(events: DataFrame, partitions: int | None = None) -> DataFrame:
