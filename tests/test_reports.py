@@ -138,3 +138,16 @@ def test_merge_in_slices_equals_one_pass(spark, odd_dir):
             part = part.where(F.col("change_id") <= hi)
         step = orders.merge_order_changes(part, step)
     assert sorted(one.collect()) == sorted(step.select(*one.columns).collect())
+
+
+def test_published_views_equal_jobs(spark, sf0001):
+    import json
+    jobs.publish_tables_and_views(spark, sf0001, "vitrina_view_db")
+    view = spark.table("vitrina_view_db.product_full_details")
+    job = jobs.product_full_details(spark, sf0001)
+    assert sorted(view.collect()) == sorted(job.select(*view.columns).collect())
+    for name, profile_job in [("users_with_roles", jobs.users_with_roles),
+                              ("vw_users_with_roles", jobs.users_with_roles_edu)]:
+        got = {r.id: json.loads(r.roles) if r.roles else None for r in spark.table(f"vitrina_view_db.{name}").collect()}
+        want = {r.id: json.loads(r.roles) if r.roles else None for r in profile_job(spark, sf0001).collect()}
+        assert got == want
