@@ -124,3 +124,13 @@ def test_block_admission_matches_line_by_line():
         assert end == s
 
     check()
+
+
+def test_restock_once_or_sum(spark):
+    items = spark.createDataFrame([(1, 10, 7, 2, None), (2, 10, 7, 5, None), (3, 11, 7, 1, None)],
+                                  SCHEMAS["order_items"])
+    inv = spark.createDataFrame([(7, 0, 0, dt.datetime(2025, 1, 1))], SCHEMAS["inventory"])
+    cancels = spark.createDataFrame([(100, 10), (200, 10), (300, 11)], "change_id long, order_id long")
+    once = stock.restock(inv, items, cancels).first()
+    both = stock.restock(inv, items, cancels, duplicates="sum").first()
+    assert (once.stock, both.stock) == (2 + 2 + 1, 7 + 7 + 1)

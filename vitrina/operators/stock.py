@@ -240,10 +240,21 @@ def detect_cancellations(changes: DataFrame) -> DataFrame:
             .select("change_id", "order_id", "previous_status", F.col("updated_at").alias("cancelled_at")))
 
 
-def restock_cancelled(cancellations: DataFrame, items: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Units each cancellation returns: per (order, variant) the lowest-id line's quantity."""
-    first_line = (items.groupBy("order_id", "variant_id")
-                  .agg(F.min_by("quantity", "id").cast("bigint").alias("_q")))
+def restock_cancelled(cancellations: DataFrame, items: DataFrame, inventory: DataFrame,
+                      duplicates: str = "once") -> DataFrame:
+    """Units each cancellation returns, per stocked variant.
+
+    With ``duplicates="once"`` an order listing a variant on several lines gives back the
+    quantity of its lowest-id line only, as a joined update changes each inventory row
+    once; ``"sum"`` gives back every line.  Separate cancellations always add up.
+    """
+    if duplicates == "once":
+        per_pair = F.min_by("quantity", "id")
+    elif duplicates == "sum":
+        per_pair = F.sum("quantity")
+    else:
+        raise ValueError("duplicates must be 'once' or 'sum'")
+    first_line = items.groupBy("order_id", "variant_id").agg(per_pair.cast("bigint").alias("_q"))
     stocked = inventory.select("variant_id").distinct()
     return (cancellations.select("change_id", "order_id").join(first_line, "order_id")
             .join(stocked, "variant_id", "left_semi")
@@ -251,6 +262,18 @@ def restock_cancelled(cancellations: DataFrame, items: DataFrame, inventory: Dat
             .agg(F.sum("_q").alias("restored_units"), F.count(F.lit(1)).alias("cancellations")))
 
 
+def restock(inventory: DataFrame, items: DataFrame, cancellations: DataFrame, duplicates: str = "once",
+            now: str = NOW_UTC) -> DataFrame:
+    """Inventory after cancelled orders give their stock back; stamped where stock moved."""
+    back = restock_cancelled(cancellations, items, inventory, duplicates)
+    return (starting_stock(inventory).join(back, "variant_id", "left")
+            .select("variant_id",
+                    (F.col("stock0").cast("bigint") + F.coalesce("restored_units", F.lit(0))).alias("stock"),
+                    "reorder_point",
+                    F.when(F.coalesce(F.col("restored_units"), F.lit(0)) != 0, F.to_timestamp(F.lit(now)))
+                    .otherwise(F.col("last_stock_update")).alias("last_stock_update")))
+
+
 # ---- the ledger ---------------------------------------------------------------------------
 
 def ledger_events(changes: DataFrame, items: DataFrame, inventory: DataFrame) -> tuple:
