@@ -43,28 +43,35 @@ def hourly_order_status_stream(spark: SparkSession, source: str, out: str, check
     """Count order changes per UTC hour of ``updated_at`` and per status, with a watermark.
 
     Rows more than ``lateness`` behind the latest event time of earlier batches are
-    dropped; all others are counted.  Each batch's updated window counts are written
-    under its batch id, so a replayed batch overwrites its own output.
+    dropped; all others are counted.  A window is appended to ``out`` once the watermark
+    passes its end, exactly once (the file sink commits with the checkpoint).
     """
     feed = (read_feed(spark, source, "shop_orders").withWatermark("updated_at", lateness)
             .dropDuplicatesWithinWatermark(["change_id"]))
     counts = (feed.groupBy(F.window("updated_at", "1 hour").alias("w"), status_key("status").alias("status"))
               .agg(F.count(F.lit(1)).alias("changes"))
               .select(F.col("w.start").alias("window_start"), "status", "changes"))
+    return _run(counts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+                .outputMode("append"), available_now)
 
-    def sink(batch: DataFrame, batch_id: int):
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out}/batch={batch_id:012d}")
 
-    return _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                .foreachBatch(sink), available_now)
+def open_hourly_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows the watermark has not passed yet, with their counts so far, read from the
+    query's state store (empty before the first batch)."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ops = [r.operatorId for r in meta.where(F.col("operatorName") == "stateStoreSave").collect()]
+    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+    return state.select("key.*", "value.*").toDF("w", "status", "changes").select(
+        F.col("w.start").alias("window_start"), "status", F.col("changes").cast("bigint"))
 
 
-def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every (window, status) across all written batches."""
-    rows = spark.read.parquet(out)
-    return (rows.groupBy("window_start", "status")
-            .agg(F.max_by("changes", "batch_id").alias("changes")))
+def read_hourly_counts(spark: SparkSession, out: str, checkpoint: str | None = None) -> DataFrame:
+    """Every window's count: closed windows from the sink, plus the still-open ones from
+    the state when ``checkpoint`` is given (as at the end of a finite feed)."""
+    closed = spark.read.parquet(out).select("window_start", "status", "changes")
+    if checkpoint is None:
+        return closed
+    return closed.unionByName(open_hourly_windows(spark, checkpoint))
 
 
 # ---- current orders kept by upserts -----------------------------------------------------------
