@@ -111,14 +111,30 @@ def check_updates_by_email(updates: DataFrame) -> DataFrame:
 
 # ---- who holds which e-mail ---------------------------------------------------------------
 
-def _email_entries(users: DataFrame, claims: DataFrame, ok: DataFrame) -> DataFrame:
-    """Holding intervals (uid, k, seq, next_seq): stored addresses from seq -1, then claims that succeed."""
-    stored = users.select(F.col("id").alias("uid"), ci_key("email").alias("k"), F.lit(-1).cast("bigint").alias("seq"))
+def stored_addresses(users: DataFrame) -> DataFrame:
+    """(uid, k, seq): every stored user holds its address from before the feed (seq -1)."""
+    return users.select(F.col("id").alias("uid"), ci_key("email").alias("k"), F.lit(-1).cast("bigint").alias("seq"))
+
+
+def _email_entries(stored: DataFrame, claims: DataFrame, ok: DataFrame) -> DataFrame:
+    """Holding intervals (uid, k, seq, next_seq) of the given stored addresses and the
+    claims that succeed; an interval ends where the same user's next address starts."""
     won = claims.join(ok.where(F.col("ok")), "seq", "left_semi").select("uid", "k", "seq")
     w = Window.partitionBy("uid").orderBy("seq")
     return stored.unionByName(won).withColumn("next_seq", F.lead("seq").over(w))
 
 
+def all_entries(users: DataFrame, claims: DataFrame, ok: DataFrame) -> DataFrame:
+    """Holding intervals of every user.  Only users with a successful claim need the
+    window; everyone else keeps the stored address for good (no shuffle of all users)."""
+    won = claims.join(ok.where(F.col("ok")), "seq", "left_semi").select("uid", "k", "seq")
+    movers = won.select("uid").distinct()
+    stored = stored_addresses(users)
+    still = stored.join(movers, "uid", "left_anti").withColumn("next_seq", F.lit(None).cast("bigint"))
+    moved = _email_entries(stored.join(movers, "uid", "left_semi"), claims, ok)
+    return still.unionByName(moved)
+
+
 def held_by_others(claims: DataFrame, entries: DataFrame) -> DataFrame:
     """(seq, conflict): whether another user holds the claimed address just before the claim."""
     e = entries.select(F.col("uid").alias("_holder"), "k", F.col("seq").alias("_from"), F.col("next_seq").alias("_to"))
@@ -132,16 +148,22 @@ def held_by_others(claims: DataFrame, entries: DataFrame) -> DataFrame:
 def settle_email_claims(users: DataFrame, claims: DataFrame, max_rounds: int = 50) -> tuple[DataFrame, DataFrame]:
     """Decide every address claim (creates and e-mail patches) by fixed-point iteration.
 
-    Returns (ok per claim seq, holding intervals).  Each round's decisions are written
-    to the shared folder, which also keeps the plan from growing round after round.
+    Returns (ok per claim seq, holding intervals of every user).  The rounds only look at
+    stored users that hold a claimed address or make a claim themselves, so their cost
+    follows the feed, not the users table.  Each round's decisions are written to the
+    shared folder, which also keeps the plan from growing round after round.
     """
     claims = cut_lineage(claims.select("seq", "uid", "k"))
     ok = claims.select("seq", F.lit(True).alias("ok"))
     if claims.isEmpty():
-        return ok, _email_entries(users, claims, ok)
+        return ok, all_entries(users, claims, ok)
+    stored = stored_addresses(users)
+    relevant = cut_lineage(stored.join(claims.select("k").distinct(), "k", "left_semi")
+                           .unionByName(stored.join(claims.select("uid").distinct(), "uid", "left_semi"))
+                           .distinct())
     ok = cut_lineage(ok)
     for _ in range(max_rounds):
-        entries = _email_entries(users, claims, ok)
+        entries = _email_entries(relevant, claims, ok)
         new_ok = cut_lineage(held_by_others(claims, entries).select("seq", (~F.col("conflict")).alias("ok")))
         changed = new_ok.join(ok.withColumnRenamed("ok", "_old"), "seq").where(F.col("ok") != F.col("_old"))
         ok = new_ok
@@ -149,7 +171,7 @@ def settle_email_claims(users: DataFrame, claims: DataFrame, max_rounds: int = 5
             break
     else:
         raise RuntimeError("e-mail claims did not settle")
-    return ok, cut_lineage(_email_entries(users, claims, ok))
+    return ok, cut_lineage(all_entries(users, claims, ok))
 
 
 def reach(requests: DataFrame, entries: DataFrame) -> DataFrame:
@@ -274,8 +296,9 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
     new_users = created.where(F.col("ok")).select(
         F.col("uid"), "seq", "email", F.lit(False).alias("email_verified"), "password_hash", "first_name",
         "last_name", "phone", F.lit(True).alias("is_active"), now_ts.alias("created_at"), now_ts.alias("updated_at"))
-    writes = _user_writes(users, new_users, patched, update_writes, activation_writes, now_ts)
-    final_users = _fold_writes(writes)
+    writes, touched = _user_writes(users, new_users, patched, update_writes, activation_writes, now_ts)
+    untouched = users.join(touched.select(F.col("uid").alias("id")), "id", "left_anti").select(*USER_COLUMNS)
+    final_users = untouched.unionByName(_fold_writes(writes))
 
     # ---- memberships
     grants_req = by_email.where(F.col("request_type") == "grant_role").join(role_ids, "role_key", "left")
@@ -289,10 +312,18 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
     revoke_pairs = (reached.join(revokes_req.select("seq", "role_id"), "seq")
                     .where(F.col("role_id").isNotNull()).select("seq", "uid", "role_id"))
     create_pairs = created.where(F.col("ok") & F.col("role_id").isNotNull()).select("seq", "uid", "role_id")
-    grant_ok, events = settle_grants(user_roles, create_pairs, grant_pairs, live_grants.select("seq"), revoke_pairs)
+    # Only (user, role) pairs some call touches need their history; other rows pass through.
+    pairs = (create_pairs.select("uid", "role_id").unionByName(grant_pairs.select("uid", "role_id"))
+             .unionByName(revoke_pairs.select("uid", "role_id")).distinct()
+             .withColumnRenamed("uid", "user_id"))
+    stored_touched = cut_lineage(user_roles.join(pairs, ["user_id", "role_id"], "left_semi"))
+    grant_ok, events = settle_grants(stored_touched, create_pairs, grant_pairs, live_grants.select("seq"),
+                                     revoke_pairs)
     events = cut_lineage(events)
     removed = (rows_before(revoke_pairs, events).groupBy("seq").agg(F.sum("held_rows").alias("removed")))
-    final_roles = _final_memberships(user_roles, events, now_ts)
+    untouched_roles = user_roles.join(pairs, ["user_id", "role_id"], "left_anti").select(
+        "user_id", "role_id", "assigned_at")
+    final_roles = untouched_roles.unionByName(_final_memberships(stored_touched, events, now_ts))
 
     # ---- per-call results
     results = _results(feed, created, patched, updates, reached, grant_counts, grant_ok, revokes_req, removed)
@@ -302,8 +333,9 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
     return Applied(results=results, users=final_users, user_roles=final_roles, touched=touched)
 
 
-def _user_writes(users, new_users, patched, update_writes, activation_writes, now_ts) -> DataFrame:
-    """Every write to a user column as (uid, seq, w_<col> flags, values)."""
+def _user_writes(users, new_users, patched, update_writes, activation_writes, now_ts):
+    """(writes, touched uids): every write to a user column as (uid, seq, w_<col> flags,
+    values), with the stored rows of the users that calls change."""
     cols = [c for c in USER_COLUMNS if c != "id"]
 
     def frame(df, values: dict, written: set):
@@ -314,10 +346,13 @@ def _user_writes(users, new_users, patched, update_writes, activation_writes, no
                        else written.get(c, F.lit(False)).alias(f"w_{c}"))
         return df.select(*sel)
 
-    stored = frame(users.withColumn("uid", F.col("id")).withColumn("seq", F.lit(-1)),
+    ok_patch = patched.where(F.col("ok") & F.col("matched"))
+    touched = (ok_patch.select("uid").unionByName(update_writes.select("uid"))
+               .unionByName(activation_writes.select("uid")).distinct())
+    stored = frame(users.join(touched.select(F.col("uid").alias("id")), "id", "left_semi")
+                   .withColumn("uid", F.col("id")).withColumn("seq", F.lit(-1)),
                    {c: F.col(c) for c in cols}, set(cols))
     created = frame(new_users, {c: F.col(c) for c in cols}, set(cols))
-    ok_patch = patched.where(F.col("ok") & F.col("matched"))
     patch = frame(ok_patch, {"first_name": F.col("first_name"), "last_name": F.col("last_name"),
                              "email": F.col("email"), "phone": F.col("phone"), "updated_at": now_ts},
                   {"first_name": F.col("first_name").isNotNull(), "last_name": F.col("last_name").isNotNull(),
@@ -329,7 +364,7 @@ def _user_writes(users, new_users, patched, update_writes, activation_writes, no
                  "updated_at": F.lit(True)})
     act = frame(activation_writes, {"is_active": F.col("request_type") == "activate", "updated_at": now_ts},
                 {"is_active": F.lit(True), "updated_at": F.lit(True)})
-    return stored.unionByName(created).unionByName(patch).unionByName(upd).unionByName(act)
+    return stored.unionByName(created).unionByName(patch).unionByName(upd).unionByName(act), touched
 
 
 def _fold_writes(writes: DataFrame) -> DataFrame:
