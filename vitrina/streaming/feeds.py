@@ -127,20 +127,27 @@ def _cancel_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     """One order's rows of a micro-batch: compare each status with the one before it.
 
     State is the order's last applied change and status; rows at or below the last
-    applied change are repeats and are skipped.
+    applied change (repeats included) are skipped.
     """
-    rows = pd.concat(list(chunks)).drop_duplicates("change_id").sort_values("change_id")
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    ids = rows["change_id"].to_numpy()
+    sequence = ids.argsort(kind="stable") if len(ids) > 1 else range(len(ids))
+    statuses = rows["status"].tolist()
+    stamps = rows["updated_at"].tolist()
     last_id, last_status = (state.get if state.exists else (None, None))
     seen = state.exists
     out = []
-    for r in rows.itertuples(index=False):
-        if last_id is not None and r.change_id <= last_id:
+    for i in sequence:
+        change_id = int(ids[i])
+        if last_id is not None and change_id <= last_id:
             continue
-        st = None if r.status is None else str(r.status).strip().lower()
+        status = statuses[i]
+        st = None if status is None else str(status).strip().lower()
         prev = None if last_status is None else str(last_status).strip().lower()
         if seen and st == "cancelled" and prev is not None and prev != "cancelled":
-            out.append((r.change_id, r.order_id, last_status, r.updated_at))
-        last_id, last_status, seen = r.change_id, r.status, True
+            out.append((change_id, key[0], last_status, stamps[i]))
+        last_id, last_status, seen = change_id, status, True
     state.update((last_id, last_status))
     if out:
         yield pd.DataFrame(out, columns=["change_id", "order_id", "previous_status", "cancelled_at"])
