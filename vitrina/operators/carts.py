@@ -120,3 +120,21 @@ def cart_checkout(latest: DataFrame, inventory: DataFrame, variants: DataFrame,
             .select("usuario_id", "order_id", F.col("id").alias("line_id"), "pos", "variant_id", "quantity",
                     F.col("precio_unitario").alias("unit_price"), "list_price", "accepted",
                     "stock_before", "stock_after"))
+
+
+# ---- SQL statements of the same results, used to test the DataFrame jobs ----------------
+
+CART_SUBTOTALS_SQL = r"""
+WITH stripped AS (
+  SELECT doc_id, regexp_replace(body, '("(?:[^"\\]|\\.)*")|//[^\n]*', '\1', 'g') AS t FROM cart_docs),
+carts AS (SELECT doc_id, t FROM stripped WHERE json_valid(t) AND json_type(t) = 'OBJECT'),
+sums AS (
+  SELECT doc_id, CAST(t->>'$.subtotal' AS DECIMAL(10,2)) AS stored,
+         CASE WHEN coalesce(json_type(t, '$.items'), 'NULL') = 'NULL' THEN NULL ELSE
+           (SELECT CAST(coalesce(sum(coalesce(CAST(it->>'$.cantidad' AS INTEGER)
+                                              * CAST(it->>'$.precio_unitario' AS DECIMAL(10,2)), 0)), 0)
+                        AS DECIMAL(38,2))
+            FROM unnest(CAST(t->'$.items' AS JSON[])) AS u(it)) END AS computed
+  FROM carts)
+SELECT doc_id, stored, computed, stored = computed AS matches FROM sums
+"""
