@@ -138,3 +138,23 @@ sums AS (
   FROM carts)
 SELECT doc_id, stored, computed, stored = computed AS matches FROM sums
 """
+
+FLATTEN_CARTS_SQL = r"""
+WITH stripped AS (
+  SELECT doc_id, regexp_replace(body, '("(?:[^"\\]|\\.)*")|//[^\n]*', '\1', 'g') AS t FROM cart_docs),
+carts AS (SELECT doc_id, t FROM stripped WHERE json_valid(t) AND json_type(t) = 'OBJECT'),
+lists AS (
+  SELECT doc_id, t->>'$.usuario_id' AS usuario_id,
+         CASE WHEN coalesce(json_type(t, '$.items'), 'NULL') = 'NULL' THEN []::JSON[]
+              ELSE CAST(t->'$.items' AS JSON[]) END AS arr
+  FROM carts),
+positions AS (
+  SELECT doc_id, usuario_id, arr, unnest(generate_series(1, len(arr))) AS i FROM lists WHERE len(arr) > 0)
+SELECT doc_id, usuario_id, CAST(i - 1 AS INTEGER) AS pos,
+       CAST(arr[i]->>'$.variant_id' AS BIGINT) AS variant_id, arr[i]->>'$.sku' AS sku,
+       arr[i]->>'$.nombre' AS nombre, CAST(arr[i]->>'$.cantidad' AS INTEGER) AS cantidad,
+       CAST(arr[i]->>'$.precio_unitario' AS DECIMAL(10,2)) AS precio_unitario
+FROM positions
+UNION ALL
+SELECT doc_id, usuario_id, NULL, NULL, NULL, NULL, NULL, NULL FROM lists WHERE len(arr) = 0
+"""
