@@ -158,3 +158,27 @@ FROM positions
 UNION ALL
 SELECT doc_id, usuario_id, NULL, NULL, NULL, NULL, NULL, NULL FROM lists WHERE len(arr) = 0
 """
+
+PARSED_CARTS_SQL = r"""
+WITH stripped AS (
+  SELECT doc_id, received_at, regexp_replace(body, '("(?:[^"\\]|\\.)*")|//[^\n]*', '\1', 'g') AS t
+  FROM cart_docs),
+carts AS (SELECT doc_id, received_at, t FROM stripped WHERE json_valid(t) AND json_type(t) = 'OBJECT')
+SELECT doc_id, received_at, t->>'$._id' AS cart_key, t->>'$.usuario_id' AS usuario_id,
+       CAST(t->>'$.ultima_actualizacion' AS TIMESTAMPTZ) AS ultima_actualizacion,
+       t->>'$.cupon_code' AS cupon_code, CAST(t->>'$.subtotal' AS DECIMAL(10,2)) AS subtotal,
+       CASE WHEN coalesce(json_type(t, '$.items'), 'NULL') = 'NULL' THEN NULL ELSE
+         list_transform(CAST(t->'$.items' AS JSON[]), lambda it: {
+           'variant_id': CAST(it->>'$.variant_id' AS BIGINT), 'sku': it->>'$.sku', 'nombre': it->>'$.nombre',
+           'cantidad': CAST(it->>'$.cantidad' AS INTEGER),
+           'precio_unitario': CAST(it->>'$.precio_unitario' AS DECIMAL(10,2))}) END AS items
+FROM carts
+"""
+
+LATEST_CARTS_SQL = f"""
+SELECT usuario_id, doc_id, received_at, cart_key, ultima_actualizacion, cupon_code, subtotal, items FROM (
+  SELECT *, row_number() OVER (PARTITION BY usuario_id
+                               ORDER BY ultima_actualizacion DESC NULLS LAST, doc_id DESC) AS rn
+  FROM ({PARSED_CARTS_SQL}) WHERE usuario_id IS NOT NULL)
+WHERE rn = 1
+"""
