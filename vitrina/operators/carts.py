@@ -182,3 +182,24 @@ SELECT usuario_id, doc_id, received_at, cart_key, ultima_actualizacion, cupon_co
   FROM ({PARSED_CARTS_SQL}) WHERE usuario_id IS NOT NULL)
 WHERE rn = 1
 """
+
+RESOLVE_CART_LINKS_SQL = f"""
+WITH latest AS ({LATEST_CARTS_SQL}),
+positions AS (
+  SELECT doc_id, usuario_id, cart_key, items, unnest(generate_series(1, len(items))) AS i
+  FROM latest WHERE len(items) > 0),
+lines AS (
+  SELECT doc_id, usuario_id, cart_key, CAST(i - 1 AS INTEGER) AS pos, items[i].variant_id AS variant_id,
+         items[i].sku AS sku FROM positions
+  UNION ALL
+  SELECT doc_id, usuario_id, cart_key, NULL, NULL, NULL FROM latest WHERE items IS NULL OR len(items) = 0),
+known_users AS (SELECT DISTINCT lower(rtrim(id)) AS u FROM users)
+SELECT l.doc_id, l.pos,
+       CASE WHEN l.pos IS NULL THEN NULL ELSE v.id IS NOT NULL END AS variant_found,
+       CASE WHEN l.pos IS NULL OR v.id IS NULL THEN NULL ELSE v.sku = l.sku END AS sku_matches,
+       ku.u IS NOT NULL AS user_found,
+       coalesce(l.cart_key = 'user_' || l.usuario_id, false) AS key_matches
+FROM lines l
+LEFT JOIN product_variants v ON v.id = l.variant_id
+LEFT JOIN known_users ku ON ku.u = lower(rtrim(l.usuario_id))
+"""
