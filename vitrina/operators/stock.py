@@ -370,3 +370,37 @@ FROM c JOIN firsts f ON f.order_id = c.order_id
 WHERE f.variant_id IN (SELECT variant_id FROM inventory)
 GROUP BY f.variant_id
 """
+
+ADMIT_ORDER_ITEMS_SQL = f"""
+WITH RECURSIVE start AS ({CHOSEN_STOCK_SQL}),
+lines AS (
+  SELECT i.id, i.order_id, i.variant_id, i.quantity, CAST(s.stock AS BIGINT) AS stock0,
+         row_number() OVER (PARTITION BY i.variant_id ORDER BY i.id) AS rn
+  FROM order_items i JOIN start s ON s.variant_id = i.variant_id),
+walk AS (
+  SELECT id, order_id, variant_id, quantity, rn, stock0 AS stock_before, stock0 >= quantity AS accepted,
+         CASE WHEN stock0 >= quantity THEN stock0 - quantity ELSE stock0 END AS stock_after
+  FROM lines WHERE rn = 1
+  UNION ALL
+  SELECT l.id, l.order_id, l.variant_id, l.quantity, l.rn, w.stock_after, w.stock_after >= l.quantity,
+         CASE WHEN w.stock_after >= l.quantity THEN w.stock_after - l.quantity ELSE w.stock_after END
+  FROM walk w JOIN lines l ON l.variant_id = w.variant_id AND l.rn = w.rn + 1)
+SELECT id, order_id, variant_id, quantity, accepted, stock_before, stock_after FROM walk
+UNION ALL
+SELECT id, order_id, variant_id, quantity, true, NULL, NULL FROM order_items
+WHERE variant_id NOT IN (SELECT variant_id FROM inventory WHERE variant_id IS NOT NULL)
+"""
+
+DECREMENT_STOCK_SQL = f"""
+WITH used AS (
+  SELECT variant_id, sum(quantity) AS used, bool_or(quantity <> 0) AS moved
+  FROM ({ADMIT_ORDER_ITEMS_SQL}) WHERE accepted GROUP BY variant_id),
+start AS (
+  SELECT variant_id, stock, reorder_point, last_stock_update FROM (
+    SELECT *, row_number() OVER (PARTITION BY variant_id ORDER BY last_stock_update DESC, stock) AS rn
+    FROM inventory) WHERE rn = 1)
+SELECT s.variant_id, CAST(s.stock AS BIGINT) - coalesce(u.used, 0) AS stock, s.reorder_point,
+       CASE WHEN u.moved THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE s.last_stock_update END
+         AS last_stock_update
+FROM start s LEFT JOIN used u ON u.variant_id = s.variant_id
+"""
