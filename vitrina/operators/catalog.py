@@ -189,3 +189,27 @@ LEFT JOIN product_variants v ON v.id = i.variant_id
 LEFT JOIN products p ON p.id = v.product_id
 WHERE i.reorder_point IS NOT NULL AND i.stock <= i.reorder_point
 """
+
+CATEGORY_ROLLUP_SQL = f"""
+WITH RECURSIVE walk(id, ancestor, parent, path) AS (
+  SELECT id, id, parent_id, [id] FROM categories
+  UNION ALL
+  SELECT w.id, c.id, c.parent_id, list_prepend(c.id, w.path)
+  FROM walk w JOIN categories c ON c.id = w.parent
+  WHERE NOT list_contains(w.path, c.id)
+),
+pairs AS (SELECT DISTINCT ancestor AS id, id AS member FROM walk),
+stock AS ({CHOSEN_INVENTORY_SQL}),
+pfacts AS (SELECT category_id AS member, count(*) AS n_products FROM products GROUP BY 1),
+vfacts AS (
+  SELECT p.category_id AS member, count(*) AS n_variants, sum(s.stock) AS stock
+  FROM product_variants v JOIN products p ON p.id = v.product_id
+  LEFT JOIN stock s ON s.variant_id = v.id GROUP BY 1),
+rolled AS (
+  SELECT pr.id, sum(pf.n_products) AS sp, sum(vf.n_variants) AS sv, sum(vf.stock) AS ss
+  FROM pairs pr LEFT JOIN pfacts pf ON pf.member = pr.member LEFT JOIN vfacts vf ON vf.member = pr.member
+  GROUP BY pr.id)
+SELECT c.id, coalesce(pf.n_products, 0) AS direct_products, coalesce(r.sp, 0) AS subtree_products,
+       coalesce(r.sv, 0) AS subtree_variants, CAST(r.ss AS BIGINT) AS subtree_stock
+FROM categories c LEFT JOIN pfacts pf ON pf.member = c.id LEFT JOIN rolled r ON r.id = c.id
+"""
