@@ -421,3 +421,17 @@ def _results(feed, created, patched, updates, reached, grant_counts, grant_ok, r
                       F.coalesce("users_matched", F.lit(0)).cast("bigint").alias("users_matched"),
                       F.col("g_role").alias("grant_role_id"), granted.cast("bigint").alias("granted"),
                       F.col("r_removed").alias("removed"))
+
+
+# ---- SQL statements of the same results, used to test the DataFrame jobs ----------------
+
+SET_USERS_ACTIVE_SQL = """
+WITH calls AS (
+  SELECT DISTINCT seq, request_type, email FROM account_requests WHERE request_type IN ('activate', 'deactivate')),
+hits AS (
+  SELECT u.id AS user_id, c.seq, c.request_type
+  FROM calls c JOIN users u ON lower(rtrim(u.email)) = lower(rtrim(c.email)))
+SELECT user_id, arg_max(request_type, seq) = 'activate' AS is_active,
+       TIMESTAMP '2026-01-01 00:00:00' AS updated_at, max(seq) AS last_seq
+FROM hits GROUP BY user_id
+"""
