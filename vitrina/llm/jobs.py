@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import decontaminate, mixing, quality, secrets
+from . import decontaminate, lines, mixing, quality, secrets
+from . import near_duplicates as duplicates
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,15 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines each document had and lost, and a digest of the text that is left."""
+    cleaned = lines.drop_repeated_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped",
+                          F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates each document belongs to: three-word shingles, 85% similar."""
+    return duplicates.near_duplicates(_read(spark, data_dir, "documents"), n=3, percent=85)
