@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import decontaminate, lines, mixing, quality, secrets
+from . import decontaminate, lines, mixing, passages, quality, repeats, secrets, toxicity
 from . import near_duplicates as duplicates
 
 
@@ -55,3 +55,19 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates each document belongs to: three-word shingles, 85% similar."""
     return duplicates.near_duplicates(_read(spark, data_dir, "documents"), n=3, percent=85)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from the labelled ones."""
+    return toxicity.score_toxicity(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document inside strings of 400 bytes found elsewhere too, and a digest of the rest."""
+    left = repeats.remove_repeats(_read(spark, data_dir, "documents"), keep_first=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, small differences allowed."""
+    return passages.shared_passages(_read(spark, data_dir, "documents"))
