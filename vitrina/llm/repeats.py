@@ -48,7 +48,7 @@ def anchors(flat: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     size, scale = 1, np.uint64(0xD1342543DE82EF95)
     while size < ANCHOR:
         prints = prints[:-size] * scale + prints[size:]
-        scale, size = scale * scale, 2 * size
+        scale, size = np.uint64(int(scale) ** 2 % 2**64), 2 * size
     prints ^= prints >> np.uint64(31)
     prints *= np.uint64(0xBF58476D1CE4E5B9)
     # The least fingerprint wins, the first of equal ones; the low bits tell where it is.
