@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ BANDS = 32
 ROWS = 6
 # How far below the limit an estimate from BANDS * ROWS minima may fall: five standard errors.
 SLACK = 0.13
+# Bands in which documents first look for a centre.
+PROBES = 4
+# Documents, and shingles, that are compared at once.
+BLOCK = 2000
 
 
 def shingle_hashes(text: Column, n: int, docs: DataFrame) -> DataFrame:
@@ -96,6 +101,54 @@ def _confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame, n: int, perce
                        .filter(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"))
 
 
+def _overlaps(percent: int):
+    """Pairs of one bucket that reach ``percent``: documents outside the centre's component against all."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.reset_index(drop=True)
+        sizes = rows["codes"].str.len().to_numpy()
+        codes, owner = np.concatenate(rows["codes"].to_numpy()), np.repeat(np.arange(len(rows)), sizes)
+        _, code, seen = np.unique(codes, return_inverse=True, return_counts=True)
+        # Codes of a single document are in no intersection.
+        order = np.cumsum(seen > 1) - 1
+        code, owner = order[code[seen[code] > 1]], owner[seen[code] > 1]
+        ask, tell = np.flatnonzero(rows["asks"]), np.flatnonzero(~rows["asks"])
+        both = np.zeros((len(ask), len(tell)), dtype=np.float32)
+        for start in range(0, int(code.max(initial=-1)) + 1, BLOCK):
+            mine = (code >= start) & (code < start + BLOCK)
+            held = np.zeros((len(rows), BLOCK), dtype=np.float32)
+            held[owner[mine], code[mine] - start] = 1
+            both += held[ask] @ held[tell].T
+        # Codes are shorter than the hashes they stand for: leave room for one collision.
+        near = 100 * (both + 1) >= percent * (sizes[ask][:, None] + sizes[tell] - both - 1)
+        component, doc = rows["component"].to_numpy(), rows["doc"].to_numpy()
+        i, j = np.nonzero(near & (component[ask][:, None] != component[tell]))
+        return pd.DataFrame({"a": doc[ask[i]], "b": doc[tell[j]]})
+    return compare
+
+
+def _left_apart(spread: DataFrame, split: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs between components that share a bucket but have no link to its centre.
+
+    Documents outside the centre's component are the queries; they are compared with all members
+    in blocks of at most about BLOCK each, and only pairs that are near come out.
+    """
+    inside = cut_lineage(spread.join(split, "bucket").select(
+        "bucket", "doc", "component", (F.col("component") != F.col("other")).alias("apart"),
+        F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    wanted = inside.select("doc").distinct()
+    sets = (shingle_hashes(F.col("text"), n, docs.join(wanted, docs["doc_id"] == wanted["doc"], "left_semi"))
+            .dropDuplicates(["doc_id"])
+            .select(F.col("doc_id").alias("doc"), F.array_distinct(F.transform("shingles", lambda x: F.hash(x))).alias("codes")))
+    own = F.pmod(F.hash("doc"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asking = inside.filter("apart").select("bucket", "doc", "component", own.alias("row"), every.alias("column"),
+                                           F.lit(True).alias("asks"))
+    telling = inside.select("bucket", "doc", "component", every.alias("row"), own.alias("column"),
+                            F.lit(False).alias("asks"))
+    return (asking.unionByName(telling).join(sets, "doc").groupBy("bucket", "row", "column")
+            .applyInPandas(_overlaps(percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The component of every document under links of at least ``percent`` shingle similarity.
 
@@ -114,50 +167,35 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
               .agg(F.min("doc").alias("doc")))
     first = cut_lineage(signed.join(folded.withColumnRenamed("doc", "first"), "same")
                         .filter("doc = first").dropDuplicates(["doc"]).drop("first"))
-    buckets = first.select("doc", F.explode("bands").alias("bucket"))
-    crowds = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = cut_lineage(buckets.join(crowds, "bucket"))
 
+    # How many documents one meets in its first bands tells how central it is among its copies.
+    few = first.select("doc", F.explode(F.slice("bands", 1, PROBES)).alias("bucket"))
+    crowds = few.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    met = cut_lineage(few.join(crowds, "bucket").groupBy("doc").agg(F.sum("members").alias("met")))
+    members = first.select("doc", "bands").join(met, "doc", "left").na.fill(0, ["met"])
     links = None
-    component = shared.select("doc", F.col("doc").alias("component")).distinct()
-    tried = 0
-    while True:
-        # Buckets that still hold several components, and how many pairs lie between these.
-        placed = shared.select("doc", "bucket", "members").join(component, "doc")
-        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("part"))
-        split = cut_lineage(parts.groupBy("bucket").agg(
-            F.count("*").alias("parts"), F.sum("part").alias("size"),
-            ((F.sum("part") * F.sum("part") - F.sum(F.col("part") * F.col("part"))) / 2).alias("pairs"))
-            .filter("parts > 1"))
-        open_pairs, open_rows = split.agg(F.sum("pairs"), F.sum("size")).first()
-        if not open_pairs:
-            break
-        placed = placed.join(split.select("bucket"), "bucket")
-        last = open_pairs <= 8 * open_rows or tried >= 4
-        if last:
-            # Few enough to compare what is left between components directly.
-            other = placed.select("bucket", F.col("doc").alias("b"), F.col("component").alias("other"))
-            pairs = (placed.select("bucket", F.col("doc").alias("a"), "component").join(other, "bucket")
-                     .filter("component < other"))
+    placed = cut_lineage(members.withColumn("component", F.col("doc")))
+    for bands in (F.slice("bands", 1, PROBES), F.col("bands"), None):
+        spread = placed.select("doc", "component", F.explode("bands" if bands is None else bands).alias("bucket"),
+                               F.struct("met", "doc").alias("rank"))
+        # Buckets that still hold several components, each with its most central document.
+        split = cut_lineage(spread.groupBy("bucket").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+            F.max(F.struct("rank", "component")).alias("best")).filter("low <> high")
+            .select("bucket", "size", F.col("best.rank.doc").alias("centre"), F.col("best.component").alias("other")))
+        if bands is not None:
+            # Members of the centre's component are settled; only the others are checked against it.
+            pairs = spread.join(split, "bucket").filter("component <> other").select(F.col("doc").alias("a"),
+                                                                                     F.col("centre").alias("b"))
         else:
-            # Check everyone against the best connected document of the bucket, another one each time.
-            busy = placed.groupBy("doc").agg(F.sum("members").alias("met"))
-            ranked = placed.join(busy, "doc")
-            rank = F.struct("met", "doc") if tried == 0 else F.struct(F.xxhash64("doc", F.lit(tried)), "doc")
-            centres = ranked.groupBy("bucket").agg(F.max(rank).alias("best"), F.max_by("component", rank).alias("other"))
-            # One centre per document and pass: the one that most of its buckets look to.
-            pairs = (placed.join(centres, "bucket").filter("component <> other")
-                     .groupBy("doc").agg(F.max("best").alias("best")).select(F.col("doc").alias("a"), "best.doc")
-                     .withColumnRenamed("doc", "b"))
+            pairs = _left_apart(spread, split.filter("size > 2"), docs, n, percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = _confirm(pairs, first, docs, n, percent)
-        links = found if links is None else links.unionByName(found)
+        links = found if links is None else cut_lineage(links.unionByName(found))
         nodes = connected_components(links)
-        component = cut_lineage(component.select("doc").join(nodes.withColumnRenamed("node", "doc"), "doc", "left")
-                                .select("doc", F.coalesce("component", "doc").alias("component")))
-        if last:
-            break
-        tried += 1
+        placed = cut_lineage(members.join(nodes.withColumnRenamed("node", "doc"), "doc", "left")
+                             .withColumn("component", F.coalesce("component", "doc")))
+    component = placed.select("doc", "component")
     found = signed.join(folded.withColumnRenamed("doc", "first"), "same", "left").join(
         component.withColumnRenamed("doc", "first"), "first", "left")
     linked = F.when(F.col("n") > 0, F.coalesce("component", "first")).otherwise(F.col("doc"))
