@@ -127,7 +127,13 @@ def _repeated(rows: pd.DataFrame, length: int, keep_first: bool) -> pd.DataFrame
     code, distinct = pd.factorize(rows["around"])
     sizes = np.array([len(x) for x in distinct])
     begins = np.cumsum(sizes) - sizes
-    ties = suffix_ties(np.frombuffer(b"".join(distinct), dtype=np.uint8), length)
+    # An anchor with one form of surroundings ties with nothing but its copies and needs no ranks.
+    anchor = np.empty(len(distinct), dtype=np.int64)
+    anchor[code] = rows["anchor"].to_numpy()
+    _, group, forms = np.unique(anchor, return_inverse=True, return_counts=True)
+    mixed = np.repeat(forms[group] > 1, sizes)
+    ties = np.arange(len(mixed)) + len(mixed)
+    ties[mixed] = suffix_ties(np.frombuffer(b"".join(distinct), dtype=np.uint8)[mixed], length)
     counts = sizes[code] - length + 1
     row = np.repeat(np.arange(len(rows)), counts)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
