@@ -80,3 +80,12 @@ def test_built_carts_round_trip_through_json(spark, sf001):
     a = {r.usuario_id: (r.cart_key, r.ultima_actualizacion, r.items) for r in built.collect()}
     b = {r.usuario_id: (r.cart_key, r.ultima_actualizacion, r.items) for r in parsed.collect()}
     assert a == b
+
+
+def test_long_strings_are_parsed(spark):
+    from vitrina.sources.carts import parse_cart_docs
+    name = "x" * 200_000
+    docs = spark.createDataFrame([(1, None, f'{{"_id": "{name}"}} // note'), (2, None, "{'_id': 'a'}")],
+                                 "doc_id long, received_at timestamp, body string")
+    carts, corrupt = parse_cart_docs(docs)
+    assert carts.first().cart_key == name and [r.doc_id for r in corrupt.collect()] == [2]

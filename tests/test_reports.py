@@ -151,3 +151,9 @@ def test_published_views_equal_jobs(spark, sf0001):
         got = {r.id: json.loads(r.roles) if r.roles else None for r in spark.table(f"vitrina_view_db.{name}").collect()}
         want = {r.id: json.loads(r.roles) if r.roles else None for r in profile_job(spark, sf0001).collect()}
         assert got == want
+
+
+def test_deep_category_trees(spark):
+    from vitrina.operators.catalog import category_paths
+    chain = spark.createDataFrame([(i, i - 1 if i else None) for i in range(150)], "id int, parent_id int")
+    assert {r.id: r.depth for r in category_paths(chain).collect()} == {i: i for i in range(150)}

@@ -145,13 +145,14 @@ def held_by_others(claims: DataFrame, entries: DataFrame) -> DataFrame:
     return claims.select("seq").join(hits, "seq", "left").fillna(False, subset=["conflict"])
 
 
-def settle_email_claims(users: DataFrame, claims: DataFrame, max_rounds: int = 50) -> tuple[DataFrame, DataFrame]:
+def settle_email_claims(users: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide every address claim (creates and e-mail patches) by fixed-point iteration.
 
     Returns (ok per claim seq, holding intervals of every user).  The rounds only look at
     stored users that hold a claimed address or make a claim themselves, so their cost
     follows the feed, not the users table.  Each round's decisions are written to the
-    shared folder, which also keeps the plan from growing round after round.
+    shared folder, which also keeps the plan from growing round after round.  Every round settles
+    at least the earliest claim still open, so the rounds end.
     """
     claims = cut_lineage(claims.select("seq", "uid", "k"))
     ok = claims.select("seq", F.lit(True).alias("ok"))
@@ -162,15 +163,13 @@ def settle_email_claims(users: DataFrame, claims: DataFrame, max_rounds: int = 5
                            .unionByName(stored.join(claims.select("uid").distinct(), "uid", "left_semi"))
                            .distinct())
     ok = cut_lineage(ok)
-    for _ in range(max_rounds):
+    while True:
         entries = _email_entries(relevant, claims, ok)
         new_ok = cut_lineage(held_by_others(claims, entries).select("seq", (~F.col("conflict")).alias("ok")))
         changed = new_ok.join(ok.withColumnRenamed("ok", "_old"), "seq").where(F.col("ok") != F.col("_old"))
         ok = new_ok
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError("e-mail claims did not settle")
     return ok, cut_lineage(all_entries(users, claims, ok))
 
 
@@ -210,7 +209,7 @@ def rows_before(queries: DataFrame, events: DataFrame) -> DataFrame:
             .select("seq", "uid", "role_id", F.coalesce("held_rows", F.lit(0)).alias("held_rows")))
 
 
-def settle_grants(stored, creates, grants, grant_reqs, revokes, max_rounds: int = 50):
+def settle_grants(stored, creates, grants, grant_reqs, revokes):
     """Decide every grant: it fails when any reached user holds the role just before it.
 
     ``grants`` holds (seq, uid, role_id) for requests that reached users and name a known
@@ -222,7 +221,7 @@ def settle_grants(stored, creates, grants, grant_reqs, revokes, max_rounds: int
     if grants.isEmpty():
         return ok, _membership_events(stored, creates, grants, ok, revokes)
     ok = cut_lineage(ok)
-    for _ in range(max_rounds):
+    while True:
         events = _membership_events(stored, creates, grants, ok, revokes)
         held = rows_before(grants, events)
         blocked = held.where(F.col("held_rows") > 0).select("seq").distinct().withColumn("_b", F.lit(True))
@@ -232,8 +231,6 @@ def settle_grants(stored, creates, grants, grant_reqs, revokes, max_rounds: int
         ok = new_ok
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError("grants did not settle")
     return ok, _membership_events(stored, creates, grants, ok, revokes)
 
 

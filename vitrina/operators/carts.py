@@ -105,8 +105,9 @@ def cart_checkout(latest: DataFrame, inventory: DataFrame, variants: DataFrame,
     valid = F.col("list_price").isNotNull() & (F.coalesce(F.col("cantidad"), F.lit(0)) > 0)
     # Order and line ids: the cart's arrival number and the item position keep the order
     # in which carts and lines are checked out.
+    longest = lines.agg(F.max("pos")).first()[0] or 0
     with_ids = (lines.withColumn("order_id", F.col("doc_id") + F.lit(first_order_id - 1))
-                .withColumn("id", F.col("doc_id") * F.lit(100_000) + F.col("pos")))
+                .withColumn("id", F.col("doc_id") * F.lit(max(100_000, longest + 1)) + F.col("pos")))
     candidates = with_ids.where(valid).select("id", "order_id", "variant_id",
                                               F.col("cantidad").alias("quantity"),
                                               F.col("precio_unitario").alias("unit_price"))

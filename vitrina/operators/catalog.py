@@ -48,8 +48,11 @@ def category_walks(categories: DataFrame) -> DataFrame:
     spark = categories.sparkSession
     view = f"vitrina_categories_{uuid.uuid4().hex}"
     categories.select("id", "parent_id").createOrReplaceTempView(view)
+    # A walk never revisits a category, so the number of categories bounds its steps.
+    levels = categories.count() + 1
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     return spark.sql(f"""
-        WITH RECURSIVE walk(id, ancestor, parent, path) AS (
+        WITH RECURSIVE walk(id, ancestor, parent, path) MAX RECURSION LEVEL {levels} AS (
             SELECT id, id, parent_id, array(id) FROM {view}
             UNION ALL
             SELECT w.id, c.id, c.parent_id, concat(array(c.id), w.path)

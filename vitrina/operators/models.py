@@ -151,13 +151,16 @@ def forecast_variant_demand(items: DataFrame, changes: DataFrame, inventory: Dat
         last_week = "1970-01-01"
     t = F.lit(last_week).cast("timestamp")
     age = F.floor((F.unix_seconds(t) - F.unix_seconds("week")) / F.lit(7 * 86400)).cast("int")
-    recent = weekly.withColumn("age", age).where(F.col("age") < window_weeks).withColumn("_t", t)
+    # Variants without recent sales stay, with a demand of zero.
+    in_window = F.col("age") < window_weeks
+    aged = weekly.withColumn("age", age).withColumn("_t", t).withColumn(
+        "units", F.when(in_window, F.col("units")).otherwise(0.0))
     norm = sum(alpha * (1 - alpha) ** k for k in range(window_weeks))
     weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("age")) / F.lit(norm)
-    stats = (recent.groupBy("variant_id")
+    stats = (aged.groupBy("variant_id")
              .agg(F.sum(weight * F.col("units")).alias("forecast_units"),
                   F.sum("units").alias("_s"), F.sum(F.col("units") * F.col("units")).alias("_ss"),
-                  F.count(F.lit(1)).alias("weeks_with_sales"), F.first("_t").alias("last_week")))
+                  F.count_if(in_window).alias("weeks_with_sales"), F.first("_t").alias("last_week")))
     mean = F.col("_s") / F.lit(window_weeks)
     std = F.sqrt(F.greatest(F.col("_ss") / F.lit(window_weeks) - mean * mean, F.lit(0.0)))
     inv = chosen_inventory(inventory).select("variant_id", F.col("stock").alias("current_stock"), "reorder_point")

@@ -9,8 +9,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from .schemas import CART_DOCUMENT
 
 # A JSON string literal, or a line comment; replacing each match by the string (group 1)
-# keeps strings whole and drops comments that stand outside strings.
-_STRING_OR_COMMENT = r'("(?:[^"\\]|\\.)*")|//[^\n]*'
+# keeps strings whole and drops comments that stand outside strings.  The possessive ``*+`` never
+# backtracks, so strings of any length take no stack.
+_STRING_OR_COMMENT = r'("(?:[^"\\]|\\.)*+")|//[^\n]*'
 _ONE_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
 
 _PARSE_SCHEMA = StructType(CART_DOCUMENT.fields + [StructField("_corrupt", StringType())])
@@ -32,7 +33,8 @@ def parse_cart_docs(docs: DataFrame, body: str = "body") -> tuple[DataFrame, Dat
     """
     text = strip_comments(F.col(body))
     parsed = docs.withColumn("_text", text).withColumn(
-        "_c", F.from_json("_text", _PARSE_SCHEMA, {"mode": "PERMISSIVE",
+        "_c", F.from_json("_text", _PARSE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                                    "allowNonNumericNumbers": "false",
                                                     "columnNameOfCorruptRecord": "_corrupt"}))
     bad = F.col("_c").isNull() | F.col("_c._corrupt").isNotNull() | ~F.col("_text").rlike(_ONE_OBJECT)
     flagged = parsed.withColumn("_bad", bad)
