@@ -28,18 +28,23 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return tied.filter("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link at most to a node that has none itself."""
+    ends = links.select("a", F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return (ends.groupBy("a").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+            .filter("out + into > 1 AND out > 0").isEmpty())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node with a link; the component is its smallest node.
 
     ``links`` has integer columns ``a`` and ``b``; direction, repeats and self-links do not matter.
-    The rounds end when neither star changes a link, after about log n of them.
+    The rounds end when all links lead straight to the least node, after about log n of them.
     """
-    links = cut_lineage(links.select("a", "b").filter("a <> b").distinct())
-    seen = None
+    links = links.select("a", "b").filter("a <> b").distinct()
     while True:
         links = cut_lineage(_star(_star(links, large=True), large=False))
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        if _settled(links):
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        seen = state

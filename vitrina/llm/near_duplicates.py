@@ -191,8 +191,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             pairs = _left_apart(spread, split.filter("size > 2"), docs, n, percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = _confirm(pairs, first, docs, n, percent)
-        links = found if links is None else cut_lineage(links.unionByName(found))
-        nodes = connected_components(links)
+        nodes = connected_components(found if links is None else links.unionByName(found))
+        # Settled components go on as links to their least documents.
+        links = nodes.select(F.col("node").alias("a"), F.col("component").alias("b"))
         placed = cut_lineage(members.join(nodes.withColumnRenamed("node", "doc"), "doc", "left")
                              .withColumn("component", F.coalesce("component", "doc")))
     component = placed.select("doc", "component")
