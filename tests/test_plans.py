@@ -41,3 +41,11 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = jobs.sales_by_category(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<variant_id:bigint,quantity:int,unit_price:decimal(10,2)>" in plan or \
         "struct<variant_id:bigint,quantity:int,unit_price:decimal(10,2)>" in plan
+
+
+def test_order_reports_read_their_own_columns_and_shuffle_the_feed_once(spark, sf0001):
+    plan = jobs.order_status_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<change_id:bigint,order_id:bigint,total:decimal(10,2),status:string>" in plan
+    assert plan.count("hashpartitioning(order_id") == 1
+    whole = jobs.whole_current_orders(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert whole.count("Exchange ") == 1

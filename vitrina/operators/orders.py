@@ -24,6 +24,7 @@ def merge_order_changes(changes: DataFrame, current: DataFrame | None = None) ->
     Rows at or below an order's ``last_change_id`` in ``current`` were applied already
     and change nothing, so a slice may be re-applied safely.  The fold is one partial
     aggregation per order; the previous table joins on ``order_id`` only when given.
+    Each column is picked by itself, so a caller that needs few columns reads and shuffles few.
     """
     rows = changes.select("change_id", *ORDER_COLUMNS)
     if current is not None:
@@ -33,11 +34,9 @@ def merge_order_changes(changes: DataFrame, current: DataFrame | None = None) ->
                 .drop("_applied"))
     body = [c for c in ORDER_COLUMNS if c != "order_id"]
     folded = (rows.groupBy("order_id")
-              .agg(F.max_by(F.struct(*body), F.col("change_id")).alias("_v"),
+              .agg(*[F.max_by(c, "change_id").alias(c) for c in body],
                    F.count_distinct("change_id").alias("versions"),
-                   F.max("change_id").alias("last_change_id"))
-              .select("order_id", *[F.col(f"_v.{c}").alias(c) for c in body],
-                      "versions", "last_change_id"))
+                   F.max("change_id").alias("last_change_id")))
     if current is None:
         return folded
     new = folded.select("order_id", F.struct(*body, "versions", "last_change_id").alias("_n"))

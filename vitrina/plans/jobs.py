@@ -34,6 +34,15 @@ def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.merge_order_changes(read_table(spark, data_dir, "shop_orders"))
 
 
+def whole_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders for callers that want every column.
+
+    Counting versions would shuffle the feed by change and again by order; dealt out by order
+    first, it is shuffled once.
+    """
+    return orders.merge_order_changes(read_table(spark, data_dir, "shop_orders").repartition("order_id"))
+
+
 # ---- accounts ---------------------------------------------------------------------------
 
 def users_with_roles(spark, data_dir):
@@ -101,7 +110,9 @@ def reorder_report(spark, data_dir):
 # ---- orders -----------------------------------------------------------------------------
 
 def merge_order_changes(spark, data_dir):
-    return current_orders(spark, data_dir)
+    """Write the current orders table and return it as read back."""
+    merged = {"current_orders": whole_current_orders(spark, data_dir)}
+    return commit_snapshots(spark, run_dir(spark, "merge_order_changes"), merged)["current_orders"]
 
 
 def order_status_counts(spark, data_dir):
@@ -415,7 +426,7 @@ def publish_tables_and_views(spark, data_dir, database: str = "vitrina_store"):
 def write_indexed_layout(spark, data_dir):
     base = run_dir(spark, "write_indexed_layout")
     tables = read_tables(spark, data_dir, "products", "product_variants", "order_items", "users", "user_roles")
-    tables["shop_orders"] = current_orders(spark, data_dir)
+    tables["shop_orders"] = whole_current_orders(spark, data_dir)
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = []
     for name, (partition, sort) in publishing.INDEXED_LAYOUT.items():
