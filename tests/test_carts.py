@@ -89,3 +89,14 @@ def test_long_strings_are_parsed(spark):
                                  "doc_id long, received_at timestamp, body string")
     carts, corrupt = parse_cart_docs(docs)
     assert carts.first().cart_key == name and [r.doc_id for r in corrupt.collect()] == [2]
+
+
+def test_links_of_items_without_sku_and_of_padded_user_ids(spark):
+    latest = spark.createDataFrame(
+        [(1, "U1", "user_U1", [(7, None)]), (2, "u1 ", "user_u1 ", [(7, "A"), (8, "A")]), (3, "x", None, None)],
+        "doc_id long, usuario_id string, cart_key string, items array<struct<variant_id: long, sku: string>>")
+    variants = spark.createDataFrame([(7, "A")], "id long, sku string")
+    users = spark.createDataFrame([("u1",)], "id string")
+    got = sorted(tuple(r) for r in carts.resolve_cart_links(latest, variants, users).collect())
+    assert got == [(1, 0, True, False, True, True), (2, 0, True, True, False, True), (2, 1, False, None, False, True),
+                   (3, None, None, None, False, False)]

@@ -43,17 +43,21 @@ def cart_subtotals(carts: DataFrame) -> DataFrame:
 
 
 def resolve_cart_links(latest: DataFrame, variants: DataFrame, users: DataFrame) -> DataFrame:
-    """Each item of each user's latest cart checked against variants and users."""
-    lines = flatten_carts(latest).join(latest.select("doc_id", "cart_key"), "doc_id")
+    """Each item of each user's latest cart checked against variants and users.
+
+    User ids match whatever their case; an item without a SKU matches no variant's.
+    """
+    lines = (latest.select("doc_id", "usuario_id", "cart_key", F.posexplode_outer("items").alias("pos", "_i"))
+             .select("doc_id", "usuario_id", "cart_key", F.col("pos").cast("int").alias("pos"), "_i.variant_id", "_i.sku"))
     v = variants.groupBy(F.col("id").alias("variant_id")).agg(F.collect_set("sku").alias("_skus"))
-    u = users.select(ci_key("id").alias("_u")).distinct().withColumn("_found", F.lit(True))
+    u = users.select(F.lower("id").alias("_u")).distinct().withColumn("_found", F.lit(True))
     found = F.col("_skus").isNotNull()
     return (lines.join(v, "variant_id", "left")
-            .join(u, ci_key("usuario_id") == F.col("_u"), "left")
+            .join(u, F.lower("usuario_id") == F.col("_u"), "left")
             .select("doc_id", "pos",
                     F.when(F.col("pos").isNotNull(), found).alias("variant_found"),
-                    F.when(F.col("pos").isNotNull() & found, F.array_contains("_skus", F.col("sku")))
-                    .alias("sku_matches"),
+                    F.when(F.col("pos").isNotNull() & found,
+                           F.coalesce(F.array_contains("_skus", F.col("sku")), F.lit(False))).alias("sku_matches"),
                     F.coalesce("_found", F.lit(False)).alias("user_found"),
                     F.coalesce(F.col("cart_key") == F.concat(F.lit("user_"), F.col("usuario_id")),
                                F.lit(False)).alias("key_matches")))
@@ -194,13 +198,13 @@ lines AS (
          items[i].sku AS sku FROM positions
   UNION ALL
   SELECT doc_id, usuario_id, cart_key, NULL, NULL, NULL FROM latest WHERE items IS NULL OR len(items) = 0),
-known_users AS (SELECT DISTINCT lower(rtrim(id)) AS u FROM users)
+known_users AS (SELECT DISTINCT lower(id) AS u FROM users)
 SELECT l.doc_id, l.pos,
        CASE WHEN l.pos IS NULL THEN NULL ELSE v.id IS NOT NULL END AS variant_found,
-       CASE WHEN l.pos IS NULL OR v.id IS NULL THEN NULL ELSE v.sku = l.sku END AS sku_matches,
+       CASE WHEN l.pos IS NULL OR v.id IS NULL THEN NULL ELSE coalesce(v.sku = l.sku, false) END AS sku_matches,
        ku.u IS NOT NULL AS user_found,
        coalesce(l.cart_key = 'user_' || l.usuario_id, false) AS key_matches
 FROM lines l
 LEFT JOIN product_variants v ON v.id = l.variant_id
-LEFT JOIN known_users ku ON ku.u = lower(rtrim(l.usuario_id))
+LEFT JOIN known_users ku ON ku.u = lower(l.usuario_id)
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, TimestampNTZType, TimestampType
 
 from .schemas import SCHEMAS
 
@@ -32,7 +33,7 @@ def read_table_strict(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """Read a table and fail unless every declared column can be read as declared.
 
     Each column of the file is cast to its declared type; a missing column or a type
-    that cannot be cast raises before any row is written anywhere.
+    whose values might not fit raises before any row is written anywhere.
     """
     raw = spark.read.parquet(table_path(data_dir, name))
     declared = SCHEMAS[name]
@@ -47,14 +48,14 @@ def read_table_strict(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
-def _castable(src, dst) -> bool:
-    from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType,
-                                   TimestampNTZType, TimestampType)
-    numeric = (IntegerType, LongType, DecimalType)
-    if isinstance(dst, StringType):
-        return isinstance(src, StringType)
-    if isinstance(dst, numeric):
-        return isinstance(src, numeric)
-    if isinstance(dst, (TimestampType, TimestampNTZType)):
-        return isinstance(src, (TimestampType, TimestampNTZType))
-    return type(src) is type(dst)
+def _castable(src: DataType, dst: DataType) -> bool:
+    """Whether every value of ``src`` has an equal one in ``dst``; times may gain or lose their zone."""
+    digits = {IntegerType: (10, 0), LongType: (19, 0)}
+
+    def room(kind):
+        return (kind.precision - kind.scale, kind.scale) if isinstance(kind, DecimalType) else digits.get(type(kind))
+
+    if room(src) and room(dst):
+        return all(have <= can for have, can in zip(room(src), room(dst)))
+    times = (TimestampType, TimestampNTZType)
+    return type(src) is type(dst) or isinstance(src, times) and isinstance(dst, times)

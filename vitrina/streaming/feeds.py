@@ -143,8 +143,8 @@ def _cancel_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
         if last_id is not None and change_id <= last_id:
             continue
         status = statuses[i]
-        st = None if status is None else str(status).strip().lower()
-        prev = None if last_status is None else str(last_status).strip().lower()
+        st = None if status is None else str(status).strip(" ").lower()
+        prev = None if last_status is None else str(last_status).strip(" ").lower()
         if seen and st == "cancelled" and prev is not None and prev != "cancelled":
             out.append((change_id, key[0], last_status, stamps[i]))
         last_id, last_status, seen = change_id, status, True
