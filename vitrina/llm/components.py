@@ -15,7 +15,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     collected, so its links can be split over tasks.
     """
     if large:
-        near = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     else:
         near = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -23,16 +23,16 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     if large:
         tied = tied.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
-        tied = tied.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            least.select("a", F.col("least").alias("b")))
-    return tied.filter("a <> b").distinct()
+        tied = tied.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+    return tied.filter("a <> b")
 
 
 def _settled(links: DataFrame) -> bool:
     """Whether every node has one link at most to a node that has none itself."""
-    ends = links.select("a", F.lit(1).alias("out"), F.lit(0).alias("into")).union(
-        links.select("b", F.lit(0), F.lit(1)))
-    return (ends.groupBy("a").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    one, none = F.lit(1), F.lit(0)
+    ends = links.select(F.inline(F.array(F.struct(F.col("a").alias("node"), one.alias("out"), none.alias("into")),
+                                         F.struct(F.col("b").alias("node"), none.alias("out"), one.alias("into")))))
+    return (ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
             .filter("out + into > 1 AND out > 0").isEmpty())
 
 
@@ -42,9 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has integer columns ``a`` and ``b``; direction, repeats and self-links do not matter.
     The rounds end when all links lead straight to the least node, after about log n of them.
     """
-    links = links.select("a", "b").filter("a <> b").distinct()
-    while True:
-        links = cut_lineage(_star(_star(links, large=True), large=False))
-        if _settled(links):
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
+    while not _settled(links):
+        links = cut_lineage(_star(_star(links, large=True), large=False).distinct())
+    return links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("component")).distinct()

@@ -31,6 +31,7 @@ SLACK = 0.13
 PROBES = 4
 # Documents, and shingles, that are compared at once.
 BLOCK = 2000
+PAIR = "a struct<doc:long,component:long>, b struct<doc:long,component:long>"
 
 
 def shingle_hashes(text: Column, n: int, docs: DataFrame) -> DataFrame:
@@ -88,17 +89,19 @@ def _likely(limit: float):
 
 
 def _confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach ``percent`` similarity."""
-    sketch = signed.select("doc", "signature")
-    likely = cut_lineage(
-        pairs.join(sketch.toDF("a", "left"), "a").join(sketch.toDF("b", "right"), "b")
-        .mapInArrow(_likely(percent / 100 - SLACK), "a long, b long"))
-    wanted = likely.select(F.col("a").alias("doc")).union(likely.select("b")).distinct()
+    """Links ``a, b`` between the components of pairs whose full sets reach ``percent`` similarity."""
+    def beside(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        return (rows.join(facts.toDF("a_doc", "left"), F.col("a.doc") == F.col("a_doc"))
+                .join(facts.toDF("b_doc", "right"), F.col("b.doc") == F.col("b_doc")).select("a", "b", "left", "right"))
+
+    likely = cut_lineage(beside(pairs, signed.select("doc", "signature")).mapInArrow(_likely(percent / 100 - SLACK), PAIR))
+    wanted = likely.select(F.explode(F.array("a.doc", "b.doc")).alias("doc")).distinct()
     sets = cut_lineage(shingle_hashes(F.col("text"), n, docs.join(wanted, docs["doc_id"] == wanted["doc"], "left_semi"))
                        .groupBy(F.col("doc_id").alias("doc")).agg(F.min_by("shingles", F.xxhash64("text")).alias("set")))
     both = F.size(F.array_intersect("left", "right"))
-    return cut_lineage(likely.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-                       .filter(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"))
+    return cut_lineage(beside(likely, sets)
+                       .filter(100 * both >= percent * (F.size("left") + F.size("right") - both))
+                       .select(F.col("a.component").alias("a"), F.col("b.component").alias("b")))
 
 
 def _overlaps(percent: int):
@@ -122,7 +125,8 @@ def _overlaps(percent: int):
         near = 100 * (both + 1) >= percent * (sizes[ask][:, None] + sizes[tell] - both - 1)
         component, doc = rows["component"].to_numpy(), rows["doc"].to_numpy()
         i, j = np.nonzero(near & (component[ask][:, None] != component[tell]))
-        return pd.DataFrame({"a": doc[ask[i]], "b": doc[tell[j]]})
+        i, j = ask[i], tell[j]
+        return pd.DataFrame({"a": doc[i], "a_in": component[i], "b": doc[j], "b_in": component[j]})
     return compare
 
 
@@ -146,7 +150,7 @@ def _left_apart(spread: DataFrame, split: DataFrame, docs: DataFrame, n: int, pe
     telling = inside.select("bucket", "doc", "component", every.alias("row"), own.alias("column"),
                             F.lit(False).alias("asks"))
     return (asking.unionByName(telling).join(sets, "doc").groupBy("bucket", "row", "column")
-            .applyInPandas(_overlaps(percent), "a long, b long"))
+            .applyInPandas(_overlaps(percent), "a long, a_in long, b long, b_in long"))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -173,7 +177,6 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     crowds = few.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     met = cut_lineage(few.join(crowds, "bucket").groupBy("doc").agg(F.sum("members").alias("met")))
     members = first.select("doc", "bands").join(met, "doc", "left").na.fill(0, ["met"])
-    links = None
     placed = cut_lineage(members.withColumn("component", F.col("doc")))
     for bands in (F.slice("bands", 1, PROBES), F.col("bands"), None):
         spread = placed.select("doc", "component", F.explode("bands" if bands is None else bands).alias("bucket"),
@@ -185,17 +188,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             .select("bucket", "size", F.col("best.rank.doc").alias("centre"), F.col("best.component").alias("other")))
         if bands is not None:
             # Members of the centre's component are settled; only the others are checked against it.
-            pairs = spread.join(split, "bucket").filter("component <> other").select(F.col("doc").alias("a"),
-                                                                                     F.col("centre").alias("b"))
+            pairs = spread.join(split, "bucket").filter("component <> other").select(
+                F.col("doc").alias("a"), F.col("component").alias("a_in"), F.col("centre").alias("b"),
+                F.col("other").alias("b_in"))
         else:
             pairs = _left_apart(spread, split.filter("size > 2"), docs, n, percent)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _confirm(pairs, first, docs, n, percent)
-        nodes = connected_components(found if links is None else links.unionByName(found))
-        # Settled components go on as links to their least documents.
-        links = nodes.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        placed = cut_lineage(members.join(nodes.withColumnRenamed("node", "doc"), "doc", "left")
-                             .withColumn("component", F.coalesce("component", "doc")))
+        a, b = [F.struct(F.col(c).alias("doc"), F.col(f"{c}_in").alias("component")) for c in "ab"]
+        pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+        # Only components are linked from here on, so later rounds work on few nodes.
+        nodes = connected_components(_confirm(pairs, first, docs, n, percent))
+        placed = cut_lineage(placed.join(nodes.toDF("component", "least"), "component", "left")
+                             .withColumn("component", F.coalesce("least", "component")).drop("least"))
     component = placed.select("doc", "component")
     found = signed.join(folded.withColumnRenamed("doc", "first"), "same", "left").join(
         component.withColumnRenamed("doc", "first"), "first", "left")
