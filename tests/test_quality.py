@@ -7,6 +7,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from vitrina.functions.keys import ci_ai_key
 from vitrina.plans import jobs
 from vitrina.sources.schemas import MAX_LENGTH, REQUIRED, UNIQUE_KEYS
 
@@ -96,3 +97,10 @@ def test_order_item_loader(spark, odd_dir):
     variants = set(_pdf(odd_dir, "product_variants")["id"])
     assert r.orphan_order_lines == int((~items["order_id"].isin(orders) & items["order_id"].notna()).sum())
     assert r.orphan_variant_lines == int((~items["variant_id"].isin(variants) & items["variant_id"].notna()).sum())
+
+
+def test_accents_fold_in_every_script(spark):
+    words = ["Caf\u00e9 ", "cafe\u0301", "\u0386\u03bb\u03c6\u03b1", "\u0439\u043e\u0434", "\u01ed", "\u00f8l"]
+    got = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "i int, w string").select("i", ci_ai_key("w").alias("k"))
+    assert [r.k for r in got.orderBy("i").collect()] == [
+        "cafe", "cafe", "\u03b1\u03bb\u03c6\u03b1", "\u0438\u043e\u0434", "o", "\u00f8l"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -23,17 +24,17 @@ def status_key(c) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Map each precomposed Latin letter to the letter left after canonical
-    decomposition drops its combining marks.  Built from the Unicode database for the
-    Latin-1 Supplement, Latin Extended-A/B and Latin Extended Additional blocks."""
+    """Map each letter of any script to the single letter that is left after canonical
+    decomposition drops its combining marks.  Built from the Unicode database."""
     src, dst = [], []
-    for lo, hi in ((0x00C0, 0x024F), (0x1E00, 0x1EFF)):
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-            if len(base) == 1 and base != ch:
-                src.append(ch)
-                dst.append(base)
+    for ch in map(chr, range(0xC0, sys.maxunicode + 1)):
+        # Compatibility decompositions start with a tag such as <font>.
+        if unicodedata.decomposition(ch)[:1] in ("", "<"):
+            continue
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
+        if len(base) == 1 and base != ch:
+            src.append(ch)
+            dst.append(base)
     return "".join(src), "".join(dst)
 
 
