@@ -4,7 +4,7 @@ Known forms are assignments to names such as ``password``, access keys and long
 Everything else that looks like one unbroken token is a candidate.  A window slides over it,
 counting how often each character occurs; the counts change by one character in and one out per
 step, and with them the Shannon entropy.  Windows above the limit of their character class are
-reported unless the candidate is on the allow list.
+reported.  Known forms and allowed words are cut out of a candidate first.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ CLASSES = {
     "letters": (r"^[A-Za-z]+$", 3.9),
     "mixed": (r"^.+$", 3.7),
 }
-# Harmless tokens: one letter case without digits (words, constants, rules), UUIDs, paths and placeholders.
-ALLOWED = (r"^[a-z_=+/-]+$|^[A-Z]?[a-z_=+/-]+$|^[A-Z_=+/-]+$"
-           r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|^[A-Za-z_-]*/[A-Za-z/_-]*$|(?i:example|placeholder|x{6}|abcdefgh|12345678)")
+# Harmless tokens: one letter case without digits (words, constants, rules) and paths.
+HARMLESS = r"^[a-z_=+/-]+$|^[A-Z]?[a-z_=+/-]+$|^[A-Z_=+/-]+$|^[A-Za-z_-]*/[A-Za-z/_-]*$"
+# Harmless parts of a token: UUIDs and placeholders.  What stands beside them is still searched.
+ALLOWED = (r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+           r"|(?i:example|placeholder|x{6,}|abcdefgh|12345678)")
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
@@ -101,6 +102,20 @@ def entropy_limit(token: Column) -> Column:
     return limit
 
 
+def uncovered(span: Column, cuts: Column) -> Column:
+    """Parts of ``span`` outside all ``cuts`` that hold at least one window, as (start, end)."""
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def part(start, end):
+        return F.when(end - start >= WINDOW, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(none)
+
+    return F.aggregate(
+        F.sort_array(cuts), F.struct(span["start"].alias("at"), none.alias("parts")),
+        lambda done, cut: F.struct(F.greatest(done["at"], cut["end"]).alias("at"),
+                                   F.concat(done["parts"], part(done["at"], cut["start"])).alias("parts")),
+        lambda done: F.concat(done["parts"], part(done["at"], span["end"])))
+
+
 def in_order(spans: Column) -> Column:
     """Spans by start, then in the order of ``KINDS``."""
     place = F.create_map(*[F.lit(x) for i, kind in enumerate(KINDS) for x in (kind, i)])
@@ -125,10 +140,19 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     df = docs.select("doc_id", assigned.alias("assign"), matches(text, ACCESS, "access").alias("access"),
                      matches(text, HEX, "hex").alias("hex"), matches(text, CANDIDATE, "entropy").alias("candidates"))
     df = df.select("doc_id", "candidates", in_order(F.concat("assign", "access", "hex")).alias("known"))
-    unknown = F.filter("candidates", lambda s: ~s["match"].rlike(ALLOWED) & ~F.exists(
-        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    judged = F.transform(unknown, lambda s: F.struct(
-        s["start"].alias("at"), random_part(s["match"], entropy_limit(s["match"])).alias("part")))
+
+    def parts(s):
+        cuts = F.concat(
+            F.transform(F.filter("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
+                        lambda k: F.struct(k["start"].alias("start"), k["end"].alias("end"))),
+            F.transform(matches(s["match"], ALLOWED, "allowed"), lambda k: F.struct(
+                (s["start"] + k["start"]).alias("start"), (s["start"] + k["end"]).alias("end"))))
+        return F.transform(uncovered(s, cuts), lambda p: F.struct(
+            p["start"].alias("at"), F.substr(s["match"], p["start"] - s["start"] + 1, p["end"] - p["start"]).alias("token")))
+
+    unknown = F.flatten(F.transform(F.filter("candidates", lambda s: ~s["match"].rlike(HARMLESS)), parts))
+    judged = F.transform(F.filter(unknown, lambda s: ~s["token"].rlike(HARMLESS)), lambda s: F.struct(
+        s["at"].alias("at"), random_part(s["token"], entropy_limit(s["token"])).alias("part")))
     found = F.transform(F.filter(judged, lambda s: s["part"]["first"].isNotNull()), lambda s: F.struct(
         (s["at"] + s["part"]["first"]).alias("start"), (s["at"] + s["part"]["last"] + WINDOW).alias("end"),
         F.lit("entropy").alias("kind")))
