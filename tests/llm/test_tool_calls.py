@@ -43,6 +43,21 @@ def test_links_orders_and_checks(spark):
     assert len([r for r in rows if r.conv_id == 3]) == 1 and len(rows) == len(ROWS) - 1
 
 
+def test_results_of_unknown_calls_are_reported(spark):
+    # Made up for this test: one call exists in another conversation only.
+    rows = [(1, 0, "call", None, "a", "weather", use("gone"), 9), (1, 1, "result", "x", "a", None, None, 9),
+            (1, 2, "call", None, "b", "weather", '{"days": 0, "city": {"$result": "other"}}', 9),
+            (1, 3, "result", "x", "b", None, None, 9), (1, 4, "call", None, "c", "weather", use("a"), 9),
+            (1, 5, "result", "x", "c", None, None, 9), (2, 0, "call", None, "other", "weather", '{"city": "Rome"}', 9),
+            (2, 1, "result", "x", "other", None, None, 9)]
+    tools = spark.createDataFrame([("weather", SCHEMA)], "name string, schema string")
+    found = tool_calls.link_tool_calls(spark.createDataFrame(rows, COLUMNS), tools).collect()
+    assert {(r.conv_id, r.position): r.problem for r in found if r.problem} == {
+        (1, 0): "uses the result of unknown calls: gone",
+        (1, 2): "$.days is out of range; uses the result of unknown calls: other"}
+    assert all(r.place == r.position + 1 for r in found)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     tools = spark.createDataFrame([], "name string, schema string")

@@ -71,16 +71,22 @@ def _render(kinds: pd.Series, texts: pd.Series, ids: pd.Series, names: pd.Series
     return pd.DataFrame({"json": lines, "fault": faults})
 
 
-def _ready_calls(calls: DataFrame) -> DataFrame:
+def _used_results(calls: DataFrame) -> DataFrame:
+    """``conv_id, call_id, need, known``: the calls whose results a call uses, and whether they exist."""
+    ids = calls.select("conv_id", F.col("call_id").alias("need"), F.lit(True).alias("known"))
+    return calls.select("conv_id", "call_id", F.explode(F.array_distinct(F.regexp_extract_all(
+        F.coalesce("arguments", F.lit("")), F.lit(USED_RESULT), F.lit(1)))).alias("need")).join(
+        ids, ["conv_id", "need"], "left").select("conv_id", "call_id", "need", F.coalesce("known", F.lit(False)).alias("known"))
+
+
+def _ready_calls(calls: DataFrame, needs: DataFrame) -> DataFrame:
     """When each call can run: ``conv_id, call_id, ready, depth``; no row for calls in or behind a cycle.
 
-    ``calls`` has ``conv_id, call_id, position, result_at, arguments``.  ``ready`` is the latest
+    ``calls`` has ``conv_id, call_id, position, result_at``, and ``needs`` has ``conv_id, call_id,
+    need`` with a row for each existing call whose result a call uses.  ``ready`` is the latest
     position among the call and all calls and results it builds on.  Each round settles the calls
     whose needs are settled, so there are as many rounds as the longest chain is deep.
     """
-    ids = calls.select("conv_id", F.col("call_id").alias("need"))
-    needs = cut_lineage(calls.select("conv_id", "call_id", F.explode(F.array_distinct(F.regexp_extract_all(
-        F.coalesce("arguments", F.lit("")), F.lit(USED_RESULT), F.lit(1)))).alias("need")).join(ids, ["conv_id", "need"]))
     waiting = needs.select("conv_id", "call_id").distinct()
     settled = calls.join(waiting, ["conv_id", "call_id"], "left_anti").select(
         "conv_id", "call_id", F.col("position").alias("ready"), F.lit(0).alias("depth"))
@@ -112,7 +118,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``conv_id, place`` (order in the conversation), ``position, call_id, linked`` (null for plain
     messages), ``problem`` and ``json``.  Of calls that share an id the first keeps it and the others are
     reported, as are results without a call, calls without a result, unknown tools, broken
-    arguments and calls that wait for each other; all of these stay at their position.
+    arguments and calls that wait for each other; all of these stay at their position.  So are calls that
+    use the result of a call that is not in the conversation; they wait only for the others they use.
     """
     rows = messages.select("conv_id", "position", "kind", "text", "call_id", "name", "arguments").filter(
         "conv_id IS NOT NULL")
@@ -123,8 +130,12 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
                         .join(results, ["conv_id", "call_id"], "left")
                         .select("conv_id", "call_id", "position", "result_at", "arguments")
                         .dropDuplicates(["conv_id", "call_id"]))
+    used = cut_lineage(_used_results(calls))
+    lost = used.filter("NOT known").groupBy("conv_id", "call_id").agg(F.concat(
+        F.lit("uses the result of unknown calls: "), F.array_join(F.array_sort(F.collect_set("need")), ", ")).alias("lost"))
     known = (calls.select("conv_id", "call_id", F.col("position").alias("call_at"), "result_at")
-             .join(_ready_calls(calls), ["conv_id", "call_id"], "left"))
+             .join(_ready_calls(calls, used.filter("known")), ["conv_id", "call_id"], "left")
+             .join(lost, ["conv_id", "call_id"], "left"))
     render = F.pandas_udf(_render, "json string, fault string")
     schemas = tools.select("name", "schema").dropDuplicates(["name"])
     linked = rows.join(known, ["conv_id", "call_id"], "left").join(schemas, "name", "left").withColumn(
@@ -135,6 +146,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
                .when(is_call & F.col("call_id").isNull(), "call without an id")
                .when(is_call & ~own, "repeated call id")
                .when(is_call & F.col("ready").isNull(), "calls wait for each other")
+               .when(is_call & F.col("lost").isNotNull(), F.concat_ws("; ", "done.fault", "lost"))
                .when(F.col("done.fault").isNotNull(), F.col("done.fault"))
                .when(is_call & F.col("result_at").isNull(), "call without a result"))
     # A result follows its call; the depth puts calls that become ready together in order.
