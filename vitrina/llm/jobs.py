@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import decontaminate, lines, mixing, passages, quality, repeats, secrets, toxicity
+from . import (clusters, decontaminate, filter_audit, language, lines, mixing, passages, quality, repeats, secrets,
+               toxicity)
 from . import near_duplicates as duplicates
 
 
@@ -71,3 +72,23 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, small differences allowed."""
     return passages.shared_passages(_read(spark, data_dir, "documents"))
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language each text is written in, learned from the documents that name theirs."""
+    return language.identify_language(_read(spark, data_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector, how tight it is, and a digest of its centroid."""
+    members, centres = clusters.cluster_vectors(_read(spark, data_dir, "embeddings"))
+    total = centres.agg(F.sum("inertia")).first()[0]
+    described = centres.select("cluster", F.col("inertia").alias("cluster_inertia"), F.lit(total).cast("long").alias("inertia"),
+                               F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove of the documents, per language, in every order."""
+    return filter_audit.audit_filters(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
