@@ -163,8 +163,13 @@ def _learn(docs: DataFrame, sample: int, pieces: int) -> ByteNetwork | None:
     spread = F.transform(F.sequence(F.lit(0), F.least(F.lit(pieces), F.ceil(size / WINDOW).cast("int")) - 1),
                          lambda i: F.substring(raw, (i * F.greatest(size - WINDOW, F.lit(0)).cast("long") / pieces)
                                                .cast("int") + 1, F.lit(WINDOW)))
-    rows = (docs.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select(F.xxhash64("doc_id").alias("order"), "doc_id", "lang", spread.alias("windows"))
+    known = docs.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull())
+    # Every task would send its own ``sample`` rows; twice the wanted share of hashes keeps that to a few each.
+    share = min(1.0, 2 * sample / max(known.count(), 1))
+    highest = min(int((2 * share - 1) * 2**63), 2**63 - 1)
+    order = F.xxhash64("doc_id")
+    rows = (known.filter((order <= highest) & F.col("text").rlike(r"\p{L}"))
+            .select(order.alias("order"), "doc_id", "lang", spread.alias("windows"))
             .orderBy("order", "doc_id", "lang", F.hash("windows")).limit(sample).select("lang", "windows").collect())
     if not rows:
         return None
