@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["roles", "users", "user_roles", "account_requests", "categories", "brands", "products",
-          "product_variants", "inventory", "shop_orders", "order_items", "cart_docs"]
+          "product_variants", "inventory", "shop_orders", "order_items", "cart_docs", "discounts", "payments",
+          "addresses", "staged_imports"]
 
 
 def duck(data_dir: str):

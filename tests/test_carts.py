@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrina.operators import carts
@@ -100,3 +101,26 @@ def test_links_of_items_without_sku_and_of_padded_user_ids(spark):
     got = sorted(tuple(r) for r in carts.resolve_cart_links(latest, variants, users).collect())
     assert got == [(1, 0, True, False, True, True), (2, 0, True, True, False, True), (2, 1, False, None, False, True),
                    (3, None, None, None, False, False)]
+
+
+# Made-up bodies: whether each is exactly one JSON object once comments are gone.
+@pytest.mark.parametrize("body,valid", [
+    ('{"_id":"a"}', True), (' {"_id":"a"}\n// the end', True), ('{"_id":"a"} {"_id":"b"}', False),
+    ('{"_id":"a"} junk }', False), ('{"_id":"a"}],[{"_id":"b"}', False), ('{"_id":"a"},"x":{"_id":"b"}', False),
+    ('{"_id":"a"}}', False), ('{"_id":"a"', False), ('[{"_id":"a"}]', False), ('"{}"', False), ("", False), (None, False),
+])
+def test_only_a_single_object_is_a_cart(spark, body, valid):
+    docs = spark.createDataFrame([(1, None, body)], "doc_id long, received_at timestamp, body string")
+    carts, corrupt = parse_cart_docs(docs)
+    assert (carts.count(), corrupt.count()) == (int(valid), int(not valid))
+
+
+def test_values_that_do_not_fit_leave_the_rest_of_the_cart(spark):
+    # A made-up cart with whole numbers written as decimals and values of the wrong type.
+    body = """{"_id": "a", "subtotal": "much", "ultima_actualizacion": "2025-01-02T03:04:05Z", "items": [
+        {"variant_id": 7.0, "cantidad": 2.0, "precio_unitario": 20}, {"variant_id": "x", "cantidad": 2.5}, null]}"""
+    docs = spark.createDataFrame([(1, None, body)], "doc_id long, received_at timestamp, body string")
+    cart = parse_cart_docs(docs)[0].first()
+    assert cart.cart_key == "a" and cart.subtotal is None and cart.ultima_actualizacion is not None
+    assert [i and (i.variant_id, i.cantidad, i.precio_unitario and str(i.precio_unitario)) for i in cart["items"]] == [
+        (7, 2, "20.00"), (None, None, None), None]

@@ -9,7 +9,12 @@ import pytest
 
 from vitrina.functions.keys import ci_ai_key
 from vitrina.plans import jobs
-from vitrina.sources.schemas import MAX_LENGTH, REQUIRED, UNIQUE_KEYS
+from vitrina.sources.schemas import MAX_LENGTH, REQUIRED, STORE_TABLES, UNIQUE_KEYS
+
+
+def of_store(rules):
+    """The declared rules of the tables that the nightly checks read."""
+    return [(table, rule) for table, rule in rules.items() if table in STORE_TABLES]
 
 
 def _pdf(data_dir, name):
@@ -29,7 +34,7 @@ def _fold(s):
 def test_not_null_matches_scan(spark, request, which):
     data_dir = request.getfixturevalue(which)
     want = set()
-    for table, cols in REQUIRED.items():
+    for table, cols in of_store(REQUIRED):
         df = _pdf(data_dir, table)
         for c in cols:
             for _, row in df[df[c].isna()].iterrows():
@@ -43,7 +48,7 @@ def test_not_null_matches_scan(spark, request, which):
 def test_unique_keys_match_scan(spark, request, which):
     data_dir = request.getfixturevalue(which)
     want = {}
-    for table, keys in UNIQUE_KEYS.items():
+    for table, keys in of_store(UNIQUE_KEYS):
         df = _pdf(data_dir, table)
         for cols in keys:
             counts = Counter()
@@ -68,7 +73,7 @@ def test_unique_keys_match_scan(spark, request, which):
 
 def test_types_report_lengths(spark, sf001):
     got = {(r.table, r.column, r.row_key): r.detail for r in jobs.check_types(spark, sf001).collect()}
-    for table, limits in MAX_LENGTH.items():
+    for table, limits in of_store(MAX_LENGTH):
         df = _pdf(sf001, table)
         for c, n in limits.items():
             for _, row in df[df[c].notna() & (df[c].str.len() > n)].iterrows():

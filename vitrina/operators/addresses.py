@@ -1,44 +1,54 @@
-"""Default addresses per user, from the addresses their orders were shipped to.
-
-No address table is supplied, so addresses are read from ``shipping_address_json`` of
-the order feed.  The default shipping address is the one a user's orders used most
-(the latest use breaking ties); the default billing address is the one of the user's
-latest order that reached payment.
-"""
+"""Where to send things: default addresses and the orders waiting for dispatch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from ..functions.keys import status_key
-from .orders import distinct_changes
-
-ADDRESS = StructType([StructField(c, StringType()) for c in ("street", "city", "country", "postal_code")])
-
-
-def order_addresses(changes: DataFrame) -> DataFrame:
-    """(order_id, user_id, address, used_at, paid) for each order version with a readable address."""
-    parsed = F.from_json("shipping_address_json", ADDRESS)
-    return (distinct_changes(changes)
-            .select("order_id", "user_id", parsed.alias("address"), F.col("updated_at").alias("used_at"),
-                    (status_key("status") == "paid").alias("paid"))
-            .where(F.col("address").isNotNull() & F.col("address.street").isNotNull()))
-
-
-def default_address_per_user(users: DataFrame, changes: DataFrame) -> DataFrame:
-    rows = order_addresses(changes)
-    per_order = rows.groupBy("order_id", "user_id", "address").agg(F.max("used_at").alias("used_at"),
-                                                                   F.bool_or("paid").alias("paid"))
-    usage = (per_order.groupBy(F.lower("user_id").alias("_u"), "address")
-             .agg(F.count(F.lit(1)).alias("orders"), F.max("used_at").alias("last_used"),
-                  F.max(F.when(F.col("paid"), F.col("used_at"))).alias("last_paid")))
-    best = (usage.groupBy("_u")
-            .agg(F.max_by(F.struct("address", "orders"), F.struct("orders", "last_used")).alias("_s"),
-                 F.max_by("address", "last_paid").alias("billing")))
-    return (users.select("id", F.lower("id").alias("_u")).join(best, "_u", "left")
-            .select(F.col("id").alias("user_id"),
-                    F.col("_s.address").alias("shipping_address"),
-                    F.col("_s.orders").alias("shipping_orders"),
-                    F.col("billing").alias("billing_address")))
+
+from ..functions.json import json_object, text_field
+from ..functions.keys import ci_key
+
+ADDRESS_FIELDS = ("street", "city", "country", "postal_code")
+
+
+def _latest(condition: Column) -> Column:
+    """The address changed last, the higher id breaking ties, among rows that meet ``condition``."""
+    return F.max_by(F.struct(*ADDRESS_FIELDS, "is_default"),
+                    F.when(condition, F.struct(F.coalesce("is_default", F.lit(False)), "updated_at", "id")))
+
+
+def default_address_per_user(users: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each user's shipping and billing address: the default one, else the one changed last.
+
+    ``*_is_default`` tells which of the two it is; all are NULL for a user without such an address.
+    """
+    kinds = ("shipping", "billing")
+    best = addresses.groupBy("user_id").agg(*[_latest(ci_key("address_type") == kind).alias(kind) for kind in kinds])
+    columns = [c for kind in kinds for c in (
+        F.when(F.col(kind).isNotNull(), F.struct(*[F.col(f"{kind}.{f}") for f in ADDRESS_FIELDS])).alias(f"{kind}_address"),
+        F.when(F.col(kind).isNotNull(), F.coalesce(f"{kind}.is_default", F.lit(False))).alias(f"{kind}_is_default"))]
+    return users.select(F.col("id").alias("user_id")).join(best, "user_id", "left").select("user_id", *columns)
+
+
+def prepare_shipments(current: DataFrame, items: DataFrame, users: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every paid order with its recipient, units and address.
+
+    The address is the order's own if that is complete, else the user's default shipping address.
+    An order with neither is listed without one, so that somebody can ask.
+    """
+    own = json_object(F.col("shipping_address_json"))
+    paid = (current.where(ci_key("status") == "paid").select("order_id", "user_id", own.alias("_json"))
+            .select("order_id", "user_id", F.struct(*[text_field(F.col("_json"), f).alias(f) for f in ADDRESS_FIELDS]).alias("_own")))
+    complete = F.lit(True)
+    for field in ADDRESS_FIELDS:
+        complete = complete & F.col(f"_own.{field}").isNotNull()
+    units = items.groupBy("order_id").agg(F.sum("quantity").alias("units"))
+    default = (addresses.where(F.col("is_default") & (ci_key("address_type") == "shipping"))
+               .groupBy("user_id").agg(_latest(F.lit(True)).alias("_default")))
+    source = F.when(complete, "order").when(F.col("_default").isNotNull(), "default")
+    return (paid.join(units, "order_id", "left")
+            .join(users.select(F.col("id").alias("user_id"), "first_name", "last_name", "phone"), "user_id", "left")
+            .join(default, "user_id", "left")
+            .select("order_id", "user_id", "first_name", "last_name", "phone", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+                    *[F.when(complete, F.col(f"_own.{f}")).otherwise(F.col(f"_default.{f}")).alias(f) for f in ADDRESS_FIELDS],
+                    source.alias("address_source")))

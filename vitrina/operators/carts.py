@@ -42,6 +42,21 @@ def cart_subtotals(carts: DataFrame) -> DataFrame:
         "matches", F.col("stored") == F.col("computed"))
 
 
+def abandoned_carts(latest: DataFrame, current_orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Carts with items whose owner has placed no order since last changing them, and their worth."""
+    ordered = current_orders.groupBy(F.col("user_id").alias("usuario_id")).agg(F.max("created_at").alias("_ordered"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    units = F.aggregate("items", F.lit(0).cast("bigint"), lambda acc, i: acc + F.coalesce(i["cantidad"], F.lit(0)))
+    amount = F.aggregate("items", zero, lambda acc, i: (
+        acc + F.coalesce(i["cantidad"].cast("decimal(10,0)") * i["precio_unitario"], zero)).cast("decimal(38,2)"))
+    return (latest.where((F.size("items") > 0) & F.col("ultima_actualizacion").isNotNull())
+            .select("usuario_id", "doc_id", "ultima_actualizacion", units.alias("units"), amount.alias("amount"))
+            .join(ordered, "usuario_id", "left")
+            .where(F.col("_ordered").isNull() | (F.col("_ordered") < F.col("ultima_actualizacion")))
+            .join(users.select(F.col("id").alias("usuario_id"), "email"), "usuario_id", "left")
+            .select("usuario_id", "doc_id", "ultima_actualizacion", "email", "units", "amount"))
+
+
 def resolve_cart_links(latest: DataFrame, variants: DataFrame, users: DataFrame) -> DataFrame:
     """Each item of each user's latest cart checked against variants and users.
 
@@ -188,6 +203,19 @@ SELECT usuario_id, doc_id, received_at, cart_key, ultima_actualizacion, cupon_co
 WHERE rn = 1
 """
 
+ABANDONED_CARTS_SQL = f"""
+WITH current AS (
+  SELECT order_id, arg_max(user_id, change_id) AS user_id, arg_max(created_at, change_id) AS created_at
+  FROM shop_orders GROUP BY order_id),
+latest AS ({LATEST_CARTS_SQL})
+SELECT l.usuario_id, l.doc_id, l.ultima_actualizacion, u.email,
+       coalesce(list_sum(list_transform(l.items, lambda i: i.cantidad)), 0) AS units,
+       coalesce(list_sum(list_transform(l.items, lambda i: i.cantidad * i.precio_unitario)), 0) AS amount
+FROM latest l LEFT JOIN users u ON u.id = l.usuario_id
+WHERE len(l.items) > 0 AND l.ultima_actualizacion IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM current c WHERE c.user_id = l.usuario_id AND c.created_at >= l.ultima_actualizacion)
+"""
+
 RESOLVE_CART_LINKS_SQL = f"""
 WITH latest AS ({LATEST_CARTS_SQL}),
 positions AS (

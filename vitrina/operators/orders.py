@@ -107,6 +107,67 @@ def late_order_changes(changes: DataFrame) -> DataFrame:
                                 / F.lit(1_000_000)).cast("bigint")))
 
 
+def daily_order_backlog(changes: DataFrame) -> DataFrame:
+    """Orders and their value standing in each status at the end of every UTC day with a change.
+
+    A version stands from the day of its update until the day a later version is dated on or before.
+    Each version is counted once where it starts and once where it ends; the running sums of these
+    few counts give the days between.  Only the calendar of days passes through one task.
+    """
+    later = Window.partitionBy("order_id").orderBy(F.col("change_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    versions = (distinct_changes(changes)
+                .select("order_id", "change_id", "total", status_key("status").alias("status"), utc_date("updated_at").alias("day"))
+                .withColumn("until", F.min("day").over(later)))
+    moves = (versions.where(F.col("until").isNull() | (F.col("until") > F.col("day")))
+             .select("status", F.explode(F.array(
+                 F.struct("day", F.lit(1).alias("n"), F.col("total").cast("decimal(38,2)").alias("amount")),
+                 F.struct(F.col("until").alias("day"), F.lit(-1).alias("n"), (-F.col("total")).cast("decimal(38,2)").alias("amount")))))
+             .select("status", "col.*").where(F.col("day").isNotNull())
+             .groupBy("status", "day").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")))
+    every_day = Window.orderBy("day")
+    days = (changes.select(utc_date("updated_at").alias("day")).where(F.col("day").isNotNull()).distinct()
+            .select("day", F.row_number().over(every_day).alias("number"),
+                    F.count(F.lit(1)).over(every_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast("int").alias("last")))
+    so_far = Window.partitionBy("status").orderBy("number")
+    standing = (moves.join(days, "day")
+                .select("status", "number", F.sum("n").over(so_far).alias("orders"),
+                        F.sum("amount").over(so_far).cast("decimal(38,2)").alias("total_amount"),
+                        F.coalesce(F.lead("number").over(so_far) - 1, "last").alias("to")))
+    return (standing.where(F.col("orders") > 0)
+            .select("status", "orders", "total_amount", F.explode(F.sequence("number", "to")).alias("number"))
+            .join(days, "number").select("day", "status", "orders", "total_amount"))
+
+
+def products_bought_together(items: DataFrame, variants: DataFrame) -> DataFrame:
+    """How often each two products share an order, and how far that exceeds chance (``lift``)."""
+    contents = (items.select("order_id", "variant_id")
+                .join(variants.select(F.col("id").alias("variant_id"), "product_id"), "variant_id")
+                .where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct())
+    orders = contents.select("order_id").distinct().count()
+    alone = contents.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    first, second = (contents.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    pairs = (first.join(second, "order_id").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    for side in ("a", "b"):
+        pairs = pairs.join(alone.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                           f"product_{side}")
+    together, a, b = (F.col(c).cast("double") for c in ("orders_together", "orders_a", "orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                        (together * F.lit(float(orders)) / (a * b)).alias("lift"))
+
+
+def monthly_customer_retention(current: DataFrame) -> DataFrame:
+    """Per month of first order and later month: how many of those customers ordered again."""
+    month = F.trunc(utc_date("created_at"), "month")
+    active = current.select("user_id", month.alias("month")).distinct()
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = (cohorts.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+              .withColumn("cohort_size", F.max("customers").over(Window.partitionBy("cohort_month"))))
+    return counts.select("cohort_month", "months_since", "customers", "cohort_size",
+                         (F.col("customers") / F.col("cohort_size")).alias("retention"))
+
+
 FULFILMENT_STATUSES = ["paid", "shipped", "completed", "cancelled"]
 
 

@@ -1,49 +1,46 @@
-"""Payments as recorded by the order feed, reconciled against order totals.
-
-No payment table is supplied, so payment events are read from status moves in the
-order change feed: a version that enters ``paid`` (or is inserted paid) records a
-successful payment of that version's total; one that enters ``refunded`` records a
-refund of its total.
-"""
+"""Payments reconciled against order totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import status_key
-from .orders import distinct_changes, line_amount
-
-
-def payment_events(changes: DataFrame) -> DataFrame:
-    """(order_id, change_id, kind, amount, at) for moves into paid and into refunded."""
-    w = Window.partitionBy("order_id").orderBy("change_id")
-    rows = distinct_changes(changes).select("change_id", "order_id", "total", "updated_at",
-                                            status_key("status").alias("st"))
-    prev = F.lag("st").over(w)
-    moved = rows.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("st")))
-    return (moved.where(F.col("st").isin("paid", "refunded"))
-            .select("order_id", "change_id", F.when(F.col("st") == "paid", "success").otherwise("refunded")
-                    .alias("kind"), F.col("total").alias("amount"), F.col("updated_at").alias("at")))
-
-
-def reconcile_payments(current: DataFrame, changes: DataFrame, items: DataFrame) -> DataFrame:
-    """Per current order: stored total, lines total, paid and refunded amounts and the balance."""
-    pay = (payment_events(changes).groupBy("order_id")
-           .agg(F.sum(F.when(F.col("kind") == "success", F.col("amount"))).alias("paid_amount"),
-                F.sum(F.when(F.col("kind") == "refunded", F.col("amount"))).alias("refunded_amount"),
-                F.count(F.when(F.col("kind") == "success", 1)).alias("payments")))
-    lines = items.groupBy("order_id").agg(F.sum(line_amount()).cast("decimal(38,2)").alias("lines_total"))
-    zero = F.lit(0).cast("decimal(38,2)")
-    net = (F.coalesce("paid_amount", zero) - F.coalesce("refunded_amount", zero)).cast("decimal(38,2)")
-    st = status_key("status")
-    expected = F.when(st.isin("paid", "shipped", "completed"), F.col("total")).otherwise(zero)
-    return (current.select("order_id", "status", "total").join(pay, "order_id", "left")
-            .join(lines, "order_id", "left")
-            .select("order_id", "status", "total", "lines_total",
-                    F.coalesce("paid_amount", zero).cast("decimal(38,2)").alias("paid_amount"),
-                    F.coalesce("refunded_amount", zero).cast("decimal(38,2)").alias("refunded_amount"),
-                    net.alias("net_paid"),
-                    F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
-                    (expected - net).cast("decimal(38,2)").alias("outstanding"),
-                    ((expected - net) == zero).alias("settled")))
+from ..functions.keys import ci_key, status_key
+from .orders import line_amount
+
+MONEY = "decimal(38,2)"
+
+
+def reconcile_payments(current: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
+    """Per order: what was owed, what was paid and returned, and a ``finding`` in one word.
+
+    An order owes its total once it is paid, shipped or completed, and nothing before that or after
+    a cancellation.  Only successful payments count as paid; a refunded one has been returned.
+    Findings: ``settled``, ``unpaid``, ``underpaid``, ``overpaid``, ``not_refunded`` (money kept for a
+    cancelled order), ``paid_early`` (money for an order still pending) and ``unknown_order``
+    (payments for an order that does not exist, which has no total).
+    """
+    zero = F.lit(0).cast(MONEY)
+
+    def amount(status):
+        return F.coalesce(F.sum(F.when(ci_key("status") == status, F.col("amount"))), zero).cast(MONEY)
+
+    paid = payments.groupBy("order_id").agg(
+        amount("success").alias("paid_amount"), amount("refunded").alias("refunded_amount"),
+        amount("pending").alias("pending_amount"), F.count(F.lit(1)).alias("payments"))
+    lines = items.groupBy("order_id").agg(F.sum(line_amount()).cast(MONEY).alias("lines_total"))
+    owing = status_key("status").isin("paid", "shipped", "completed")
+    orders = (current.select("order_id", "status", "total", F.when(owing, F.col("total")).otherwise(zero).cast(MONEY).alias("owed"))
+              .join(lines, "order_id", "left").join(paid, "order_id", "full"))
+    paid_amount = F.coalesce("paid_amount", zero)
+    finding = (F.when(F.col("owed").isNull(), "unknown_order")
+               .when(paid_amount == F.col("owed"), "settled")
+               .when(status_key("status") == "cancelled", "not_refunded")
+               .when(F.col("owed") == 0, "paid_early")
+               .when(paid_amount == 0, "unpaid")
+               .when(paid_amount < F.col("owed"), "underpaid").otherwise("overpaid"))
+    return orders.select(
+        "order_id", "status", "total", "lines_total", paid_amount.alias("paid_amount"),
+        F.coalesce("refunded_amount", zero).alias("refunded_amount"), F.coalesce("pending_amount", zero).alias("pending_amount"),
+        F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+        (F.col("owed") - paid_amount).cast(MONEY).alias("outstanding"), finding.alias("finding"))

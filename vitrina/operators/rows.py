@@ -8,11 +8,14 @@ rows.  If any new row breaks a rule nothing is inserted and the violations come
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import key_uuid
 from ..functions.scans import running_total
+from .account_changes import resolve_roles
 from ..sources.schemas import DOMAINS, MAX_LENGTH, REQUIRED, SCHEMAS, UUID_COLUMNS
 from . import quality
 
@@ -83,7 +86,8 @@ def insert_rows(existing: DataFrame, rows: DataFrame, table: str, order_by: str
     if id_col and id_col not in rows.columns:
         staged = assign_ids(staged, existing, id_col, order_by)
     if table == "users" and "id" not in rows.columns:
-        staged = assign_uuids(staged, "id", order_by)
+        # Addresses are unique over stored and new users, so ids made from them are too.
+        staged = assign_uuids(staged, "id", "email")
     staged = apply_defaults(staged, table, now)
     merged = existing.select(*staged.columns).withColumn("_new", F.lit(False)).unionByName(
         staged.withColumn("_new", F.lit(True)))
@@ -116,14 +120,19 @@ def insert_rows(existing: DataFrame, rows: DataFrame, table: str, order_by: str
 
 
 def union_assignments(roles: DataFrame, *batches: DataFrame, now: str = NOW) -> DataFrame:
-    """Memberships from (user_id, role_name) selections; a role name that matches no role gives no row."""
-    r = roles.select(F.col("id").alias("role_id"), F.lower(F.rtrim("name")).alias("_k"))
-    out = None
-    for batch in batches:
-        rows = (batch.select("user_id", F.lower(F.rtrim("role_name")).alias("_k")).join(r, "_k")
-                .select("user_id", "role_id", F.to_timestamp_ntz(F.lit(now)).alias("assigned_at")))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    """Memberships from (user_id, role_name) selections; a role name that matches no role gives no row.
+
+    Names compare ignoring case and trailing spaces; of several such roles the lowest id is given.
+    """
+    named = reduce(lambda a, b: a.unionByName(b),
+                   [b.select("user_id", F.lower(F.rtrim("role_name")).alias("role_key")) for b in batches])
+    return named.join(resolve_roles(roles), "role_key").select(
+        "user_id", "role_id", F.to_timestamp_ntz(F.lit(now)).alias("assigned_at"))
+
+
+def differs(before: list[Column], after: list[Column]) -> Column:
+    """Whether any value changed, NULL being equal to NULL."""
+    return reduce(lambda a, b: a | b, [~old.eqNullSafe(new) for old, new in zip(before, after)])
 
 
 def touch_matched(df: DataFrame, keys: DataFrame, key: str, column: str = "updated_at", now: str = NOW) -> DataFrame:
@@ -143,8 +152,8 @@ def touch_changed(before: DataFrame, after: DataFrame, key: str, column: str, no
     others = [c for c in after.columns if c not in (key, column)]
     old = before.select(F.col(key).alias("_k"), F.struct(*others).alias("_old"), F.col(column).alias("_old_stamp"))
     dtype = dict(after.dtypes)[column]
-    changed = ~F.struct(*others).eqNullSafe(F.col("_old"))
-    supplied = ~F.col(column).eqNullSafe(F.col("_old_stamp"))
+    changed = differs([F.col("_old")], [F.struct(*others)])
+    supplied = differs([F.col("_old_stamp")], [F.col(column)])
     return (after.join(old, F.col(key) == F.col("_k"), "left")
             .withColumn(column, F.when(F.col("_k").isNotNull() & changed & ~supplied, F.lit(now).cast(dtype))
                         .otherwise(F.col(column)))

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from ..operators import (accounts, addresses, catalog, coupons, deletes, models, orders, payments, publishing,
-                         quality, sketches, stock)
+from ..operators import (accounts, addresses, catalog, coupons, deletes, imports, models, orders, payments,
+                         publishing, quality, sketches, stock)
 from ..operators import account_changes as changes
 from ..operators import carts as cart_ops
 from ..sources.carts import parse_cart_docs
 from ..sources.sinks import commit_snapshots
 from ..session import run_dir, shared_dir
-from ..sources.schemas import ACCOUNT_TABLES, CART_DOCUMENT, CATALOG_TABLES, STORE_TABLES
+from ..sources.schemas import ACCOUNT_TABLES, CART_DOCUMENT, CATALOG_TABLES, CHECKOUT_TABLES, STORE_TABLES
 from ..sources.tables import read_table, read_table_strict, read_tables
 
 
@@ -155,6 +155,24 @@ def enrich_order_lines_frame(spark, data_dir):
                                      t["categories"], t["brands"], current_orders(spark, data_dir))
 
 
+def daily_order_backlog(spark, data_dir):
+    return orders.daily_order_backlog(read_table(spark, data_dir, "shop_orders"))
+
+
+def products_bought_together(spark, data_dir):
+    t = _t(spark, data_dir, "order_items", "product_variants")
+    return orders.products_bought_together(t["order_items"], t["product_variants"])
+
+
+def monthly_customer_retention(spark, data_dir):
+    return orders.monthly_customer_retention(current_orders(spark, data_dir))
+
+
+def prepare_shipments(spark, data_dir):
+    t = _t(spark, data_dir, "order_items", "users", "addresses")
+    return addresses.prepare_shipments(current_orders(spark, data_dir), t["order_items"], t["users"], t["addresses"])
+
+
 def sample_orders_by_status(spark, data_dir, fraction: float = 0.01, seed: int = 42):
     return orders.sample_orders_by_status(current_orders(spark, data_dir), fraction, seed)
 
@@ -214,6 +232,12 @@ def load_catalog_tables(spark, data_dir):
     return _load(spark, data_dir, "load_catalog_tables", CATALOG_TABLES, quality.catalog_table_rules)
 
 
+def load_checkout_tables(spark, data_dir):
+    parents = _t(spark, data_dir, "shop_orders", "users")
+    return _load(spark, data_dir, "load_checkout_tables", CHECKOUT_TABLES,
+                 lambda tables: quality.declared_rules(tables | parents, CHECKOUT_TABLES))
+
+
 def load_order_items(spark, data_dir):
     items = read_table_strict(spark, data_dir, "order_items")
     t = _t(spark, data_dir, "shop_orders", "product_variants")
@@ -303,6 +327,11 @@ def cart_subtotals(spark, data_dir):
     return cart_ops.cart_subtotals(parsed_carts(spark, data_dir))
 
 
+def abandoned_carts(spark, data_dir):
+    return cart_ops.abandoned_carts(latest_carts(spark, data_dir), current_orders(spark, data_dir),
+                                    read_table(spark, data_dir, "users"))
+
+
 def resolve_cart_links(spark, data_dir):
     t = _t(spark, data_dir, "product_variants", "users")
     return cart_ops.resolve_cart_links(cart_ops.latest_carts(parsed_carts(spark, data_dir)),
@@ -387,6 +416,35 @@ def apply_account_requests(spark, data_dir):
     return res.select("seq", "request_type", "ok", "user_id")
 
 
+# ---- imports -----------------------------------------------------------------------------------
+
+def _insert_users(spark, data_dir, job, rules):
+    t = _t(spark, data_dir, "staged_imports", "users", "user_roles", "roles")
+    staged = t["staged_imports"].where(F.col("target") == "users")
+    written = imports.insert_users(staged, t["users"], t["user_roles"], t["roles"], rules)
+    return commit_snapshots(spark, run_dir(spark, job), written)["results"]
+
+
+def import_users(spark, data_dir):
+    """Staged users inserted under the tutoring rules."""
+    return _insert_users(spark, data_dir, "import_users", imports.TUTORING).drop("faulty")
+
+
+def insert_users(spark, data_dir):
+    """Staged users inserted under the store's rules, with the rows that make a batch fail."""
+    return _insert_users(spark, data_dir, "insert_users", imports.STORE)
+
+
+def sync_catalog_feed(spark, data_dir):
+    """The products table after merging the suppliers' feed; refused feed rows are written next to it."""
+    t = _t(spark, data_dir, "staged_imports", "products", "categories", "brands")
+    feed = t["staged_imports"].where(F.col("target") == "products").select("row_id", "received_at", "slug", *imports.MERGED)
+    base = run_dir(spark, "sync_catalog_feed")
+    checked = quality.write_validated(imports.check_products(feed, t["categories"], t["brands"]), f"{base}/feed")
+    merged = imports.merge_products(t["products"], checked.where(F.col("state") == "valid"))
+    return commit_snapshots(spark, f"{base}/snapshot", {"products": merged})["products"]
+
+
 # ---- deletes ----------------------------------------------------------------------------------
 
 def check_delete_restrict(spark, data_dir):
@@ -474,13 +532,13 @@ def heavy_hitter_variants(spark, data_dir):
 
 
 def reconcile_payments(spark, data_dir):
-    t = _t(spark, data_dir, "shop_orders", "order_items")
-    return payments.reconcile_payments(current_orders(spark, data_dir), t["shop_orders"], t["order_items"])
+    t = _t(spark, data_dir, "payments", "order_items")
+    return payments.reconcile_payments(current_orders(spark, data_dir), t["payments"], t["order_items"])
 
 
 def default_address_per_user(spark, data_dir):
-    t = _t(spark, data_dir, "users", "shop_orders")
-    return addresses.default_address_per_user(t["users"], t["shop_orders"])
+    t = _t(spark, data_dir, "users", "addresses")
+    return addresses.default_address_per_user(t["users"], t["addresses"])
 
 
 # ---- models -----------------------------------------------------------------------------------
@@ -502,7 +560,6 @@ def forecast_variant_demand(spark, data_dir):
     return models.forecast_variant_demand(t["order_items"], t["shop_orders"], t["inventory"])
 
 
-def coupon_discounted_totals(spark, data_dir, discounts):
-    """Coupon checks against a discounts table given as a DataFrame."""
-    return coupons.coupon_discounted_totals(current_orders(spark, data_dir),
-                                            read_table(spark, data_dir, "order_items"), discounts)
+def coupon_discounted_totals(spark, data_dir):
+    t = _t(spark, data_dir, "order_items", "discounts")
+    return coupons.coupon_discounted_totals(current_orders(spark, data_dir), t["order_items"], t["discounts"])

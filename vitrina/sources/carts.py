@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from .schemas import CART_DOCUMENT
+from ..functions.json import json_object
+from .schemas import CART_DOCUMENT, CART_ITEM
 
 # A JSON string literal, or a line comment; replacing each match by the string (group 1)
 # keeps strings whole and drops comments that stand outside strings.  The possessive ``*+`` never
 # backtracks, so strings of any length take no stack.
 _STRING_OR_COMMENT = r'("(?:[^"\\]|\\.)*+")|//[^\n]*'
-_ONE_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
 
-_PARSE_SCHEMA = StructType(CART_DOCUMENT.fields + [StructField("_corrupt", StringType())])
 CART_COLUMNS = ["doc_id", "received_at", "cart_key", "usuario_id", "ultima_actualizacion", "cupon_code",
                 "subtotal", "items"]
 
@@ -23,24 +22,40 @@ def strip_comments(body) -> F.Column:
     return F.regexp_replace(body, _STRING_OR_COMMENT, "$1")
 
 
+def _as_text(schema: StructType) -> StructType:
+    """The schema with every value read as text, so that no value can spoil the others."""
+    return StructType([StructField(f.name, ArrayType(_as_text(f.dataType.elementType))
+                                   if isinstance(f.dataType, ArrayType) else StringType()) for f in schema.fields])
+
+
+def _typed(value: Column, kind: str) -> Column:
+    """Text as its declared type, NULL where it does not fit; 2.0 is a whole number, 2.5 is not."""
+    if kind not in ("int", "bigint"):
+        return value.try_cast(kind)
+    number = value.try_cast("decimal(38,6)")
+    return F.when(number == F.floor(number), number.try_cast(kind))
+
+
+def _typed_fields(value: Column, schema: StructType) -> list[Column]:
+    return [_typed(value[f.name], f.dataType.simpleString()).alias(f.name) for f in schema.fields
+            if not isinstance(f.dataType, ArrayType)]
+
+
 def parse_cart_docs(docs: DataFrame, body: str = "body") -> tuple[DataFrame, DataFrame]:
     """(carts, corrupt) from rows holding a raw JSON ``body``.
 
     Comments are removed outside strings, then the text is read under the declared cart
     schema: money as ``decimal(10,2)``, times as instants, items in document order.  A
-    body that is not one JSON object, or that the reader cannot parse, is corrupt.
+    body that is not exactly one JSON object is corrupt.  A value that its column cannot
+    hold is NULL and leaves the rest of the cart as it is.
     The work is JVM-side expressions only, one pass per row.
     """
     text = strip_comments(F.col(body))
-    parsed = docs.withColumn("_text", text).withColumn(
-        "_c", F.from_json("_text", _PARSE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
-                                                    "allowNonNumericNumbers": "false",
-                                                    "columnNameOfCorruptRecord": "_corrupt"}))
-    bad = F.col("_c").isNull() | F.col("_c._corrupt").isNotNull() | ~F.col("_text").rlike(_ONE_OBJECT)
-    flagged = parsed.withColumn("_bad", bad)
+    read = docs.withColumn("_text", text).withColumn("_bad", json_object(F.col("_text")).isNull())
     others = [c for c in docs.columns if c != body]
-    carts = flagged.where(~F.col("_bad")).select(
-        *others, F.col("_c._id").alias("cart_key"), "_c.usuario_id", "_c.ultima_actualizacion",
-        "_c.cupon_code", "_c.subtotal", "_c.items")
-    corrupt = flagged.where(F.col("_bad")).select(*others, body)
+    cart, items = F.col("_c"), F.transform("_c.items", lambda i: F.when(i.isNotNull(), F.struct(*_typed_fields(i, CART_ITEM))))
+    carts = (read.where(~F.col("_bad")).withColumn("_c", F.from_json("_text", _as_text(CART_DOCUMENT)))
+             .select(*others, *_typed_fields(cart, CART_DOCUMENT), items.alias("items"))
+             .withColumnRenamed("_id", "cart_key"))
+    corrupt = read.where(F.col("_bad")).select(*others, body)
     return carts, corrupt

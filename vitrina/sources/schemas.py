@@ -54,6 +54,24 @@ SCHEMAS: dict[str, StructType] = {
     "order_items": _schema(("id", LongType()), ("order_id", LongType()), ("variant_id", LongType()),
                            ("quantity", IntegerType()), ("unit_price", MONEY)),
     "cart_docs": _schema(("doc_id", LongType()), ("received_at", TimestampType()), ("body", StringType())),
+    "discounts": _schema(("id", IntegerType()), ("code", StringType()), ("discount_type", StringType()),
+                         ("value", MONEY), ("expiry_date", TimestampType()), ("is_active", BooleanType()),
+                         ("min_order_total", MONEY), ("max_uses", IntegerType())),
+    "payments": _schema(("id", LongType()), ("order_id", LongType()), ("amount", MONEY), ("status", StringType()),
+                        ("transaction_id", StringType()), ("provider_response", StringType()),
+                        ("created_at", TimestampType())),
+    "addresses": _schema(("id", LongType()), ("user_id", StringType()), ("address_type", StringType()),
+                         ("street", StringType()), ("city", StringType()), ("country", StringType()),
+                         ("postal_code", StringType()), ("is_default", BooleanType()),
+                         ("created_at", TimestampNTZType()), ("updated_at", TimestampNTZType())),
+    "staged_imports": _schema(("row_id", LongType()), ("batch_id", LongType()), ("received_at", TimestampType()),
+                              ("target", StringType()), ("email", StringType()), ("password_hash", StringType()),
+                              ("first_name", StringType()), ("last_name", StringType()), ("phone", StringType()),
+                              ("role_name", StringType()), ("email_verified", BooleanType()),
+                              ("is_active", BooleanType()), ("given", ArrayType(StringType())),
+                              ("slug", StringType()), ("name", StringType()), ("description", StringType()),
+                              ("category_id", IntegerType()), ("brand_id", IntegerType()), ("base_price", MONEY),
+                              ("status", StringType())),
 }
 
 CART_ITEM = StructType([
@@ -71,6 +89,7 @@ CART_DOCUMENT = StructType([
 
 ACCOUNT_TABLES = ("roles", "users", "user_roles")
 CATALOG_TABLES = ("categories", "brands", "products", "product_variants", "inventory")
+CHECKOUT_TABLES = ("discounts", "payments", "addresses")
 STORE_TABLES = ACCOUNT_TABLES + CATALOG_TABLES + ("shop_orders", "order_items")
 
 # Columns declared NOT NULL (key columns that are never missing are left out).
@@ -85,6 +104,9 @@ REQUIRED = {
     "inventory": ["stock"],
     "shop_orders": ["user_id", "total"],
     "order_items": ["order_id", "variant_id", "quantity", "unit_price"],
+    "discounts": ["code", "discount_type", "value"],
+    "payments": ["order_id", "amount"],
+    "addresses": ["user_id", "street", "city", "country", "postal_code"],
 }
 
 # Declared character limits of text columns.
@@ -97,16 +119,22 @@ MAX_LENGTH = {
     "product_variants": {"sku": 100},
     "shop_orders": {"user_id": 36, "tracking_number": 100, "shipping_carrier": 50,
                     "discount_code": 50, "payment_method": 50},
+    "discounts": {"code": 50},
+    "payments": {"transaction_id": 255},
+    "addresses": {"street": 255, "city": 100, "country": 100, "postal_code": 20},
 }
 
 # Columns that must hold a hyphenated UUID.
 UUID_COLUMNS = {"users": ["id"], "user_roles": ["user_id"]}
 
-# Allowed status values (ENUM columns of the store schema).
+# Allowed values (ENUM columns of the store schema and checks of the account schema).
 PRODUCT_STATUSES = ["active", "inactive", "archived"]
 ORDER_STATUSES = ["pending", "paid", "shipped", "cancelled", "completed"]
 DOMAINS = {"products": ("status", PRODUCT_STATUSES, "id"),
-           "shop_orders": ("status", ORDER_STATUSES, "change_id")}
+           "shop_orders": ("status", ORDER_STATUSES, "change_id"),
+           "discounts": ("discount_type", ["percentage", "fixed_amount"], "id"),
+           "payments": ("status", ["pending", "success", "failed", "refunded"], "id"),
+           "addresses": ("address_type", ["shipping", "billing"], "id")}
 
 # Primary and unique keys.  Account keys compare ignoring case and trailing spaces;
 # catalog keys also ignore accents.
@@ -120,8 +148,11 @@ UNIQUE_KEYS = {
     "product_variants": [["id"], ["sku"], ["product_id", "color_id", "size_id"]],
     "inventory": [["variant_id"]],
     "order_items": [["id"]],
+    "discounts": [["id"], ["code"]],
+    "payments": [["id"]],
+    "addresses": [["id"]],
 }
-ACCENT_INSENSITIVE = set(CATALOG_TABLES)
+ACCENT_INSENSITIVE = {*CATALOG_TABLES, "discounts"}
 
 # Foreign keys: (child table, child column, parent table, parent column, case-insensitive).
 FOREIGN_KEYS = [
@@ -134,4 +165,6 @@ FOREIGN_KEYS = [
     ("inventory", "variant_id", "product_variants", "id", False),
     ("order_items", "variant_id", "product_variants", "id", False),
     ("order_items", "order_id", "shop_orders", "order_id", False),
+    ("payments", "order_id", "shop_orders", "order_id", False),
+    ("addresses", "user_id", "users", "id", True),
 ]
