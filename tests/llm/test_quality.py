@@ -48,3 +48,10 @@ def test_rules_that_disagree_with_the_rest_lose_their_weight():
     _, weights = quality.fit_rules(patterns)
     assert weights[0][1] > 2 and weights[0][-1] < -2
     assert abs(weights[2][1]) < 0.2 and abs(weights[2][-1]) < 0.2
+
+
+def test_words_with_very_many_hyphens(spark):
+    # Invented texts: one word of 200,000 parts joined by hyphens, with and without a broken end.
+    rows = [(1, "a-" * 200_000 + "a"), (2, "a-" * 200_000), (3, "well-known don't stop.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.n_words for r in quality.score_quality(docs).collect()} == {1: 1, 2: 1, 3: 3}

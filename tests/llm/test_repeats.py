@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from vitrina.llm import repeats
 
 
@@ -35,3 +37,18 @@ def test_matches_a_plain_search(spark, corpus):
 def test_odd_rows(odd_docs):
     assert repeats.remove_repeats(odd_docs).count() == odd_docs.count()
     assert repeats.remove_repeats(odd_docs.limit(0)).collect() == []
+
+
+def test_slices_of_any_size_find_the_same_anchors(monkeypatch):
+    texts = ["", "short", "abcdefgh" * 60, "x" * 130, "0123456789" * 31, "é" * 90]
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(6)), "version": [7] * 6, "text": texts})
+
+    def found(size):
+        monkeypatch.setattr(repeats, "SLICE", size)
+        return sorted((doc, start, anchor) for part in repeats._find_anchors(100)([batch])
+                      for doc, _, first, last, anchor in zip(*[c.to_pylist() for c in part.columns])
+                      for start in range(first, last + 1))
+
+    whole = found(10**6)
+    assert len(whole) == sum(max(0, len(t.encode()) - 99) for t in texts)
+    assert found(0) == found(7) == found(150) == found(400) == whole

@@ -58,6 +58,24 @@ def test_results_of_unknown_calls_are_reported(spark):
     assert all(r.place == r.position + 1 for r in found)
 
 
+def test_odd_arguments_and_schemas_are_reported(spark):
+    # Made up for this test: arguments and schemas that a careless reader would fail on.
+    schemas = {"either": '{"type": ["object", "null"]}', "any": '{"properties": {"a": true, "b": false}}',
+               "least": '{"properties": {"a": {"minimum": 3}}}', "kind": '{"type": "text"}', "list": "[1]", "cut": "{",
+               "odd": '{"properties": 5}'}
+    deep = "[" * 100_000 + "]" * 100_000
+    cases = [("either", '{"a": "\\ud83d"}', None), ("either", "null", None), ("either", "3", "$ is not of type object or null"),
+             ("any", '{"a": 1}', None), ("any", '{"b": 1}', "$.b is not allowed"), ("least", '{"a": "text"}', None),
+             ("least", '{"a": true}', None), ("least", '{"a": 2}', "$.a is out of range"), ("either", deep, "arguments are nested too deeply"),
+             ("either", '{"a": NaN}', "arguments are not JSON"), ("any", '{"\\ud83d": 1}', None),
+             *[(name, '{"a": 1}', "the schema of the tool is broken") for name in ("kind", "list", "cut", "odd")]]
+    rows = [(1, 2 * i + k, ("call", "result")[k], None, f"c{i}", name, given, 9) for i, (name, given, _) in enumerate(cases) for k in (0, 1)]
+    tools = spark.createDataFrame(list(schemas.items()), "name string, schema string")
+    found = {r.position: r for r in tool_calls.link_tool_calls(spark.createDataFrame(rows, COLUMNS), tools).collect()}
+    assert [found[2 * i].problem for i in range(len(cases))] == [problem for _, _, problem in cases]
+    assert '{"a":"\\ud83d"}' in found[0].json and all(json.loads(r.json) for r in found.values())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     tools = spark.createDataFrame([], "name string, schema string")

@@ -19,7 +19,8 @@ from .text import WHITESPACE_RUN, count_chars, ngram_hashes, words
 
 REPEAT_WINDOW = 5
 # Letters, perhaps with an apostrophe or hyphen inside and one closing mark, between whitespace.
-PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}+(?:['-]\p{L}+)*[.,;:!?]?(?![^\x20\x09-\x0D])"
+# The possessive ``*+`` never backtracks, so a word with any number of hyphens takes no stack.
+PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}+(?:['-]\p{L}+)*+[.,;:!?]?(?![^\x20\x09-\x0D])"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 

@@ -24,6 +24,8 @@ ANCHOR = 64
 # Bytes of surroundings a task ranks at once.
 BLOCK = 4_000_000
 PLACE_BITS = np.uint64(30)
+# Bytes of text searched for anchors at a time.
+SLICE = 2_000_000
 
 
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,15 +76,33 @@ def anchors(flat: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
 def _find_anchors(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                owner, first, last, prints = anchors(*_bytes(part.column("text")), length)
+            flat, ends = _bytes(batch.column("text"))
+            for at, to, skipped in _slices(ends, length):
+                begin = ends[at] + skipped
+                part = np.minimum(ends[at:to + 1], begin + SLICE + length) if to == at + 1 else ends[at:to + 1]
+                part = np.maximum(part, begin)
+                owner, first, last, prints = anchors(flat[begin:part[-1]], part - begin, length)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc").take(pa.array(owner)), part.column("version").take(pa.array(owner)),
-                     pa.array(first), pa.array(last), pa.array(prints)], ["doc", "version", "first", "last", "anchor"])
+                    [batch.column("doc").take(pa.array(owner + at)), batch.column("version").take(pa.array(owner + at)),
+                     pa.array(first + skipped), pa.array(last + skipped), pa.array(prints)], ["doc", "version", "first", "last", "anchor"])
     return find
 
 
+def _slices(ends: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+    """Texts ``at`` up to ``to`` that are searched together, about ``SLICE`` bytes.
+
+    A longer text is searched alone, from ``skipped`` bytes on; its slices overlap, so that every
+    string of ``length`` bytes is whole in one of them.
+    """
+    at = 0
+    while at < len(ends) - 1:
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE, side="right")) - 1)
+        size = int(ends[at + 1] - ends[at])
+        for skipped in range(0, max(size - length + 1, 1), SLICE + 1) if to == at + 1 else [0]:
+            yield at, to, skipped
+        at = to
+
+
 def _cut_out(length: int):
     """The bytes that the strings of each wanted group cover."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

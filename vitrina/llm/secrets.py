@@ -1,9 +1,8 @@
 """Find credentials in text: known forms by pattern, unknown ones by the entropy of their characters.
 
 Known forms are assignments to names such as ``password``, access keys and long hexadecimal runs.
-Everything else that looks like one unbroken token is a candidate.  A window slides over it,
-counting how often each character occurs; the counts change by one character in and one out per
-step, and with them the Shannon entropy.  Windows above the limit of their character class are
+Everything else that looks like one unbroken token is a candidate.  A window slides over it; the
+counts of its characters change by one in and one out per step, and with them the Shannon entropy.  Windows above the limit of their character class are
 reported.  Known forms and allowed words are cut out of a candidate first.
 """
 
@@ -21,6 +20,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 MIN_ASSIGNED = 12
 WINDOW = 20
+# Characters of a token that are searched at a time.
+PIECE = 256
 
 # Character classes, narrowest first: pattern of the whole candidate and bits per character above
 # which a window of WINDOW characters looks random.  Digits alone reach at most 3.3 bits.
@@ -60,39 +61,43 @@ def random_part(token: Column, limit: Column, window: int = WINDOW) -> Column:
     """Offsets of the first and last window of ``token`` with at least ``limit`` bits per character.
 
     With c occurrences of each character in a window of w, the entropy is log2(w) - sum(c log2 c) / w.
-    The state holds one count per ASCII character and that sum; a step moves the window by one
-    character and changes two counts and their terms.  Both offsets are null when no window
-    reaches the limit.
+    As the window moves by one character, one count rises and one falls, and the sum changes by their
+    terms alone.  The token is read in pieces of ``PIECE`` characters, each with the start of the next,
+    so the work grows with its length.  Both offsets are null when no window reaches the limit.
     """
-    def term(count):
-        return F.when(count > 0, count * F.log2(count)).otherwise(F.lit(0.0))
-
-    def step(state, i):
-        entering, leaving = F.get(state["codes"], i), F.when(i >= window, F.get(state["codes"], i - window))
-        out_count = F.get(state["counts"], leaving)
-        in_count = F.get(state["counts"], entering) - F.when(entering == leaving, 1).otherwise(0)
-        total = (state["total"] + F.coalesce(term(out_count - 1) - term(out_count), F.lit(0.0))
-                 + term(in_count + 1) - term(in_count))
-        counts = F.transform(state["counts"], lambda c, code: c + F.when(code == entering, 1).otherwise(0)
-                             - F.when(code == leaving, 1).otherwise(0))
-        return F.struct(state["codes"].alias("codes"), counts.alias("counts"), total.alias("total"),
-                        (i + 1).alias("i"), state["limit"].alias("limit"), state["first"].alias("first"),
-                        state["last"].alias("last"))
-
-    def mark(state):
-        start = state["i"] - window
-        over = (start >= 0) & (math.log2(window) - state["total"] / window >= state["limit"] - 1e-9)
-        return F.struct(*[state[c].alias(c) for c in ("codes", "counts", "total", "i", "limit")],
-                        F.when(over & state["first"].isNull(), start).otherwise(state["first"]).alias("first"),
-                        F.when(over, start).otherwise(state["last"]).alias("last"))
-
-    chars = F.split(token, "")
-    codes = F.transform(chars, lambda c: F.ascii(c))
-    start = F.struct(codes.alias("codes"), F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(0).alias("i"), limit.alias("limit"), F.lit(None).cast("int").alias("first"),
-                     F.lit(None).cast("int").alias("last"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(token) - 1), start, lambda state, i: mark(step(state, i)),
-                       lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
+    # What one more occurrence adds to the sum, by the occurrences there are already.
+    terms = [c * math.log2(c) if c else 0.0 for c in range(window + 1)]
+    rise = F.array(*[F.lit(after - before) for before, after in zip(terms, terms[1:])])
+
+    def change(piece, i):
+        left = F.greatest(i - (window - 1), F.lit(0))
+        staying = F.substr(piece, left + 1, i - left)
+        entering, leaving = F.substr(piece, i + 1, F.lit(1)), F.substr(piece, i - window + 1, F.lit(1))
+
+        def terms_of(character):
+            return F.get(rise, F.length(staying) - F.length(F.replace(staying, character, F.lit(""))))
+
+        return terms_of(entering) - F.when(i >= window, terms_of(leaving)).otherwise(F.lit(0.0))
+
+    def step(done, moved):
+        total, start = done["total"] + moved, done["i"] - (window - 1)
+        over = (start >= 0) & (math.log2(window) - total / window >= limit - 1e-9)
+        return F.struct((done["i"] + 1).alias("i"), total.alias("total"),
+                        F.coalesce(done["first"], F.when(over, start)).alias("first"),
+                        F.when(over, start).otherwise(done["last"]).alias("last"))
+
+    none = F.lit(None).cast("int")
+    start = F.struct(F.lit(0).alias("i"), F.lit(0.0).alias("total"), none.alias("first"), none.alias("last"))
+
+    def search(piece, k):
+        found = F.aggregate(F.transform(F.sequence(F.lit(0), F.length(piece) - 1), lambda i: change(piece, i)), start, step)
+        return F.struct((found["first"] + k * PIECE).alias("first"), (found["last"] + k * PIECE).alias("last"))
+
+    cut = F.regexp_extract_all(token, F.lit(f".{{1,{PIECE}}}"), F.lit(0))
+    pieces = F.zip_with(cut, F.slice(cut, 2, F.size(cut)), lambda piece, after: F.concat(
+        piece, F.coalesce(F.left(after, F.lit(window - 1)), F.lit(""))))
+    found = F.transform(pieces, search)
+    return F.struct(F.array_min(found["first"]).alias("first"), F.array_max(found["last"]).alias("last"))
 
 
 def entropy_limit(token: Column) -> Column:

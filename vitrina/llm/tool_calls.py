@@ -22,17 +22,33 @@ TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
 USED_RESULT = r'"\$result"\s*:\s*"([^"]*)"'
 
 
-def problems(value, schema: dict, path: str = "$") -> list[str]:
-    """What in ``value`` breaks ``schema``: type, enum, minimum, maximum, required, properties, items."""
-    if isinstance(value, dict) and set(value) == {"$result"}:
+class SchemaError(ValueError):
+    """A tool's schema that cannot be applied."""
+
+
+def problems(value, schema, path: str = "$") -> list[str]:
+    """What in ``value`` breaks ``schema``: type, enum, minimum, maximum, required, properties, items.
+
+    A schema of ``true`` allows everything and one of ``false`` nothing.  Limits apply to numbers only.
+    """
+    if schema is True or isinstance(value, dict) and set(value) == {"$result"}:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{path} is not of type {kind}"]
+    if schema is False:
+        return [f"{path} is not allowed"]
+    if not isinstance(schema, dict):
+        raise SchemaError(path)
+    kinds = schema.get("type", [])
+    kinds = kinds if isinstance(kinds, list) else [kinds]
+    if not all(isinstance(kind, str) and kind in TYPES for kind in kinds):
+        raise SchemaError(path)
+    if kinds and not any(isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+                         for kind in kinds):
+        return [f"{path} is not of type {' or '.join(kinds)}"]
     found = []
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{path} is not an allowed value")
-    if "minimum" in schema and value < schema["minimum"] or "maximum" in schema and value > schema["maximum"]:
+    if isinstance(value, (int, float)) and not isinstance(value, bool) and (
+            "minimum" in schema and value < schema["minimum"] or "maximum" in schema and value > schema["maximum"]):
         found.append(f"{path} is out of range")
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -48,25 +64,46 @@ def problems(value, schema: dict, path: str = "$") -> list[str]:
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys and no spaces; equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spaces; equal values give equal text.
+
+    Half of a surrogate pair, which no text can hold, stays the escape it was written as.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return text.encode("utf-8", "backslashreplace").decode()
+
+
+def _call(call_id: str | None, name: str | None, given: str | None, schema: str | None) -> tuple[str, str | None]:
+    """A call as JSON and what is wrong with it.  Arguments that cannot be read are kept as text."""
+    def message(arguments):
+        return canonical({"role": "assistant", "tool_call": {"id": call_id, "name": name, "arguments": arguments}})
+
+    try:
+        values = json.loads(given or "{}")
+        line = message(values)
+    except ValueError:
+        return message(given), "arguments are not JSON"
+    except RecursionError:
+        return message(given), "arguments are nested too deeply"
+    if schema is None:
+        return line, "unknown tool"
+    try:
+        faults = problems(values, json.loads(schema))
+        return line, "; ".join(faults).encode("utf-8", "backslashreplace").decode() or None
+    except RecursionError:
+        return line, "arguments are nested too deeply"
+    except (ValueError, TypeError, AttributeError):
+        return line, "the schema of the tool is broken"
 
 
 def _render(kinds: pd.Series, texts: pd.Series, ids: pd.Series, names: pd.Series, arguments: pd.Series,
             schemas: pd.Series) -> pd.DataFrame:
     lines, faults = [], []
     for kind, text, call_id, name, given, schema in zip(kinds, texts, ids, names, arguments, schemas):
-        fault, message = None, {"role": kind, "content": text}
-        if kind == "call":
-            try:
-                values = json.loads(given or "{}")
-                fault = "unknown tool" if schema is None else "; ".join(problems(values, json.loads(schema))) or None
-            except ValueError:
-                values, fault = given, "arguments are not JSON"
-            message = {"role": "assistant", "tool_call": {"id": call_id, "name": name, "arguments": values}}
-        elif kind == "result":
+        message = {"role": kind, "content": text}
+        if kind == "result":
             message = {"role": "tool", "tool_call_id": call_id, "content": text}
-        lines.append(canonical(message))
+        line, fault = _call(call_id, name, given, schema) if kind == "call" else (canonical(message), None)
+        lines.append(line)
         faults.append(fault)
     return pd.DataFrame({"json": lines, "fault": faults})
 
@@ -118,8 +155,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``conv_id, place`` (order in the conversation), ``position, call_id, linked`` (null for plain
     messages), ``problem`` and ``json``.  Of calls that share an id the first keeps it and the others are
     reported, as are results without a call, calls without a result, unknown tools, broken
-    arguments and calls that wait for each other; all of these stay at their position.  So are calls that
-    use the result of a call that is not in the conversation; they wait only for the others they use.
+    arguments, broken schemas and calls that wait for each other; all of these stay at their position.
+    Arguments that cannot be read as JSON are written as text.  Reported too are calls that use the result of a call that is not in the conversation; they wait only for the others they use.
     """
     rows = messages.select("conv_id", "position", "kind", "text", "call_id", "name", "arguments").filter(
         "conv_id IS NOT NULL")
