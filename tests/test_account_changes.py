@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from vitrina.operators import account_changes as changes
+from vitrina.sources.schemas import SCHEMAS
 from vitrina.sources.tables import read_tables
 
 NOW = dt.datetime(2026, 1, 1)
@@ -182,3 +183,43 @@ def test_feed_matches_replay(spark, request, which, types, profile):
             got = (r.ok,)
         assert got == w, (seq, t, got, w)
     _check_snapshots(applied, users, members)
+
+
+def made_feed(spark, path, calls):
+    """Tables with one stored user, u0, and a feed of made-up calls: (type, user_id, email, first_name)."""
+    none = {c: None for c in changes.USER_COLUMNS}
+    stored = none | {"id": "u0", "email": "zero@mail.test", "first_name": "Zero", "created_at": NOW, "updated_at": NOW}
+    rows = [dict.fromkeys(SCHEMAS["account_requests"].names) | {
+        "seq": seq, "request_type": kind, "user_id": uid, "email": email, "first_name": name, "last_name": "L",
+        "password_hash": "p", "given": ["email"]} for seq, (kind, uid, email, name) in enumerate(calls)]
+    tables = {"users": [stored], "user_roles": [], "roles": [{"id": 1, "name": "customer", "description": None, "created_at": NOW}],
+              "account_requests": rows}
+    for name, content in tables.items():
+        columns = SCHEMAS[name].names
+        spark.createDataFrame([tuple(r[c] for c in columns) for r in content], SCHEMAS[name]).write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+def test_patches_reach_users_created_earlier_in_the_feed(spark, tmp_path):
+    a, b, c = (f"{x}@mail.test" for x in "abc")
+    path = made_feed(spark, tmp_path, [
+        ("update_user", make_uuid(1), b, "Early"), ("create_user", None, a, "A"), ("update_user", make_uuid(1).upper(), b, "A2"),
+        ("create_user", None, a, "takes the freed address"), ("create_user", None, b, "refused"), ("update_user", make_uuid(4), c, "nobody"),
+        ("create_user", None, c, "C"), ("update_user", make_uuid(6), b, "taken"), ("update_by_email", None, b, "A3"), ("update_user", "u0", a, "taken"),
+        ("update_user", make_uuid(1), None, "A4"), ("update_user", make_uuid(6), "zero@mail.test ", "taken")])
+    want, users, members = replay(path)
+    whole = _engine(spark, path, None, changes.STORE)
+    assert {r.seq: r.ok for r in whole.results.collect()} == {seq: w[0] for seq, w in want.items()}
+    _check_snapshots(whole, users, members)
+    t = read_tables(spark, path, "account_requests", "users", "user_roles", "roles")
+    for cut in (2, 5, 8):
+        first = changes.apply_requests(t["account_requests"].where(f"seq < {cut}"), t["users"], t["user_roles"], t["roles"])
+        rest = changes.apply_requests(t["account_requests"].where(f"seq >= {cut}"), first.users, first.user_roles, t["roles"])
+        _check_snapshots(rest, users, members)
+
+
+def test_very_many_claims_of_one_address(spark, tmp_path):
+    # Compared in pairs, these would be ten thousand million comparisons.
+    path = made_feed(spark, tmp_path, [("create_user", None, "one@mail.test", "A")] * 100_000)
+    results = _engine(spark, path, None, changes.STORE).results
+    assert [r.seq for r in results.where("ok").collect()] == [0]

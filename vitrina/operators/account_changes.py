@@ -91,14 +91,20 @@ def check_creates(creates: DataFrame, profile: Profile) -> DataFrame:
                           key_uuid(F.lit("create_user"), F.col("seq")).alias("uid"))
 
 
-def check_patches(patches: DataFrame, users: DataFrame) -> DataFrame:
-    """Patches with the user they address (by id, ignoring case) and their row check."""
-    ids = users.select(F.col("id").alias("uid"), F.lower("id").alias("_idk"))
+def check_patches(patches: DataFrame, users: DataFrame, creates: DataFrame) -> DataFrame:
+    """Patches with the user they address (by id, ignoring case) and their row check.
+
+    A patch may address a user created earlier in the feed; ``born`` is then the ``seq`` of that
+    create, which must succeed for the patch to find anybody.
+    """
+    ids = users.select(F.col("id").alias("uid"), F.lower("id").alias("_idk"), F.lit(None).cast("bigint").alias("born"))
+    new = creates.where(F.col("pre_error").isNull()).select("uid", F.lower("uid").alias("_idk"), F.col("seq").alias("born"))
     checks = [(f"too_long:{c}", F.length(c) > LIMITS[c]) for c in ["first_name", "last_name", "email", "phone"]]
     checks.append(("email_format", F.col("email").isNotNull() & ~email_ok("email")))
-    return (patches.select("seq", F.lower("user_id").alias("_idk"), "first_name", "last_name", "email", "phone")
-            .join(ids, "_idk", "left")
-            .select("seq", "uid", "first_name", "last_name", "email", "phone",
+    known = ids.unionByName(new)
+    asked = patches.select("seq", F.lower("user_id").alias("_idp"), "first_name", "last_name", "email", "phone")
+    return (asked.join(known, (F.col("_idp") == F.col("_idk")) & (F.col("born").isNull() | (F.col("born") < F.col("seq"))), "left")
+            .select("seq", "uid", "born", "first_name", "last_name", "email", "phone",
                     F.col("uid").isNotNull().alias("matched"),
                     F.when(F.col("uid").isNotNull(), _first_error(checks)).alias("pre_error")))
 
@@ -136,13 +142,26 @@ def all_entries(users: DataFrame, claims: DataFrame, ok: DataFrame) -> DataFrame
 
 
 def held_by_others(claims: DataFrame, entries: DataFrame) -> DataFrame:
-    """(seq, conflict): whether another user holds the claimed address just before the claim."""
-    e = entries.select(F.col("uid").alias("_holder"), "k", F.col("seq").alias("_from"), F.col("next_seq").alias("_to"))
-    hits = (claims.select("seq", "uid", "k").join(e, "k")
-            .where((F.col("_from") < F.col("seq")) & (F.col("_to").isNull() | (F.col("_to") > F.col("seq")))
-                   & (F.col("_holder") != F.col("uid")))
-            .select("seq").distinct().withColumn("conflict", F.lit(True)))
-    return claims.select("seq").join(hits, "seq", "left").fillna(False, subset=["conflict"])
+    """(seq, conflict): whether another user holds the claimed address just before the claim.
+
+    A sweep along the calls of each address: a holding interval adds one holder where it starts
+    and takes one away where it ends.  A claim conflicts when there are more holders than the
+    claiming user alone accounts for.  The work grows with the number of claims for an address,
+    not with its square.
+    """
+    def moves(df, at, phase, holders):
+        return df.select("k", "uid", F.col(at).alias("at"), F.lit(phase).alias("phase"), F.lit(holders).alias("holders"))
+
+    # At one call, intervals end first, then the claim is judged, then its own interval starts.
+    line = (moves(entries.where(F.col("next_seq").isNotNull()), "next_seq", 0, -1)
+            .unionByName(moves(claims, "seq", 1, 0)).unionByName(moves(entries, "seq", 2, 1)))
+
+    def holding(*keys):
+        return F.sum("holders").over(Window.partitionBy(*keys).orderBy("at", "phase")
+                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    return (line.withColumn("_own", holding("k", "uid")).withColumn("_all", holding("k")).where(F.col("phase") == 1)
+            .select(F.col("at").alias("seq"), (F.col("_all") > F.col("_own")).alias("conflict")))
 
 
 def settle_email_claims(users: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,7 +173,7 @@ def settle_email_claims(users: DataFrame, claims: DataFrame) -> tuple[DataFrame,
     shared folder, which also keeps the plan from growing round after round.  Every round settles
     at least the earliest claim still open, so the rounds end.
     """
-    claims = cut_lineage(claims.select("seq", "uid", "k"))
+    claims = cut_lineage(claims.select("seq", "uid", "k", "born"))
     ok = claims.select("seq", F.lit(True).alias("ok"))
     if claims.isEmpty():
         return ok, all_entries(users, claims, ok)
@@ -165,7 +184,10 @@ def settle_email_claims(users: DataFrame, claims: DataFrame) -> tuple[DataFrame,
     ok = cut_lineage(ok)
     while True:
         entries = _email_entries(relevant, claims, ok)
-        new_ok = cut_lineage(held_by_others(claims, entries).select("seq", (~F.col("conflict")).alias("ok")))
+        free = held_by_others(claims, entries).join(claims.select("seq", "born"), "seq")
+        created = ok.select(F.col("seq").alias("born"), F.col("ok").alias("_created"))
+        new_ok = cut_lineage(free.join(created, "born", "left").select(
+            "seq", (~F.col("conflict") & (F.col("born").isNull() | F.col("_created"))).alias("ok")))
         changed = new_ok.join(ok.withColumnRenamed("ok", "_old"), "seq").where(F.col("ok") != F.col("_old"))
         ok = new_ok
         if changed.isEmpty():
@@ -256,23 +278,27 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
     now_ts = _ts(now)
 
     creates = check_creates(requests_of(feed, "create_user"), profile).join(role_ids, "role_key", "left")
-    patches = check_patches(requests_of(feed, "update_user"), users)
+    patches = check_patches(requests_of(feed, "update_user"), users, creates)
 
     # Address claims: valid creates and valid e-mail patches of known users.
-    create_claims = creates.where(F.col("pre_error").isNull()).select("seq", "uid", ci_key("email").alias("k"))
+    create_claims = creates.where(F.col("pre_error").isNull()).select(
+        "seq", "uid", ci_key("email").alias("k"), F.lit(None).cast("bigint").alias("born"))
     patch_claims = (patches.where(F.col("matched") & F.col("pre_error").isNull() & F.col("email").isNotNull())
-                    .select("seq", "uid", ci_key("email").alias("k")))
+                    .select("seq", "uid", ci_key("email").alias("k"), "born"))
     claim_ok, entries = settle_email_claims(users, create_claims.unionByName(patch_claims))
 
     created = (creates.join(claim_ok, "seq", "left")
                .withColumn("error", F.coalesce(F.col("pre_error"),
                                                F.when(~F.col("ok"), F.lit("duplicate_email"))))
                .withColumn("ok", F.col("error").isNull()))
-    patched = (patches.join(claim_ok, "seq", "left")
-               .withColumn("error", F.coalesce(F.col("pre_error"),
-                                               F.when(F.col("ok") == F.lit(False), F.lit("duplicate_email"))))
-               .withColumn("ok", F.col("error").isNull()))
-    created, patched = cut_lineage(created), cut_lineage(patched)
+    created = cut_lineage(created)
+    born = created.where(F.col("ok")).select(F.col("seq").alias("born"), F.lit(True).alias("_exists"))
+    patched = (patches.join(claim_ok, "seq", "left").join(born, "born", "left")
+               .withColumn("matched", F.col("matched") & (F.col("born").isNull() | F.col("_exists").isNotNull()))
+               .withColumn("error", F.when(F.col("matched"), F.coalesce(
+                   F.col("pre_error"), F.when(F.col("ok") == F.lit(False), F.lit("duplicate_email")))))
+               .withColumn("ok", F.col("error").isNull()).drop("_exists"))
+    patched = cut_lineage(patched)
 
     # Calls that address users by e-mail reach the holders of the address at their time.
     addressed = requests_of(feed, *EMAIL_ADDRESSED).withColumn("k", ci_key("email"))
