@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import stock
 from vitrina.plans import jobs
 from vitrina.sources.schemas import SCHEMAS
+from vitrina.sources.tables import read_tables
 
 
 def _pdf(data_dir, name):
@@ -134,3 +136,30 @@ def test_restock_once_or_sum(spark):
     once = stock.restock(inv, items, cancels).first()
     both = stock.restock(inv, items, cancels, duplicates="sum").first()
     assert (once.stock, both.stock) == (2 + 2 + 1, 7 + 7 + 1)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_variants_cut_into_ranges_are_admitted_line_by_line(spark, request, which):
+    t = read_tables(spark, request.getfixturevalue(which), "order_items", "inventory")
+    whole = sorted(stock.admit_order_items(t["order_items"], t["inventory"]).collect())
+    for hot_lines, ranges in ((0, 5), (20, 40)):
+        assert sorted(stock.admit_order_items(t["order_items"], t["inventory"], hot_lines, ranges).collect()) == whole
+
+
+def test_ranges_with_returns_gaps_and_negative_stock(spark):
+    # Made-up lines of two variants: quantities from -3 to 9, many of them 0 or too large.
+    rng = random.Random(2)
+    items = [(i, i, 1 + i % 2, rng.choice([-3, 0, 0, 1, 2, 2, 3, 9, 50])) for i in range(600)]
+    lines = spark.createDataFrame(items, "id long, order_id long, variant_id long, quantity int")
+    for first in (40, 0, -2):
+        have = {1: first, 2: 300}
+        inventory = spark.createDataFrame([(v, s, 0, None) for v, s in have.items()],
+                                          "variant_id long, stock int, reorder_point int, last_stock_update timestamp")
+        want = {}
+        for i, _, v, q in items:
+            ok = have[v] >= q
+            want[i] = (ok, have[v], have[v] - q if ok else have[v])
+            have[v] = want[i][2]
+        found = stock.admit_order_items(lines, inventory, hot_lines=10, ranges=6).withColumn("task", F.spark_partition_id()).collect()
+        assert {r.id: (r.accepted, r.stock_before, r.stock_after) for r in found} == want
+        assert len({r.task for r in found}) > 1

@@ -10,7 +10,8 @@ Rules kept from the store's triggers:
 
 Admission is a sequential fold per variant.  It runs as a sorted, streamed scan per
 partition (``mapInPandas`` over Arrow batches), so memory stays bounded however many
-lines a variant has; variants run in parallel.
+lines a variant has; variants run in parallel.  The lines of a variant with very many of them
+are cut into ranges that are admitted by several tasks (``hot_variants``).
 """
 
 from __future__ import annotations
@@ -25,10 +26,14 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, S
 
 from ..functions.keys import status_key
 from ..functions.scans import running_total
+from ..session import cut_lineage
 from .catalog import chosen_inventory
+from .hot_variants import admit_in_ranges
 from .orders import distinct_changes
 
 NOW_UTC = "2026-01-01 00:00:00"
+# Lines of one variant that a single task replays without holding up the others.
+HOT_LINES = 1_000_000
 
 
 def starting_stock(inventory: DataFrame) -> DataFrame:
@@ -199,12 +204,21 @@ def _line_events(items: DataFrame, stock: DataFrame, keep=None) -> tuple[DataFra
     return with_stock, without
 
 
-def admit_order_items(items: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Accept or refuse each line in id order, each line its own statement."""
+def admit_order_items(items: DataFrame, inventory: DataFrame, hot_lines: int = HOT_LINES, ranges: int = 256) -> DataFrame:
+    """Accept or refuse each line in id order, each line its own statement.
+
+    Variants with more than ``hot_lines`` lines are spread over up to ``ranges`` tasks.
+    """
     stock = starting_stock(inventory)
     events, without = _line_events(items, stock)
-    folded = replay(events).select(F.col("event_id").alias("id"), "order_id", "variant_id", "quantity",
-                                   "accepted", "stock_before", "stock_after")
+    hot = cut_lineage(events.groupBy("variant_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_lines).select("variant_id"))
+    if hot.isEmpty():
+        admitted = replay(events)
+    else:
+        often = admit_in_ranges(events.join(hot, "variant_id", "left_semi"), replay, ranges)
+        admitted = replay(events.join(hot, "variant_id", "left_anti")).select(*often.columns).unionByName(often)
+    folded = admitted.select(F.col("event_id").alias("id"), "order_id", "variant_id", "quantity",
+                             "accepted", "stock_before", "stock_after")
     free = without.select(F.col("event_id").alias("id"), "order_id", "variant_id", "quantity",
                           F.lit(True).alias("accepted"), F.lit(None).cast("bigint").alias("stock_before"),
                           F.lit(None).cast("bigint").alias("stock_after"))
