@@ -34,8 +34,9 @@ class FactorizationMachine:
     thousands of chance terms in a long text do not drown the few that matter.
     """
 
-    # The value of a term that says nothing alone; it can still matter in pairs.
-    LEAST_VALUE = 0.15
+    # The value of a term that says nothing alone; it can still matter in pairs.  Chosen by threefold
+    # cross-validation on labelled documents outside the held-out fifth, for the least log-loss.
+    LEAST_VALUE = 0.1
 
     def __init__(self, factors: int = 4, min_docs: int = 4, epochs: int = 12, rate: float = 0.1,
                  shrink: float = 2e-4, seed: int = 5):
