@@ -265,6 +265,9 @@ class Applied:
     users: DataFrame          # final users snapshot
     user_roles: DataFrame     # final memberships snapshot
     touched: DataFrame        # uid, is_active, last_seq for activation calls
+    changed_users: DataFrame  # rows of the final users that calls created or wrote to
+    touched_roles: DataFrame  # user_id, role_id pairs that calls could change
+    changed_roles: DataFrame  # final memberships among these pairs
 
 
 def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, roles: DataFrame,
@@ -321,7 +324,8 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
         "last_name", "phone", F.lit(True).alias("is_active"), now_ts.alias("created_at"), now_ts.alias("updated_at"))
     writes, touched = _user_writes(users, new_users, patched, update_writes, activation_writes, now_ts)
     untouched = users.join(touched.select(F.col("uid").alias("id")), "id", "left_anti").select(*USER_COLUMNS)
-    final_users = untouched.unionByName(_fold_writes(writes))
+    changed_users = _fold_writes(writes)
+    final_users = untouched.unionByName(changed_users)
 
     # ---- memberships
     grants_req = by_email.where(F.col("request_type") == "grant_role").join(role_ids, "role_key", "left")
@@ -346,14 +350,16 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
     removed = (rows_before(revoke_pairs, events).groupBy("seq").agg(F.sum("held_rows").alias("removed")))
     untouched_roles = user_roles.join(pairs, ["user_id", "role_id"], "left_anti").select(
         "user_id", "role_id", "assigned_at")
-    final_roles = untouched_roles.unionByName(_final_memberships(stored_touched, events, now_ts))
+    changed_roles = _final_memberships(stored_touched, events, now_ts)
+    final_roles = untouched_roles.unionByName(changed_roles)
 
     # ---- per-call results
     results = _results(feed, created, patched, updates, reached, grant_counts, grant_ok, revokes_req, removed)
     touched = (activation_writes.groupBy("uid")
                .agg(F.max_by(F.col("request_type") == "activate", "seq").alias("is_active"),
                     F.max("seq").alias("last_seq")))
-    return Applied(results=results, users=final_users, user_roles=final_roles, touched=touched)
+    return Applied(results=results, users=final_users, user_roles=final_roles, touched=touched,
+                   changed_users=changed_users, touched_roles=pairs, changed_roles=changed_roles)
 
 
 def _user_writes(users, new_users, patched, update_writes, activation_writes, now_ts):

@@ -3,24 +3,21 @@
 Sources are folders of Parquet files that arrive over time (one or more files per
 micro-batch, read in arrival order).  Progress lives in the checkpoint folder of each
 query, so a stopped job resumes where it left off.  Stateful jobs keep their state as
-versioned snapshots (``snapshots``) or in Spark's state store.
+versioned tables in hash buckets (``keyed_tables``) or in Spark's state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.keys import status_key
-from ..operators import account_changes, carts, orders
+from ..operators import account_changes, carts, orders, stock
+from ..session import cut_lineage
 from ..sources.carts import parse_cart_docs
 from ..sources.schemas import SCHEMAS
 from . import snapshots
+from .keyed_tables import KeyedTables
 
 
 def read_feed(spark: SparkSession, source: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -79,21 +76,23 @@ def read_hourly_counts(spark: SparkSession, out: str, checkpoint: str | None = N
 def stream_merge_order_changes(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                                available_now: bool = True):
     """Upsert each batch of the change feed into the current orders table (a new version per batch)."""
+    tables = KeyedTables(spark, table_root)
+
     def upsert(batch: DataFrame, batch_id: int):
-        prev = snapshots.latest_before(spark, table_root, batch_id)
-        current = None if prev is None else snapshots.read_version(spark, table_root, prev, "orders")
-        merged = orders.merge_order_changes(batch, current)
-        snapshots.write_version(spark, table_root, batch_id, {"orders": merged})
+        tables.begin(batch_id)
+        current = tables.read("orders", batch.select("order_id"))
+        tables.replace("orders", orders.merge_order_changes(batch, current), ["order_id"])
+        tables.commit()
 
     return _run(read_feed(spark, source, "shop_orders").writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(upsert), available_now)
 
 
 def read_latest(spark: SparkSession, table_root: str, name: str) -> DataFrame:
-    version = snapshots.latest_before(spark, table_root)
-    if version is None:
-        raise ValueError(f"no committed version under {table_root}")
-    return snapshots.read_version(spark, table_root, version, name)
+    found = KeyedTables(spark, table_root).latest().read(name)
+    if found is None:
+        raise ValueError(f"no committed version of {name} under {table_root}")
+    return found
 
 
 # ---- latest cart per user ---------------------------------------------------------------------
@@ -101,15 +100,16 @@ def read_latest(spark: SparkSession, table_root: str, name: str) -> DataFrame:
 def stream_latest_carts(spark: SparkSession, source: str, table_root: str, quarantine: str, checkpoint: str,
                         available_now: bool = True):
     """Keep the latest cart per user as documents arrive; corrupt bodies go to quarantine."""
+    tables = KeyedTables(spark, table_root)
+
     def upsert(batch: DataFrame, batch_id: int):
         parsed, corrupt = parse_cart_docs(batch)
         corrupt.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
-        prev = snapshots.latest_before(spark, table_root, batch_id)
-        candidates = parsed
-        if prev is not None:
-            kept = snapshots.read_version(spark, table_root, prev, "carts")
-            candidates = kept.select(*parsed.columns).unionByName(parsed)
-        snapshots.write_version(spark, table_root, batch_id, {"carts": carts.latest_carts(candidates)})
+        tables.begin(batch_id)
+        kept = tables.read("carts", parsed.select("usuario_id"))
+        candidates = parsed if kept is None else kept.select(*parsed.columns).unionByName(parsed)
+        tables.replace("carts", carts.latest_carts(candidates), ["usuario_id"])
+        tables.commit()
 
     return _run(read_feed(spark, source, "cart_docs").writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(upsert), available_now)
@@ -117,49 +117,31 @@ def stream_latest_carts(spark: SparkSession, source: str, table_root: str, quara
 
 # ---- cancellations with per-order state -------------------------------------------------------
 
-CANCEL_OUT = StructType([StructField("change_id", LongType()), StructField("order_id", LongType()),
-                         StructField("previous_status", StringType()),
-                         StructField("cancelled_at", TimestampType())])
-CANCEL_STATE = StructType([StructField("last_change_id", LongType()), StructField("last_status", StringType())])
-
-
-def _cancel_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One order's rows of a micro-batch: compare each status with the one before it.
+def stream_cancellations(spark: SparkSession, source: str, table_root: str, checkpoint: str, available_now: bool = True):
+    """Find cancellations in the change feed, keeping each order's last change and status as state.
 
-    State is the order's last applied change and status; rows at or below the last
-    applied change (repeats included) are skipped.
+    Each version holds the cancellations of its batch.  Changes at or below an order's last one, repeats
+    included, are skipped.
     """
-    parts = list(chunks)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    ids = rows["change_id"].to_numpy()
-    sequence = ids.argsort(kind="stable") if len(ids) > 1 else range(len(ids))
-    statuses = rows["status"].tolist()
-    stamps = rows["updated_at"].tolist()
-    last_id, last_status = (state.get if state.exists else (None, None))
-    seen = state.exists
-    out = []
-    for i in sequence:
-        change_id = int(ids[i])
-        if last_id is not None and change_id <= last_id:
-            continue
-        status = statuses[i]
-        st = None if status is None else str(status).strip(" ").lower()
-        prev = None if last_status is None else str(last_status).strip(" ").lower()
-        if seen and st == "cancelled" and prev is not None and prev != "cancelled":
-            out.append((change_id, key[0], last_status, stamps[i]))
-        last_id, last_status, seen = change_id, status, True
-    state.update((last_id, last_status))
-    if out:
-        yield pd.DataFrame(out, columns=["change_id", "order_id", "previous_status", "cancelled_at"])
-
-
-def stream_cancellations(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True):
-    """Append cancellations found in the change feed, keeping each order's last status as state."""
-    feed = read_feed(spark, source, "shop_orders").select("change_id", "order_id", "status", "updated_at")
-    found = feed.groupBy("order_id").applyInPandasWithState(
-        _cancel_step, CANCEL_OUT, CANCEL_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _run(found.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-                .outputMode("append"), available_now)
+    tables = KeyedTables(spark, table_root)
+    columns = ["order_id", "change_id", "status", "updated_at"]
+
+    def find(batch: DataFrame, batch_id: int):
+        tables.begin(batch_id)
+        rows, last = batch.select(*columns), tables.read("statuses", batch.select("order_id"))
+        if last is not None:
+            seen = last.select("order_id", F.col("change_id").alias("_seen"))
+            rows = rows.join(seen, "order_id", "left").where(F.col("_seen").isNull() | (F.col("change_id") > F.col("_seen")))
+            rows = rows.select(*columns).unionByName(last.select(*columns))
+        rows = cut_lineage(rows)
+        # The last known version has nothing before it here, so it is never reported again.
+        found = stock.detect_cancellations(rows)
+        tables.replace("statuses", rows.groupBy("order_id").agg(F.max_by(F.struct(*columns[1:]), "change_id").alias("_l"))
+                       .select("order_id", "_l.*"), ["order_id"])
+        tables.commit({"cancellations": found})
+
+    return _run(read_feed(spark, source, "shop_orders").writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(find), available_now)
 
 
 # ---- the account feed -------------------------------------------------------------------------
@@ -170,23 +152,23 @@ def stream_account_requests(spark: SparkSession, source: str, users: DataFrame,
 
     Calls at or below the last applied ``seq`` are skipped, so repeats and late arrivals
     change nothing.  Every version holds users, memberships, the batch's results and the
-    last applied seq.
+    last applied seq; only buckets with a changed user or membership are written anew.
     """
+    tables = KeyedTables(spark, table_root)
+
     def apply(batch: DataFrame, batch_id: int):
-        prev = snapshots.latest_before(spark, table_root, batch_id)
-        if prev is None:
-            u, m, last = users, user_roles, None
-        else:
-            u = snapshots.read_version(spark, table_root, prev, "users")
-            m = snapshots.read_version(spark, table_root, prev, "user_roles")
+        prev = tables.begin(batch_id)
+        u, m, last = users, user_roles, None
+        if prev is not None:
+            u, m = tables.read("users"), tables.read("user_roles")
             last = snapshots.read_version(spark, table_root, prev, "progress").first()["last_seq"]
         feed = batch if last is None else batch.where(F.col("seq") > F.lit(last))
         applied = account_changes.apply_requests(feed, u, m, roles)
-        results = applied.results.select("seq", "request_type", "ok", "user_id")
+        tables.replace("users", applied.changed_users, ["id"], base=users)
+        tables.replace("user_roles", applied.changed_roles, ["user_id", "role_id"], gone=applied.touched_roles, base=user_roles)
         top = feed.agg(F.max("seq").alias("m")).first()["m"]
         progress = spark.createDataFrame([(top if top is not None else last,)], "last_seq bigint")
-        snapshots.write_version(spark, table_root, batch_id, {
-            "users": applied.users, "user_roles": applied.user_roles, "results": results, "progress": progress})
+        tables.commit({"results": applied.results.select("seq", "request_type", "ok", "user_id"), "progress": progress})
 
     return _run(read_feed(spark, source, "account_requests").writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(apply), available_now)
@@ -194,11 +176,4 @@ def stream_account_requests(spark: SparkSession, source: str, users: DataFrame,
 
 def read_account_results(spark: SparkSession, table_root: str) -> DataFrame:
     """Per-call results of every committed batch."""
-    frames = [snapshots.read_version(spark, table_root, v, "results")
-              for v in snapshots.committed_versions(spark, table_root)]
-    if not frames:
-        raise ValueError(f"no committed version under {table_root}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return snapshots.read_outputs(spark, table_root, "results")

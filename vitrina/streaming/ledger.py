@@ -8,7 +8,7 @@ pending buffer kept with the state.  Each micro-batch then:
 2. turns each cancellation into restock requests for the order's variants;
 3. replays ready lines and restock requests per variant with the sequential fold of
    ``operators.stock``, starting from the stored stock and held lines;
-4. writes the next version of the state (stock, held first-accepted lines per order,
+4. writes the changed part of the state (stock, held first-accepted lines per order,
    order statuses, pending events, frontier) together with its ledger rows and
    reorder alerts.
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import status_key
 from ..operators import stock as stock_ops
 from . import snapshots
+from .keyed_tables import KeyedTables
 from .feeds import _run, read_feed
 
 EVENT_COLUMNS = ["event_id", "source", "order_id", "variant_id", "quantity", "status"]
@@ -53,11 +54,22 @@ def _initial_state(spark: SparkSession, inventory: DataFrame) -> dict[str, DataF
     }
 
 
-def _state(spark, root, version, inventory):
-    if version is None:
-        return _initial_state(spark, inventory)
-    return {n: snapshots.read_version(spark, root, version, n) for n in ("stock", "held", "orders", "pending",
-                                                                       "frontier")}
+KEYS = {"stock": ["variant_id"], "held": ["order_id", "variant_id"], "orders": ["order_id"]}
+
+
+def _state(spark, root, tables, inventory):
+    state = _initial_state(spark, inventory)
+    if tables.previous is not None:
+        state |= {n: found for n in KEYS if (found := tables.read(n)) is not None}
+        state |= {n: snapshots.read_version(spark, root, tables.previous, n) for n in ("pending", "frontier")}
+    return state
+
+
+def _commit(tables: KeyedTables, state: dict[str, DataFrame], out: dict[str, DataFrame]) -> None:
+    """Write the rows of the state that changed, and what belongs to this batch alone."""
+    for name, key in KEYS.items():
+        tables.replace(name, out.pop(name), key, base=state[name])
+    tables.commit(out)
 
 
 def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out_base: str,
@@ -66,7 +78,7 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
 
     The batch's ledger rows are written to ``{out_base}/ledger`` first; the next state and
     the alerts are derived from them as read back, so the fold runs once per batch.
-    Returns the next state and the alerts.
+    Returns the alerts, the pending events, the frontier and the changed rows of the other state.
     """
     fr = state["frontier"].first()
     seen = batch.groupBy("source").agg(F.max("event_id").alias("m")).collect()
@@ -88,7 +100,7 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
                .join(orders_state.select("order_id", "last_change_id"), "order_id", "left")
                .where(F.col("last_change_id").isNull() | (F.col("event_id") > F.col("last_change_id")))
                .select("order_id", "event_id", "status", F.lit(1).alias("_new")))
-    history = orders_state.select("order_id", F.col("last_change_id").alias("event_id"),
+    history = orders_state.join(changes.select("order_id").distinct(), "order_id", "left_semi").select("order_id", F.col("last_change_id").alias("event_id"),
                                   F.col("last_status").alias("status"), F.lit(0).alias("_new"))
     w = Window.partitionBy("order_id").orderBy("event_id")
     both = history.unionByName(changes).withColumn("_prev", F.lag("status").over(w)).withColumn(
@@ -134,13 +146,12 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
 
     # 4. next state
     last_stock = (folded.groupBy("variant_id").agg(F.max_by("stock_after", "event_id").alias("_s")))
-    new_stock = (stock_state.join(last_stock, "variant_id", "left")
-                 .select("variant_id", F.coalesce("_s", "stock").alias("stock"), "reorder_point"))
+    new_stock = (stock_state.join(last_stock, "variant_id")
+                 .select("variant_id", F.col("_s").alias("stock"), "reorder_point"))
     first_accepted = (folded.where((F.col("kind") == "line") & F.col("accepted"))
                       .groupBy("variant_id", "order_id").agg(F.min_by("quantity", "event_id").alias("quantity")))
-    new_held = state["held"].unionByName(
-        first_accepted.join(state["held"], ["variant_id", "order_id"], "left_anti").select(
-            "variant_id", "order_id", "quantity"))
+    new_held = first_accepted.join(state["held"], ["variant_id", "order_id"], "left_anti").select(
+        "variant_id", "order_id", "quantity")
     alerts = (ledger.where(F.col("stock_after").isNotNull())
               .join(stock_state.where(F.col("reorder_point").isNotNull()).select("variant_id", "reorder_point"),
                     "variant_id")
@@ -157,30 +168,21 @@ def stream_stock_ledger(spark: SparkSession, lines_source: str, changes_source:
     """Run the ledger over two landing folders (order lines and order changes)."""
     events = as_events(read_feed(spark, lines_source, "order_items"), read_feed(spark, changes_source, "shop_orders"))
 
+    tables = KeyedTables(spark, root)
+
     def apply(batch: DataFrame, batch_id: int):
-        prev = snapshots.latest_before(spark, root, batch_id)
-        out = step(spark, _state(spark, root, prev, inventory), batch, snapshots.version_path(root, batch_id))
-        snapshots.write_version(spark, root, batch_id, out)
+        tables.begin(batch_id)
+        state = _state(spark, root, tables, inventory)
+        _commit(tables, state, step(spark, state, batch, snapshots.version_path(root, batch_id)))
 
     return _run(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), available_now)
 
 
 def flush(spark: SparkSession, root: str, inventory: DataFrame) -> None:
     """Apply every pending event once both feeds are known to be complete."""
-    prev = snapshots.latest_before(spark, root)
-    state = _state(spark, root, prev, inventory)
+    tables = KeyedTables(spark, root)
+    version = (snapshots.latest_before(spark, root) or 0) + 1
+    tables.begin(version)
+    state = _state(spark, root, tables, inventory)
     empty = spark.createDataFrame([], EVENT_SCHEMA)
-    version = (prev or 0) + 1
-    out = step(spark, state, empty, snapshots.version_path(root, version), final=True)
-    snapshots.write_version(spark, root, version, out)
-
-
-def read_outputs(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Rows of ``name`` (ledger or alerts) across every committed version."""
-    frames = [snapshots.read_version(spark, root, v, name) for v in snapshots.committed_versions(spark, root)]
-    if not frames:
-        raise ValueError(f"no committed version under {root}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    _commit(tables, state, step(spark, state, empty, snapshots.version_path(root, version), final=True))

@@ -19,6 +19,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def files(spark: SparkSession, path: str) -> list:
+    fs, p = _fs(spark, path)
+    return list(fs.listStatus(p)) if fs.exists(p) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return "\n".join(row[0] for row in spark.read.text(path).collect())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
@@ -46,6 +67,14 @@ def read_version(spark: SparkSession, root: str, version: int, name: str, schema
     return reader.parquet(f"{version_path(root, version)}/{name}")
 
 
+def read_outputs(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of ``name`` that the committed versions wrote, each its own."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        raise ValueError(f"no committed version under {root}")
+    return spark.read.parquet(*[f"{version_path(root, v)}/{name}" for v in versions])
+
+
 def write_version(spark: SparkSession, root: str, version: int, frames: dict[str, DataFrame]) -> None:
     """Write all frames of one version, then its commit marker."""
     base = version_path(root, version)
