@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from ..operators import (accounts, addresses, catalog, coupons, deletes, imports, models, orders, payments,
-                         publishing, quality, sketches, stock)
+from ..operators import (account_merges, accounts, addresses, catalog, coupons, deletes, imports, loadable, models, orders,
+                         payments, publishing, quality, sketches, stock)
 from ..operators import account_changes as changes
 from ..operators import carts as cart_ops
 from ..sources.carts import parse_cart_docs
@@ -435,6 +435,21 @@ def insert_users(spark, data_dir):
     return _insert_users(spark, data_dir, "insert_users", imports.STORE)
 
 
+def merge_duplicate_accounts(spark, data_dir):
+    """One row per account merged into an older one; all tables that change are written together."""
+    t = _t(spark, data_dir, "users", "user_roles", "addresses", "shop_orders")
+    written = account_merges.merge_duplicate_accounts(t["users"], t["user_roles"], t["addresses"], t["shop_orders"],
+                                                      parsed_carts(spark, data_dir))
+    return commit_snapshots(spark, run_dir(spark, "merge_duplicate_accounts"), written)["merged"]
+
+
+def build_loadable_store(spark, data_dir):
+    """How many rows of each table load together; they and the quarantined others are written."""
+    tables = read_tables(spark, data_dir, *[name for name in loadable.LOAD_ORDER if name != "shop_orders"])
+    tables["shop_orders"] = whole_current_orders(spark, data_dir)
+    return loadable.build_loadable_store(tables, run_dir(spark, "build_loadable_store"))
+
+
 def sync_catalog_feed(spark, data_dir):
     """The products table after merging the suppliers' feed; refused feed rows are written next to it."""
     t = _t(spark, data_dir, "staged_imports", "products", "categories", "brands")
