@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import ci_key
+from ..sources.schemas import SCHEMAS
 
 # The three views of the schemas, over the published tables of one database.
 VIEW_SQL = {
@@ -34,46 +37,44 @@ VIEW_SQL = {
 }
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], location: str, database: str = "vitrina_store"):
-    """Register tables (only when absent) and create or replace the three views.
+def publish(spark: SparkSession, paths: dict[str, str], location: str, database: str = "vitrina_store") -> DataFrame:
+    """Register the Parquet data at ``paths`` as tables where absent, and create or replace the three views.
 
-    Table files live below ``location``; a table folder that already holds data is
-    registered as it is and never rewritten.  Returns (name, kind, rows) per object.
+    The files stay where they are and are neither copied nor changed.  ``location`` is the folder of the
+    database for tables that users add.  Returns (name, kind, rows) per object.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    out = []
-    for name, df in tables.items():
-        path = f"{location}/{name}"
-        df.write.mode("ignore").parquet(path)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{path}'")
-        out.append((name, "table"))
+    for name, path in paths.items():
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=SCHEMAS[name])
     for name, sql in VIEW_SQL.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(db=database)}")
-        out.append((name, "view"))
-    counts = [(name, kind, spark.table(f"{database}.{name}").count()) for name, kind in out]
-    return spark.createDataFrame(counts, "name string, kind string, rows bigint")
+    kinds = dict.fromkeys(paths, "table") | dict.fromkeys(VIEW_SQL, "view")
+    return reduce(DataFrame.unionByName, [
+        spark.table(f"{database}.{name}").agg(F.lit(name).alias("name"), F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("rows"))
+        for name, kind in kinds.items()])
 
 
-# Index access paths of the schemas, as file layout: (partition column, sort column).
+# Index access paths of the schemas, as file layout: (partition column, sort column, column telling rows apart).
 INDEXED_LAYOUT = {
-    "products": ("status", "category_id"),
-    "product_variants": (None, "product_id"),
-    "shop_orders": ("status", "user_id"),
-    "order_items": (None, "order_id"),
-    "users": ("is_active", "email"),
-    "user_roles": (None, "user_id"),
+    "products": ("status", "category_id", "id"),
+    "product_variants": (None, "product_id", "id"),
+    "shop_orders": ("status", "user_id", "order_id"),
+    "order_items": (None, "order_id", "id"),
+    "users": ("is_active", "email", "id"),
+    "user_roles": (None, "user_id", "role_id"),
 }
 
 
-def write_clustered(df: DataFrame, path: str, partition: str | None, sort: str, files: int) -> None:
+def write_clustered(df: DataFrame, path: str, partition: str | None, *sort: str, rows_per_file: int = 2_000_000) -> None:
     """Write ``df`` range-partitioned and sorted so each file covers a narrow key range.
 
-    Range partitioning on (partition column, sort column) balances the work even when
-    one partition value holds most rows, and gives every file tight min/max statistics
-    on the sort column, so scans filtering on it skip whole files and row groups.
+    Every file has tight least and greatest values of the sort columns, so scans filtering on them skip
+    whole files and row groups.  The number of files follows the number of rows.  A value of the first
+    sort column that has more rows than a file holds is split along the next one.
     """
-    keys = [c for c in (partition, sort) if c]
-    laid = df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+    keys = [c for c in (partition, *sort) if c]
+    laid = df.repartitionByRange(df.count() // rows_per_file + 1, *keys).sortWithinPartitions(*keys)
     writer = laid.write.mode("overwrite")
     if partition:
         writer = writer.partitionBy(partition)

@@ -22,7 +22,7 @@ from ..sources.carts import parse_cart_docs
 from ..sources.sinks import commit_snapshots
 from ..session import run_dir, shared_dir
 from ..sources.schemas import ACCOUNT_TABLES, CART_DOCUMENT, CATALOG_TABLES, CHECKOUT_TABLES, STORE_TABLES
-from ..sources.tables import read_table, read_table_strict, read_tables
+from ..sources.tables import read_table, read_table_strict, read_tables, table_path
 
 
 def _t(spark, data_dir, *names):
@@ -491,20 +491,18 @@ PUBLISHED = ("roles", "users", "user_roles", "categories", "brands", "products",
 
 
 def publish_tables_and_views(spark, data_dir, database: str = "vitrina_store"):
-    tables = read_tables(spark, data_dir, *PUBLISHED)
-    location = f"{shared_dir(spark)}/vitrina/warehouse/{database}.db"
-    return publishing.publish(spark, tables, location, database)
+    paths = {name: table_path(data_dir, name) for name in PUBLISHED}
+    return publishing.publish(spark, paths, f"{shared_dir(spark)}/vitrina/warehouse/{database}.db", database)
 
 
 def write_indexed_layout(spark, data_dir):
     base = run_dir(spark, "write_indexed_layout")
     tables = read_tables(spark, data_dir, "products", "product_variants", "order_items", "users", "user_roles")
     tables["shop_orders"] = whole_current_orders(spark, data_dir)
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = []
-    for name, (partition, sort) in publishing.INDEXED_LAYOUT.items():
+    for name, (partition, *sort) in publishing.INDEXED_LAYOUT.items():
         path = f"{base}/{name}"
-        publishing.write_clustered(tables[name], path, partition, sort, files)
+        publishing.write_clustered(tables[name], path, partition, *sort)
         back = spark.read.schema(tables[name].schema).parquet(path)
         counts.append(back.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows_written")))
     return reduce(lambda a, b: a.unionByName(b), counts)

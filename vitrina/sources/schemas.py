@@ -168,3 +168,7 @@ FOREIGN_KEYS = [
     ("payments", "order_id", "shop_orders", "order_id", False),
     ("addresses", "user_id", "users", "id", True),
 ]
+
+# Links (child table, child column) whose rows are deleted with the row they lead to; the others block its delete.
+CASCADES = {("user_roles", "user_id"), ("user_roles", "role_id"), ("addresses", "user_id"),
+            ("product_variants", "product_id"), ("inventory", "variant_id"), ("order_items", "order_id")}
