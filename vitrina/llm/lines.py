@@ -1,9 +1,9 @@
 """Remove lines that many documents share, keeping each in the last document that has it.
 
-Lines are compared by key: trimmed, with A-Z in lower case.  Counting collapses repeats before any
-shuffle.  The keys found often enough are then indexed: each shard holds a minimal perfect hash
-over its keys with arrays of fingerprints, counts and last documents.  Documents look their lines up
-in those arrays by hash; the text of a line never leaves its document.
+Lines are compared by key: trimmed, with A-Z in lower case.  All distinct keys are indexed: each shard
+holds a minimal perfect hash over the hashes of its keys, with compact arrays of fingerprints and of how
+many documents have each.  Documents look their lines up in those arrays to learn which are shared;
+the text of a line never leaves its document.
 """
 
 from __future__ import annotations
@@ -20,51 +20,61 @@ from ..session import cut_lineage
 from .hash_index import PerfectHash
 from .text import WHITESPACE, ascii_lower
 
-# Keys per index shard (about 25 bytes each) and lookups per copy of a shard.
+# Keys per index shard (about 7 bytes each, and 8 more if shared) and lookups per copy of a shard.
 SHARD_KEYS = 500_000
 COPY_LOOKUPS = 5_000_000
 NO_DOC = -2**63
 
 
-def _build_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fingerprints(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(48)).astype(np.uint16)
+
+
+def _build_shards(min_docs: int):
     """One packed index per shard; rows arrive sorted by shard."""
     def packed(shard, parts):
         rows = pd.concat(parts)
         keys = rows["line"].to_numpy(dtype=np.int64).view(np.uint64)
         index = PerfectHash(keys)
         order = np.argsort(index.places(keys))
-        arrays = (keys[order], *[rows[c].to_numpy(dtype=np.int64)[order] for c in ("n_docs", "last")])
-        return pd.DataFrame({"shard": [shard], "index": [pickle.dumps((index, *arrays))]})
-
-    current, parts = None, []
-    for batch in groups:
-        for shard, rows in batch.groupby("shard", sort=True):
-            if parts and shard != current:
-                yield packed(current, parts)
-                parts = []
-            current = shard
-            parts.append(rows)
-    if parts:
-        yield packed(current, parts)
-
-
-def _look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.minimum(rows["n_docs"].to_numpy(dtype=np.int64)[order], 2**32 - 1).astype(np.uint32)
+        last = rows["last"].to_numpy(dtype=np.int64)[order][counts >= min_docs]
+        return pd.DataFrame({"shard": [shard], "index": [pickle.dumps((index, _fingerprints(keys[order]), counts, last))]})
+
+    def build(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, parts = None, []
+        for batch in groups:
+            for shard, rows in batch.groupby("shard", sort=True):
+                if parts and shard != current:
+                    yield packed(current, parts)
+                    parts = []
+                current = shard
+                parts.append(rows)
+        if parts:
+            yield packed(current, parts)
+    return build
+
+
+def _look_up(min_docs: int):
     """Lines to drop.  Each shard's index arrives before its lookups."""
-    index = None
-    for batch in batches:
-        starts = np.flatnonzero(batch["index"].notna().to_numpy())
-        for begin, end in zip([0, *starts], [*starts, len(batch)]):
-            part = batch.iloc[begin:end]
-            if len(part) and part["index"].iloc[0] is not None:
-                index, part = pickle.loads(part["index"].iloc[0]), part.iloc[1:]
-            if not len(part) or index is None:
-                continue
-            phash, fingerprints, _, last = index
-            lines = part["line"].to_numpy(dtype=np.int64).view(np.uint64)
-            place = phash.places(lines)
-            shared = (place >= 0) & (fingerprints[place] == lines)
-            drop = shared & (last[place] != part["doc"].to_numpy(dtype=np.int64))
-            yield part.loc[drop, ["doc", "version", "at"]]
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = None
+        for batch in batches:
+            starts = np.flatnonzero(batch["index"].notna().to_numpy())
+            for begin, end in zip([0, *starts], [*starts, len(batch)]):
+                part = batch.iloc[begin:end]
+                if len(part) and part["index"].iloc[0] is not None:
+                    phash, fingerprints, counts, last = index = pickle.loads(part["index"].iloc[0])
+                    # Only shared lines have a last document.
+                    rank, part = np.cumsum(counts >= min_docs) - 1, part.iloc[1:]
+                if not len(part) or index is None:
+                    continue
+                lines = part["line"].to_numpy(dtype=np.int64).view(np.uint64)
+                place = phash.places(lines)
+                drop = (place >= 0) & (fingerprints[place] == _fingerprints(lines)) & (counts[place] >= min_docs)
+                drop[drop] = last[rank[place[drop]]] != part["doc"].to_numpy(dtype=np.int64)[drop]
+                yield part.loc[drop, ["doc", "version", "at"]]
+    return look_up
 
 
 def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
@@ -74,13 +84,12 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     lines = cut_lineage(docs.select(
         F.coalesce("doc_id", F.lit(NO_DOC)).alias("doc"), F.xxhash64("text").alias("version"),
         F.transform(keys, lambda key: F.when(F.length(key) >= min_chars, F.xxhash64(key))).alias("lines")))
-    shared = cut_lineage(lines.select("doc", F.explode(F.array_distinct("lines")).alias("line")).dropna()
-                         .groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc").alias("last"))
-                         .filter(F.col("n_docs") >= min_docs))
-    n_shards = shared.count() // SHARD_KEYS + 1
+    counted = cut_lineage(lines.select("doc", F.explode(F.array_distinct("lines")).alias("line")).dropna()
+                          .groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc").alias("last")))
+    n_shards = counted.count() // SHARD_KEYS + 1
     shard = F.pmod("line", F.lit(n_shards)).cast("int").alias("shard")
-    index = (shared.select(shard, "line", "n_docs", "last").repartition("shard").sortWithinPartitions("shard")
-             .mapInPandas(_build_shards, "shard int, index binary"))
+    index = (counted.select(shard, "line", "n_docs", "last").repartition("shard").sortWithinPartitions("shard")
+             .mapInPandas(_build_shards(min_docs), "shard int, index binary"))
     asked = lines.select("doc", "version", F.posexplode("lines").alias("at", "line")).dropna()
     n_copies = lines.agg(F.sum(F.size("lines"))).first()[0] or 0
     n_copies = n_copies // (COPY_LOOKUPS * n_shards) + 8
@@ -91,7 +100,7 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
                          "doc", "version", "at", "line")
     return (copies.unionByName(asked, allowMissingColumns=True).repartition("shard", "copy")
             .sortWithinPartitions("shard", "copy", F.col("index").isNull())
-            .mapInPandas(_look_up, "doc long, version long, at int")
+            .mapInPandas(_look_up(min_docs), "doc long, version long, at int")
             .groupBy("doc", "version").agg(F.collect_set("at").alias("dropped")))
 
 
