@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import run_dir
 
 ANCHOR = 64
 # Bytes of surroundings a task ranks at once.
@@ -200,8 +200,11 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
 
     ``docs`` has ``doc``, ``version`` and ``text``.
     """
-    groups = cut_lineage(docs.mapInArrow(_find_anchors(length),
-                                         "doc long, version long, first long, last long, anchor long"))
+    spark, schema = docs.sparkSession, "doc long, version long, first long, last long, anchor long"
+    # As a table, the groups take a third of the room of a checkpoint.
+    path = run_dir(spark, "repeated_spans")
+    docs.mapInArrow(_find_anchors(length), schema).write.parquet(path)
+    groups = spark.read.schema(schema).parquet(path)
     common = groups.groupBy("anchor").agg(F.count("*").alias("seen")).filter("seen > 1").select("anchor")
     wanted = (groups.join(common, "anchor").groupBy("doc", "version")
               .agg(F.collect_set(F.struct("anchor", "first", "last")).alias("groups")))
