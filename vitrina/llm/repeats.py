@@ -201,7 +201,7 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     ``docs`` has ``doc``, ``version`` and ``text``.
     """
     spark, schema = docs.sparkSession, "doc long, version long, first long, last long, anchor long"
-    # As a table, the groups take a third of the room of a checkpoint.
+    # A table takes less room than a checkpoint, which is not compressed.
     path = run_dir(spark, "repeated_spans")
     docs.mapInArrow(_find_anchors(length), schema).write.parquet(path)
     groups = spark.read.schema(schema).parquet(path)
