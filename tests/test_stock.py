@@ -163,3 +163,15 @@ def test_ranges_with_returns_gaps_and_negative_stock(spark):
         found = stock.admit_order_items(lines, inventory, hot_lines=10, ranges=6).withColumn("task", F.spark_partition_id()).collect()
         assert {r.id: (r.accepted, r.stock_before, r.stock_after) for r in found} == want
         assert len({r.task for r in found}) > 1
+
+
+def test_steady_returns_do_not_replay_range_after_range(spark, monkeypatch):
+    # Made-up lines: the stock is soon used up, then every fourth line returns one piece.
+    lines = spark.createDataFrame([(i, i, 1, -1 if i % 4 == 0 else 1 + i % 2) for i in range(400)],
+                                  "id long, order_id long, variant_id long, quantity int")
+    inventory = spark.createDataFrame([(1, 20, 0, None)], "variant_id long, stock int, reorder_point int, last_stock_update timestamp")
+    whole = sorted(stock.admit_order_items(lines, inventory).collect())
+    replays, replay = [], stock.replay
+    monkeypatch.setattr(stock, "replay", lambda events: replays.append(1) or replay(events))
+    assert sorted(stock.admit_order_items(lines, inventory, hot_lines=10, ranges=20).collect()) == whole
+    assert len(replays) <= 6

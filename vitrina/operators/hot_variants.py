@@ -4,7 +4,8 @@ Whether a line is accepted depends on the stock that the lines before it have le
 lines need no replay, though: if their highest running demand fits the stock, all are accepted, and if
 even the smallest quantity exceeds it, none is.  Lines are cut into ranges, a walk over the few range
 summaries settles these stretches, and only ranges in which some lines fit and others don't are
-replayed line by line, each by a task of its own.
+replayed line by line, each by a task of its own.  Where returned goods keep raising a low stock, every
+range is of that kind; after a few of them the rest of the variant is replayed in one pass.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from ..session import cut_lineage
 
 ADMITTED = ["event_id", "order_id", "variant_id", "quantity", "accepted", "stock_before", "stock_after"]
 ALL, NONE, SOME = "all", "none", "some"
+# Ranges of a variant that are replayed one by one before all that are left are replayed together.
+ROUNDS = 3
 
 
 def walk(ranges: list, stock: int) -> Iterator[tuple[int, int, str]]:
@@ -47,8 +50,7 @@ def _walk_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def admit_in_ranges(events: DataFrame, replay, ranges: int) -> DataFrame:
     """Every line event with its outcome; ``replay`` decides the lines of one range per variant.
 
-    The rounds end with the last range that needs a replay.  There are few: each leaves less stock,
-    and once nothing fits, the ranges left are refused as a whole.
+    Each round replays one range per variant, the last one all that are left.
     """
     bounds = range_bounds(events, "event_id", ranges)
     so_far = Window.partitionBy("variant_id", "number").orderBy("event_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -60,14 +62,16 @@ def admit_in_ranges(events: DataFrame, replay, ranges: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("number", "total", "peak", "least"))).alias("ranges")))
     state = events.groupBy("variant_id").agg(F.lit(0).alias("next"), F.first("stock0").alias("stock"))
     settled, replayed = [], []
-    while True:
+    for left_over in [False] * ROUNDS + [True]:
         steps = cut_lineage(paths.join(state, "variant_id").mapInPandas(
             _walk_all, "variant_id long, number int, start long, fit string"))
         settled.append(steps.where(F.col("fit") != SOME))
         unclear = steps.where(F.col("fit") == SOME)
         if unclear.isEmpty():
             break
-        mixed = lines.join(unclear.select("variant_id", "number", "start"), ["variant_id", "number"]).withColumn("stock0", F.col("start"))
+        begun = unclear.select("variant_id", F.col("number").alias("begun"), F.col("start").alias("stock0"))
+        mixed = (lines.drop("stock0").join(F.broadcast(begun), "variant_id")
+                 .where(F.col("number") >= F.col("begun") if left_over else F.col("number") == F.col("begun")))
         outcome = cut_lineage(replay(mixed).select(*ADMITTED))
         replayed.append(outcome)
         left = outcome.groupBy("variant_id").agg(F.max_by("stock_after", "event_id").alias("stock"))
