@@ -70,38 +70,15 @@ FOLD_OUTPUT = StructType([
 def _admit_run(stock: int, q: np.ndarray):
     """Admit a run of one variant's lines starting from ``stock``.
 
-    Returns (accepted, stock before each line, final stock).  Vectorised in blocks: while
-    stock is plentiful a whole prefix is accepted at once (its running demand stays within
-    the stock); while stock is short, lines asking more than is left are skipped at once.
+    Returns (accepted, stock before each line, final stock).
     """
-    n = len(q)
-    accepted = np.zeros(n, dtype=bool)
-    before = np.empty(n, dtype=np.int64)
-    s = int(stock)
-    i = 0
-    width = 64
-    while i < n:
-        block = q[i:i + width]
-        cum = np.cumsum(block)
-        over = np.flatnonzero(cum > s)
-        k = int(over[0]) if len(over) else len(block)
-        if k:
-            before[i:i + k] = s - (cum[:k] - block[:k])
-            accepted[i:i + k] = True
-            s -= int(cum[k - 1])
-            i += k
-        if k == len(block):
-            width = min(width * 2, 1 << 16)
-            continue
-        # Line i asks for more than is left: it and every following line asking more than
-        # the (unchanged) stock are refused.
-        block = q[i:i + width]
-        fits = np.flatnonzero(block <= s)
-        j = int(fits[0]) if len(fits) else len(block)
-        before[i:i + j] = s
-        i += j
-        width = max(width // 2, 16) if j < 4 else min(width * 2, 1 << 16)
-    return accepted, before, s
+    accepted, before = [], []
+    for wanted in q.tolist():
+        before.append(stock)
+        accepted.append(wanted <= stock)
+        if wanted <= stock:
+            stock -= wanted
+    return np.array(accepted, dtype=bool), np.array(before, dtype=np.int64), stock
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
