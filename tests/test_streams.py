@@ -74,3 +74,11 @@ def test_orders_and_cancellations_equal_their_batch_jobs_after_a_restart(spark,
     assert found.exceptAll(current).isEmpty() and current.exceptAll(found).isEmpty()
     cancelled = stock.detect_cancellations(feed)
     assert sorted(snapshots.read_outputs(spark, f"{tmp_path}/cancelled", "cancellations").collect()) == sorted(cancelled.collect())
+
+
+def test_compressed_tables_are_not_sent_whole_to_every_task(spark, tmp_path):
+    # Two megabytes of files that hold far more than Spark sends around at once.
+    spark.range(500_000).selectExpr("id AS variant_id", "7L AS stock").write.parquet(f"{tmp_path}/stock")
+    stored = spark.read.parquet(f"{tmp_path}/stock")
+    joined = stored.join(stored.withColumnRenamed("stock", "before"), "variant_id")
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
