@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import status_key
 from ..operators import stock as stock_ops
+from ..session import cut_lineage
 from . import snapshots
 from .keyed_tables import KeyedTables
 from .feeds import _run, read_feed
@@ -81,11 +82,12 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
     Returns the alerts, the pending events, the frontier and the changed rows of the other state.
     """
     fr = state["frontier"].first()
-    seen = batch.groupBy("source").agg(F.max("event_id").alias("m")).collect()
+    # Read once; most of what follows needs the events again.
+    events = cut_lineage(state["pending"].unionByName(batch.select(*EVENT_COLUMNS)).dropDuplicates(["source", "event_id"]))
+    seen = events.groupBy("source").agg(F.max("event_id").alias("m")).collect()
     top = {r["source"]: r["m"] for r in seen}
     line_max = max([x for x in (fr["line_max"], top.get("line")) if x is not None], default=None)
     change_max = max([x for x in (fr["change_max"], top.get("change")) if x is not None], default=None)
-    events = state["pending"].unionByName(batch.select(*EVENT_COLUMNS)).dropDuplicates(["source", "event_id"])
     if final:
         ready, pending = events, events.where(F.lit(False))
     elif line_max is None or change_max is None:
@@ -117,7 +119,7 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
     lines = ready.where(F.col("source") == "line")
     candidates = (state["held"].select("variant_id", "order_id", F.lit(-1).cast("bigint").alias("_line"))
                   .unionByName(lines.select("variant_id", "order_id", F.col("event_id").alias("_line"))))
-    requests = (cancels.select("order_id", F.col("event_id").alias("change_id")).join(candidates, "order_id")
+    requests = cut_lineage(cancels.select("order_id", F.col("event_id").alias("change_id")).join(candidates, "order_id")
                 .where(F.col("_line") < F.col("change_id"))
                 .select("variant_id", "order_id", "change_id").distinct()
                 .join(stock_state.select("variant_id", F.col("stock").alias("stock0")), "variant_id"))
@@ -164,9 +166,10 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
 
 
 def stream_stock_ledger(spark: SparkSession, lines_source: str, changes_source: str, inventory: DataFrame,
-                        root: str, checkpoint: str, available_now: bool = True):
+                        root: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1):
     """Run the ledger over two landing folders (order lines and order changes)."""
-    events = as_events(read_feed(spark, lines_source, "order_items"), read_feed(spark, changes_source, "shop_orders"))
+    events = as_events(read_feed(spark, lines_source, "order_items", files_per_batch),
+                       read_feed(spark, changes_source, "shop_orders", files_per_batch))
 
     tables = KeyedTables(spark, root)
 
