@@ -74,7 +74,7 @@ def read_hourly_counts(spark: SparkSession, out: str, checkpoint: str | None = N
 # ---- current orders kept by upserts -----------------------------------------------------------
 
 def stream_merge_order_changes(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                               available_now: bool = True):
+                               available_now: bool = True, files_per_batch: int = 1):
     """Upsert each batch of the change feed into the current orders table (a new version per batch)."""
     tables = KeyedTables(spark, table_root)
 
@@ -84,7 +84,7 @@ def stream_merge_order_changes(spark: SparkSession, source: str, table_root: str
         tables.replace("orders", orders.merge_order_changes(batch, current), ["order_id"])
         tables.commit()
 
-    return _run(read_feed(spark, source, "shop_orders").writeStream.option("checkpointLocation", checkpoint)
+    return _run(read_feed(spark, source, "shop_orders", files_per_batch).writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(upsert), available_now)
 
 
@@ -98,7 +98,7 @@ def read_latest(spark: SparkSession, table_root: str, name: str) -> DataFrame:
 # ---- latest cart per user ---------------------------------------------------------------------
 
 def stream_latest_carts(spark: SparkSession, source: str, table_root: str, quarantine: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True, files_per_batch: int = 1):
     """Keep the latest cart per user as documents arrive; corrupt bodies go to quarantine."""
     tables = KeyedTables(spark, table_root)
 
@@ -111,13 +111,14 @@ def stream_latest_carts(spark: SparkSession, source: str, table_root: str, quara
         tables.replace("carts", carts.latest_carts(candidates), ["usuario_id"])
         tables.commit()
 
-    return _run(read_feed(spark, source, "cart_docs").writeStream.option("checkpointLocation", checkpoint)
+    return _run(read_feed(spark, source, "cart_docs", files_per_batch).writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(upsert), available_now)
 
 
 # ---- cancellations with per-order state -------------------------------------------------------
 
-def stream_cancellations(spark: SparkSession, source: str, table_root: str, checkpoint: str, available_now: bool = True):
+def stream_cancellations(spark: SparkSession, source: str, table_root: str, checkpoint: str,
+                         available_now: bool = True, files_per_batch: int = 1):
     """Find cancellations in the change feed, keeping each order's last change and status as state.
 
     Each version holds the cancellations of its batch.  Changes at or below an order's last one, repeats
@@ -140,14 +141,14 @@ def stream_cancellations(spark: SparkSession, source: str, table_root: str, chec
                        .select("order_id", "_l.*"), ["order_id"])
         tables.commit({"cancellations": found})
 
-    return _run(read_feed(spark, source, "shop_orders").writeStream.option("checkpointLocation", checkpoint)
+    return _run(read_feed(spark, source, "shop_orders", files_per_batch).writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(find), available_now)
 
 
 # ---- the account feed -------------------------------------------------------------------------
 
 def stream_account_requests(spark: SparkSession, source: str, users: DataFrame, user_roles: DataFrame,
-                            roles: DataFrame, table_root: str, checkpoint: str, available_now: bool = True):
+                            roles: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1):
     """Apply account calls batch by batch, each batch starting from the previous batch's snapshots.
 
     Calls at or below the last applied ``seq`` are skipped, so repeats and late arrivals
@@ -170,7 +171,7 @@ def stream_account_requests(spark: SparkSession, source: str, users: DataFrame,
         progress = spark.createDataFrame([(top if top is not None else last,)], "last_seq bigint")
         tables.commit({"results": applied.results.select("seq", "request_type", "ok", "user_id"), "progress": progress})
 
-    return _run(read_feed(spark, source, "account_requests").writeStream.option("checkpointLocation", checkpoint)
+    return _run(read_feed(spark, source, "account_requests", files_per_batch).writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(apply), available_now)
 
 
