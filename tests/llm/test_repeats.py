@@ -1,5 +1,7 @@
+import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pyarrow as pa
 
 from vitrina.llm import repeats
@@ -52,3 +54,40 @@ def test_slices_of_any_size_find_the_same_anchors(monkeypatch):
     whole = found(10**6)
     assert len(whole) == sum(max(0, len(t.encode()) - 99) for t in texts)
     assert found(0) == found(7) == found(150) == found(400) == whole
+
+
+def test_a_very_frequent_anchor_is_compared_in_small_parts(monkeypatch):
+    # Invented documents that share a passage, each between words of its own, and some of them copied.
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = noise(500)
+    docs = [(i, noise(150) + passage[rng.randrange(90):500 - rng.randrange(90)] + noise(150)) for i in range(60)]
+    docs += [(100 + i, docs[i % 3][1]) for i in range(20)] + [(200, "=" * 700), (201, "=" * 650)]
+    ranked = []
+    whole = repeats.suffix_ties
+    monkeypatch.setattr(repeats, "suffix_ties", lambda flat, length: ranked.append(len(flat)) or whole(flat, length))
+    monkeypatch.setattr(repeats, "BLOCK", 3000)
+    monkeypatch.setattr(repeats, "FREQUENT", 5)
+    groups = [(i, 0, t) for i, t in docs]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*groups)], ["doc", "version", "text"])
+    found = pd.concat([b.to_pandas() for b in repeats._find_anchors(400)([batch])])
+    found["often"] = found.groupby("anchor")["anchor"].transform("size") > 5
+    held = found.groupby("doc")[["anchor", "first", "last", "often"]].apply(lambda g: g.to_dict("records"))
+    wanted = pa.RecordBatch.from_pydict({"doc": list(held.index), "version": [0] * len(held),
+                                         "text": [dict(docs)[i] for i in held.index], "groups": list(held)})
+    around = pd.concat([b.to_pandas() for b in repeats._cut_out(400)([wanted])]).sort_values("anchor")
+    for keep_first in (False, True):
+        gone = {i: set() for i, _ in docs}
+        for part in repeats._compare(400, keep_first, 32)([around]):
+            for row in part.itertuples():
+                gone[row.doc].update(range(row.start, row.end))
+        assert [(i, len(gone[i])) for i, _ in docs] == [(r[0], r[2]) for r in by_hand(docs, 400, keep_first)]
+    # All surroundings of the passage's anchors take far more than a block.
+    assert max(ranked) < 20_000 < around["around"].str.len().sum()
+
+
+def test_a_task_may_hold_nothing_but_copies():
+    rows = pd.DataFrame({"anchor": 7, "doc": range(5), "version": 0, "first": 3, "place": None, "around": [b"x" * 410] * 5})
+    for keep_first in (False, True):
+        found = pd.concat(repeats._compare(400, keep_first, 32)([rows]))
+        assert [(r.doc, r.start, r.end) for r in found.itertuples()] == [(i, 3, 413) for i in range(keep_first, 5)]
