@@ -5,6 +5,7 @@ import pytest
 
 from vitrina.llm.components import connected_components
 from vitrina.llm.near_duplicates import keep_one_of_each, near_duplicates
+from vitrina.session import cut_lineage
 
 
 def shingle_set(text, n):
@@ -67,3 +68,22 @@ def test_components_of_chains_and_stars(spark):
     nodes = {x for a, b in links if a != b for x in (a, b)}
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == least_reachable(nodes, [x for x in links if x[0] != x[1]])
+
+
+def test_documents_alone_in_all_buckets_are_gone_through_once(spark, monkeypatch):
+    # Invented texts: three versions of one and many that resemble nothing.
+    texts = [" ".join(f"t{i}_{k}" for k in range(60)) for i in range(40)]
+    texts += [texts[0] + " more", texts[0] + " words"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    placed = []
+
+    def watch(df):
+        done = cut_lineage(df)
+        if {"bands", "component"} <= set(done.columns):
+            placed.append({r.doc for r in done.collect()})
+        return done
+
+    monkeypatch.setattr("vitrina.llm.near_duplicates.cut_lineage", watch)
+    found = {r.doc_id: r.component_id for r in near_duplicates(table).collect()}
+    assert found == {i: 0 if i >= 40 else i for i in range(42)}
+    assert placed and all(docs == {0, 40, 41} for docs in placed)

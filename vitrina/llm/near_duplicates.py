@@ -172,21 +172,22 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     first = cut_lineage(signed.join(folded.withColumnRenamed("doc", "first"), "same")
                         .filter("doc = first").dropDuplicates(["doc"]).drop("first"))
 
-    # How many documents one meets in its first bands tells how central it is among its copies.
-    few = first.select("doc", F.explode(F.slice("bands", 1, PROBES)).alias("bucket"))
-    crowds = few.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    met = cut_lineage(few.join(crowds, "bucket").groupBy("doc").agg(F.sum("members").alias("met")))
-    members = first.select("doc", "bands").join(met, "doc", "left").na.fill(0, ["met"])
-    placed = cut_lineage(members.withColumn("component", F.col("doc")))
-    for bands in (F.slice("bands", 1, PROBES), F.col("bands"), None):
-        spread = placed.select("doc", "component", F.explode("bands" if bands is None else bands).alias("bucket"),
-                               F.struct("met", "doc").alias("rank"))
+    # A bucket of one document links nothing; only the others are gone through again.  How many documents
+    # one meets in its first bands tells how central it is among its copies.
+    spread = first.select("doc", F.posexplode("bands").alias("band", "bucket"))
+    crowds = spread.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    probe = F.col("band") < PROBES
+    placed = cut_lineage(spread.join(crowds, "bucket").groupBy("doc").agg(
+        F.collect_list(F.when(probe, F.col("bucket"))).alias("probes"), F.collect_list("bucket").alias("bands"),
+        F.sum(F.when(probe, F.col("members")).otherwise(0)).alias("met")).withColumn("component", F.col("doc")))
+    for bands, central in (("probes", True), ("bands", True), ("bands", False)):
+        spread = placed.select("doc", "component", F.explode(bands).alias("bucket"), F.struct("met", "doc").alias("rank"))
         # Buckets that still hold several components, each with its most central document.
         split = cut_lineage(spread.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
             F.max(F.struct("rank", "component")).alias("best")).filter("low <> high")
             .select("bucket", "size", F.col("best.rank.doc").alias("centre"), F.col("best.component").alias("other")))
-        if bands is not None:
+        if central:
             # Members of the centre's component are settled; only the others are checked against it.
             pairs = spread.join(split, "bucket").filter("component <> other").select(
                 F.col("doc").alias("a"), F.col("component").alias("a_in"), F.col("centre").alias("b"),
