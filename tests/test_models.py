@@ -67,3 +67,22 @@ def test_models_run_on_stored_tables(spark, sf0001):
     risk = jobs.cancellation_risk_scores(spark, sf0001)
     assert risk.where((F.col("risk") < 0) | (F.col("risk") > 1)).isEmpty()
     assert jobs.forecast_variant_demand(spark, sf0001).where(F.col("forecast_units") < 0).isEmpty()
+
+
+def test_order_features_are_computed_once(spark):
+    # Made-up order features; each computed row is counted.
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(total):
+        seen.add(1)
+        return total
+
+    cols = ["order_id", "user_id", "status", "total", "payment_method", *models.FEATURES, "label"]
+    rows = spark.range(400).select(
+        F.col("id").alias("order_id"), F.lit("u").alias("user_id"), F.when(F.col("id") % 4 == 0, "pending").otherwise("x").alias("status"),
+        F.lit(1.0).alias("total"), F.lit("card").alias("payment_method"),
+        *[F.udf(count, "double")((F.col("id") % 7).cast("double")).alias(c) if c == "f_total" else (F.col("id") % 5).cast("double").alias(c)
+          for c in models.FEATURES],
+        F.when(F.col("id") % 4 > 0, (F.col("id") % 4 - 1) % 2).cast("double").alias("label"))
+    scores, _ = models.cancellation_risk_scores(rows.select(*cols))
+    assert scores.count() == 100 and seen.value == 400

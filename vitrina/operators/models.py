@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import status_key
+from ..session import cut_lineage
 from .catalog import chosen_inventory
 from .stock import detect_cancellations
 
@@ -118,6 +119,8 @@ def cancellation_risk_scores(features: DataFrame) -> tuple[DataFrame, float]:
 
     Trained on orders with a known outcome, minus a hashed 20% used to measure the model.
     """
+    # Every pass of the fit, the measurement and the scoring would join the tables again.
+    features = cut_lineage(features)
     known = features.where(F.col("label").isNotNull())
     model = risk_pipeline().fit(known.where(~holdout("order_id")))
     test = model.transform(known.where(holdout("order_id")))
