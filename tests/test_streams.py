@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrina.functions.scans import range_bounds, range_index
 from vitrina.operators import orders, stock
@@ -82,3 +83,22 @@ def test_compressed_tables_are_not_sent_whole_to_every_task(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/stock")
     joined = stored.join(stored.withColumnRenamed("stock", "before"), "variant_id")
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_cart_documents_of_a_batch_are_parsed_once(spark, sf0001, tmp_path, monkeypatch):
+    seen, parse = spark.sparkContext.accumulator(0), feeds.parse_cart_docs
+
+    def count(user):
+        seen.add(1)
+        return user
+
+    def counted(batch):
+        parsed, corrupt = parse(batch)
+        return parsed.withColumn("usuario_id", F.udf(count, parsed.schema["usuario_id"].dataType)("usuario_id")), corrupt
+
+    monkeypatch.setattr(feeds, "parse_cart_docs", counted)
+    docs = spark.read.parquet(f"{sf0001}/cart_docs.parquet")
+    for half in (0, 1):
+        docs.where(F.col("doc_id") % 2 == half).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    feeds.stream_latest_carts(spark, f"{tmp_path}/in", f"{tmp_path}/tables", f"{tmp_path}/bad", f"{tmp_path}/checkpoint")
+    assert seen.value == parse(docs)[0].count() > 0

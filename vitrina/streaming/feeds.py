@@ -105,6 +105,8 @@ def stream_latest_carts(spark: SparkSession, source: str, table_root: str, quara
     def upsert(batch: DataFrame, batch_id: int):
         parsed, corrupt = parse_cart_docs(batch)
         corrupt.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
+        # The documents are read as carts once, not again for their keys and their rows.
+        parsed = cut_lineage(parsed)
         tables.begin(batch_id)
         kept = tables.read("carts", parsed.select("usuario_id"))
         candidates = parsed if kept is None else kept.select(*parsed.columns).unionByName(parsed)
