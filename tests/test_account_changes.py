@@ -223,3 +223,15 @@ def test_very_many_claims_of_one_address(spark, tmp_path):
     path = made_feed(spark, tmp_path, [("create_user", None, "one@mail.test", "A")] * 100_000)
     results = _engine(spark, path, None, changes.STORE).results
     assert [r.seq for r in results.where("ok").collect()] == [0]
+
+
+def test_only_users_that_meet_at_an_address_are_judged_again(spark):
+    stored = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", "z")], "id string, email string")
+    # d takes x once a has left it, e finds y taken, and f is alone at its address.
+    claims = spark.createDataFrame([(1, "a", "w", None), (2, "d", "x", None), (3, "e", "y", None), (4, "f", "v", None),
+                                    (5, "f", "u", 4), (6, "e", "t", 3)], "seq long, uid string, k string, born long")
+    assert {r.uid for r in changes._rivals(changes.stored_addresses(stored), claims).collect()} == {"a", "b", "d", "e"}
+    ok, entries = changes.settle_email_claims(stored, claims)
+    assert sorted(map(tuple, ok.collect())) == [(1, True), (2, True), (3, False), (4, True), (5, True), (6, False)]
+    now = {(r.uid, r.k) for r in entries.where("next_seq IS NULL").collect()}
+    assert now == {("a", "w"), ("b", "y"), ("c", "z"), ("d", "x"), ("f", "u")}

@@ -64,10 +64,13 @@ def _first_error(checks: list) -> F.Column:
     return F.coalesce(*[F.when(cond, F.lit(name)) for name, cond in checks])
 
 
-def requests_of(feed: DataFrame, *types: str) -> DataFrame:
-    """The calls of the given types, with redelivered copies (same ``seq``) counted once."""
-    rows = feed.where(F.col("request_type").isin(list(types))) if types else feed
-    return rows.dropDuplicates(["seq"])
+def requests_of(feed: DataFrame) -> DataFrame:
+    """The calls of a feed, with redelivered copies (same ``seq``) counted once."""
+    return feed.dropDuplicates(["seq"])
+
+
+def calls_of(feed: DataFrame, *types: str) -> DataFrame:
+    return feed.where(F.col("request_type").isin(list(types)))
 
 
 def resolve_roles(roles: DataFrame) -> DataFrame:
@@ -164,6 +167,13 @@ def held_by_others(claims: DataFrame, entries: DataFrame) -> DataFrame:
             .select(F.col("at").alias("seq"), (F.col("_all") > F.col("_own")).alias("conflict")))
 
 
+def _rivals(stored: DataFrame, claims: DataFrame) -> DataFrame:
+    """The users that hold or claim, at any time, an address which another user holds or claims too."""
+    asked = stored.select("uid", "k").unionByName(claims.select("uid", "k"))
+    shared = asked.groupBy("k").agg(F.min("uid").alias("_low"), F.max("uid").alias("_high")).where("_low <> _high")
+    return asked.join(shared, "k", "left_semi").select("uid").distinct()
+
+
 def settle_email_claims(users: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide every address claim (creates and e-mail patches) by fixed-point iteration.
 
@@ -171,7 +181,8 @@ def settle_email_claims(users: DataFrame, claims: DataFrame) -> tuple[DataFrame,
     stored users that hold a claimed address or make a claim themselves, so their cost
     follows the feed, not the users table.  Each round's decisions are written to the
     shared folder, which also keeps the plan from growing round after round.  Every round settles
-    at least the earliest claim still open, so the rounds end.
+    at least the earliest claim still open, so the rounds end.  From the second one on they
+    look only at users that meet another one at some address; nothing can change for the others.
     """
     claims = cut_lineage(claims.select("seq", "uid", "k", "born"))
     ok = claims.select("seq", F.lit(True).alias("ok"))
@@ -181,10 +192,10 @@ def settle_email_claims(users: DataFrame, claims: DataFrame) -> tuple[DataFrame,
     relevant = cut_lineage(stored.join(claims.select("k").distinct(), "k", "left_semi")
                            .unionByName(stored.join(claims.select("uid").distinct(), "uid", "left_semi"))
                            .distinct())
-    ok = cut_lineage(ok)
+    ok, settled, open_claims = cut_lineage(ok), None, claims
     while True:
-        entries = _email_entries(relevant, claims, ok)
-        free = held_by_others(claims, entries).join(claims.select("seq", "born"), "seq")
+        entries = _email_entries(relevant, open_claims, ok)
+        free = held_by_others(open_claims, entries).join(open_claims.select("seq", "born"), "seq")
         created = ok.select(F.col("seq").alias("born"), F.col("ok").alias("_created"))
         new_ok = cut_lineage(free.join(created, "born", "left").select(
             "seq", (~F.col("conflict") & (F.col("born").isNull() | F.col("_created"))).alias("ok")))
@@ -192,7 +203,14 @@ def settle_email_claims(users: DataFrame, claims: DataFrame) -> tuple[DataFrame,
         ok = new_ok
         if changed.isEmpty():
             break
-    return ok, cut_lineage(all_entries(users, claims, ok))
+        if settled is None:
+            rivals = cut_lineage(_rivals(relevant, claims))
+            open_claims = cut_lineage(claims.join(rivals, "uid", "left_semi"))
+            relevant = cut_lineage(relevant.join(rivals, "uid", "left_semi"))
+            settled = ok.join(open_claims, "seq", "left_anti")
+            ok = cut_lineage(ok.join(open_claims, "seq", "left_semi"))
+    ok = ok if settled is None else cut_lineage(settled.unionByName(ok))
+    return ok, all_entries(users, claims, ok)
 
 
 def reach(requests: DataFrame, entries: DataFrame) -> DataFrame:
@@ -276,12 +294,13 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
 
     Creates follow ``profile``; patches check new e-mails with the tutoring pattern.
     """
-    feed = requests_of(feed)
+    # Copies of a call are dropped once, here; each type of call is then read from the rows that are left.
+    feed = cut_lineage(requests_of(feed))
     role_ids = resolve_roles(roles)
     now_ts = _ts(now)
 
-    creates = check_creates(requests_of(feed, "create_user"), profile).join(role_ids, "role_key", "left")
-    patches = check_patches(requests_of(feed, "update_user"), users, creates)
+    creates = check_creates(calls_of(feed, "create_user"), profile).join(role_ids, "role_key", "left")
+    patches = check_patches(calls_of(feed, "update_user"), users, creates)
 
     # Address claims: valid creates and valid e-mail patches of known users.
     create_claims = creates.where(F.col("pre_error").isNull()).select(
@@ -304,13 +323,13 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
     patched = cut_lineage(patched)
 
     # Calls that address users by e-mail reach the holders of the address at their time.
-    addressed = requests_of(feed, *EMAIL_ADDRESSED).withColumn("k", ci_key("email"))
+    addressed = calls_of(feed, *EMAIL_ADDRESSED).withColumn("k", ci_key("email"))
     reached = cut_lineage(reach(addressed, entries))
     by_email = addressed.select("seq", "request_type", "given", "first_name", "last_name", "phone",
                                 ci_key("role_name").alias("role_key"))
 
     # update_by_email
-    updates = check_updates_by_email(requests_of(feed, "update_by_email"))
+    updates = check_updates_by_email(calls_of(feed, "update_by_email"))
     updates_ok = updates.where(F.col("pre_error").isNull())
     update_writes = reached.join(updates_ok, "seq")
 
