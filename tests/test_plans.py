@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from vitrina.operators import quality
 from vitrina.plans import jobs
 
 REPORTS = [
@@ -49,3 +50,10 @@ def test_order_reports_read_their_own_columns_and_shuffle_the_feed_once(spark, s
     assert plan.count("hashpartitioning(order_id") == 1
     whole = jobs.whole_current_orders(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert whole.count("Exchange ") == 1
+
+
+def test_unique_keys_are_grouped_as_numbers(spark):
+    items = spark.createDataFrame([(1,), (1,), (2,)], "id long")
+    repeated = quality.check_unique_keys({"order_items": items})
+    assert "keys=[id#" in repeated._jdf.queryExecution().sparkPlan().toString()
+    assert [(r.key_value, r.rows) for r in repeated.collect()] == [("1", 2)]
