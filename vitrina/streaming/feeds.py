@@ -8,7 +8,7 @@ versioned tables in hash buckets (``keyed_tables``) or in Spark's state store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import status_key
@@ -133,9 +133,11 @@ def stream_cancellations(spark: SparkSession, source: str, table_root: str, chec
         tables.begin(batch_id)
         rows, last = batch.select(*columns), tables.read("statuses", batch.select("order_id"))
         if last is not None:
-            seen = last.select("order_id", F.col("change_id").alias("_seen"))
-            rows = rows.join(seen, "order_id", "left").where(F.col("_seen").isNull() | (F.col("change_id") > F.col("_seen")))
-            rows = rows.select(*columns).unionByName(last.select(*columns))
+            # One shuffle by order brings each order's last change to its new ones.
+            both = rows.withColumn("_old", F.lit(False)).unionByName(last.select(*columns, F.lit(True).alias("_old")))
+            seen = F.max(F.when(F.col("_old"), F.col("change_id"))).over(Window.partitionBy("order_id"))
+            rows = both.withColumn("_seen", seen).where(
+                F.col("_old") | F.col("_seen").isNull() | (F.col("change_id") > F.col("_seen"))).select(*columns)
         rows = cut_lineage(rows)
         # The last known version has nothing before it here, so it is never reported again.
         found = stock.detect_cancellations(rows)
