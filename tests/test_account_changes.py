@@ -235,3 +235,29 @@ def test_only_users_that_meet_at_an_address_are_judged_again(spark):
     assert sorted(map(tuple, ok.collect())) == [(1, True), (2, True), (3, False), (4, True), (5, True), (6, False)]
     now = {(r.uid, r.k) for r in entries.where("next_seq IS NULL").collect()}
     assert now == {("a", "w"), ("b", "y"), ("c", "z"), ("d", "x"), ("f", "u")}
+
+
+def test_stored_users_are_read_once_to_decide_calls(spark, tmp_path):
+    path = made_feed(spark, tmp_path, [
+        ("create_user", None, "a@mail.test", "A"), ("update_user", "U0", "b@mail.test", "B"), ("create_user", None, "zero@mail.test", "freed"),
+        ("update_by_email", None, "b@mail.test", "C"), ("activate", None, "b@mail.test", None), ("grant_role", None, "a@mail.test", None)])
+    t, seen = read_tables(spark, path, "account_requests", "users", "user_roles", "roles"), spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    users = t["users"].mapInPandas(count, t["users"].schema)
+    results = changes.apply_requests(t["account_requests"], users, t["user_roles"], t["roles"]).results.collect()
+    assert seen.value == 1 and {r.seq: r.ok for r in results} == {0: True, 1: True, 2: True, 3: True, 4: True, 5: False}
+
+
+def test_named_users_are_found_by_id_or_address(spark):
+    users = spark.createDataFrame([("A1", "x@mail.test "), ("b2", "Y@mail.test"), ("b2", "Y@mail.test"), ("c3", None), ("d4", ""),
+                                   ("e5", "z@mail.test"), (make_uuid(4), "w@mail.test")], "id string, email string")
+    feed = spark.createDataFrame([(1, "update_user", "a1", None), (2, "lookup", None, "y@mail.test"), (3, "update_user", "C3", "x@mail.test"),
+                                  (4, "create_user", "e5", None), (5, "lookup", None, None)],
+                                 "seq long, request_type string, user_id string, email string")
+    assert sorted(r.id for r in changes.named_users(users, feed).collect()) == sorted(["A1", "b2", "b2", "c3", make_uuid(4)])
+    assert changes.named_users(users, feed.limit(0)).isEmpty()

stream_account_requests: pick the users that calls name out of the table once

Symptom: Each batch of account requests read the whole users table eight times, and every round of deciding role grants joined the same memberships, creates and revokes again.
Evidence: The event log of a local run over the sf0.01 tables shows 145,247 rows read, 1,011 scans in the plans, 1,329 jobs and 144,572 shuffled rows. Six of the eight reads only looked up users by id or address.
Fix: One narrow pass keeps the ids and addresses of the users that calls name, and the later lookups use these. The pairs of users and roles that calls touch, and all membership events but grants, are worked out once instead of in every round.
Effect: at 1 GB of input CPU 2104 -> 2008 s, shuffle 13.41 -> 10.41 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 5.23 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 85 -> 84 MB; at 6 GB of input CPU 7527 -> 6054 s, shuffle 87.41 -> 68.76 GB, spill 0.00 -> 0.00 GB, read 46.74 -> 31.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2138 -> 1853 s, shuffle 13.33 -> 10.34 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 5.22 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 85 -> 84 MB.

@@ -78,6 +78,24 @@ def resolve_roles(roles: DataFrame) -> DataFrame:
     return roles.groupBy(ci_key("name").alias("role_key")).agg(F.min("id").alias("role_id"))
 
 
+def created_id():
+    """The id that a create gives its user."""
+    return key_uuid(F.lit("create_user"), F.col("seq"))
+
+
+def named_users(users: DataFrame, feed: DataFrame) -> DataFrame:
+    """(id, email) of the stored users that calls name by id or by address, copies included.
+
+    No other stored user can be reached by a call or hold an address that a call claims.
+    """
+    ids = F.when(F.col("request_type") == "create_user", created_id()).otherwise(F.col("user_id"))
+    by_id = feed.select(F.lower(ids).alias("_id")).distinct()
+    by_address = feed.select(ci_key("email").alias("_k")).distinct()
+    return (users.select("id", "email").join(by_id, F.lower("id") == F.col("_id"), "left")
+            .join(by_address, ci_key("email") == F.col("_k"), "left")
+            .where(F.col("_id").isNotNull() | F.col("_k").isNotNull()).select("id", "email"))
+
+
 # ---- row checks ---------------------------------------------------------------------------
 
 def check_creates(creates: DataFrame, profile: Profile) -> DataFrame:
@@ -91,7 +109,7 @@ def check_creates(creates: DataFrame, profile: Profile) -> DataFrame:
     return creates.select("seq", "email", "password_hash", "first_name", "last_name", "phone",
                           _first_error(checks).alias("pre_error"),
                           ci_key(role_name).alias("role_key"),
-                          key_uuid(F.lit("create_user"), F.col("seq")).alias("uid"))
+                          created_id().alias("uid"))
 
 
 def check_patches(patches: DataFrame, users: DataFrame, creates: DataFrame) -> DataFrame:
@@ -223,16 +241,19 @@ def reach(requests: DataFrame, entries: DataFrame) -> DataFrame:
 
 # ---- who holds which role -----------------------------------------------------------------
 
-def _membership_events(stored: DataFrame, creates: DataFrame, grants: DataFrame, grant_ok: DataFrame,
-                       revokes: DataFrame) -> DataFrame:
-    """(uid, role_id, seq, kind, rows): the number of membership rows from each event on."""
+def _membership_events(stored: DataFrame, creates: DataFrame, revokes: DataFrame) -> DataFrame:
+    """(uid, role_id, seq, kind, rows): the number of membership rows from each event on, without grants."""
     s = (stored.groupBy(F.col("user_id").alias("uid"), "role_id").agg(F.count(F.lit(1)).alias("rows"))
          .select("uid", "role_id", F.lit(-1).cast("bigint").alias("seq"), F.lit("stored").alias("kind"), "rows"))
     c = creates.select("uid", "role_id", "seq", F.lit("create").alias("kind"), F.lit(1).cast("bigint").alias("rows"))
-    g = (grants.join(grant_ok.where(F.col("ok")), "seq", "left_semi")
-         .select("uid", "role_id", "seq", F.lit("grant").alias("kind"), F.lit(1).cast("bigint").alias("rows")))
     r = revokes.select("uid", "role_id", "seq", F.lit("revoke").alias("kind"), F.lit(0).cast("bigint").alias("rows"))
-    return s.unionByName(c).unionByName(g).unionByName(r)
+    return s.unionByName(c).unionByName(r)
+
+
+def _with_grants(events: DataFrame, grants: DataFrame, grant_ok: DataFrame) -> DataFrame:
+    """Membership events with those of the grants that succeed."""
+    won = grants.join(grant_ok.where(F.col("ok")), "seq", "left_semi")
+    return events.unionByName(won.select("uid", "role_id", "seq", F.lit("grant").alias("kind"), F.lit(1).cast("bigint").alias("rows")))
 
 
 def rows_before(queries: DataFrame, events: DataFrame) -> DataFrame:
@@ -258,20 +279,21 @@ def settle_grants(stored, creates, grants, grant_reqs, revokes):
     """
     grants = cut_lineage(grants)
     ok = grant_reqs.select("seq", F.lit(True).alias("ok"))
+    others = _membership_events(stored, creates, revokes)
     if grants.isEmpty():
-        return ok, _membership_events(stored, creates, grants, ok, revokes)
-    ok = cut_lineage(ok)
+        return ok, others
+    # Only the outcome of grants differs between rounds.
+    ok, others = cut_lineage(ok), cut_lineage(others)
     while True:
-        events = _membership_events(stored, creates, grants, ok, revokes)
-        held = rows_before(grants, events)
+        held = rows_before(grants, _with_grants(others, grants, ok))
         blocked = held.where(F.col("held_rows") > 0).select("seq").distinct().withColumn("_b", F.lit(True))
-        new_ok = cut_lineage(grant_reqs.select("seq").join(blocked, "seq", "left")
+        new_ok = cut_lineage(ok.select("seq").join(blocked, "seq", "left")
                              .select("seq", F.col("_b").isNull().alias("ok")))
         changed = new_ok.join(ok.withColumnRenamed("ok", "_old"), "seq").where(F.col("ok") != F.col("_old"))
         ok = new_ok
         if changed.isEmpty():
             break
-    return ok, _membership_events(stored, creates, grants, ok, revokes)
+    return ok, _with_grants(others, grants, ok)
 
 
 # ---- the whole feed -----------------------------------------------------------------------
@@ -299,15 +321,18 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
     role_ids = resolve_roles(roles)
     now_ts = _ts(now)
 
+    # Every step below looks up stored users again; they are picked out of the whole table once.
+    named = cut_lineage(named_users(users, feed))
+
     creates = check_creates(calls_of(feed, "create_user"), profile).join(role_ids, "role_key", "left")
-    patches = check_patches(calls_of(feed, "update_user"), users, creates)
+    patches = check_patches(calls_of(feed, "update_user"), named, creates)
 
     # Address claims: valid creates and valid e-mail patches of known users.
     create_claims = creates.where(F.col("pre_error").isNull()).select(
         "seq", "uid", ci_key("email").alias("k"), F.lit(None).cast("bigint").alias("born"))
     patch_claims = (patches.where(F.col("matched") & F.col("pre_error").isNull() & F.col("email").isNotNull())
                     .select("seq", "uid", ci_key("email").alias("k"), "born"))
-    claim_ok, entries = settle_email_claims(users, create_claims.unionByName(patch_claims))
+    claim_ok, entries = settle_email_claims(named, create_claims.unionByName(patch_claims))
 
     created = (creates.join(claim_ok, "seq", "left")
                .withColumn("error", F.coalesce(F.col("pre_error"),
@@ -359,9 +384,9 @@ def apply_requests(feed: DataFrame, users: DataFrame, user_roles: DataFrame, rol
                     .where(F.col("role_id").isNotNull()).select("seq", "uid", "role_id"))
     create_pairs = created.where(F.col("ok") & F.col("role_id").isNotNull()).select("seq", "uid", "role_id")
     # Only (user, role) pairs some call touches need their history; other rows pass through.
-    pairs = (create_pairs.select("uid", "role_id").unionByName(grant_pairs.select("uid", "role_id"))
-             .unionByName(revoke_pairs.select("uid", "role_id")).distinct()
-             .withColumnRenamed("uid", "user_id"))
+    pairs = cut_lineage(create_pairs.select("uid", "role_id").unionByName(grant_pairs.select("uid", "role_id"))
+                        .unionByName(revoke_pairs.select("uid", "role_id")).distinct()
+                        .withColumnRenamed("uid", "user_id"))
     stored_touched = cut_lineage(user_roles.join(pairs, ["user_id", "role_id"], "left_semi"))
     grant_ok, events = settle_grants(stored_touched, create_pairs, grant_pairs, live_grants.select("seq"),
                                      revoke_pairs)
