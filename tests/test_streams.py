@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.scans import range_bounds, range_index
 from vitrina.operators import orders, stock
 from vitrina.sources.tables import read_table
-from vitrina.streaming import feeds, snapshots
+from vitrina.streaming import feeds, ledger, snapshots
 from vitrina.streaming.keyed_tables import KeyedTables
 
 
@@ -102,3 +102,36 @@ def test_cart_documents_of_a_batch_are_parsed_once(spark, sf0001, tmp_path, monk
         docs.where(F.col("doc_id") % 2 == half).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
     feeds.stream_latest_carts(spark, f"{tmp_path}/in", f"{tmp_path}/tables", f"{tmp_path}/bad", f"{tmp_path}/checkpoint")
     assert seen.value == parse(docs)[0].count() > 0
+
+
+def ledger_step(spark, out, stored, events):
+    """The outcome of one batch, and how many rows of each stored table were read for it."""
+    seen = {name: spark.sparkContext.accumulator(0) for name in stored}
+
+    def counted(name, rows):
+        def count(frames, total=seen[name]):
+            for frame in frames:
+                total.add(len(frame))
+                yield frame
+        schema = {"stock": "variant_id bigint, stock bigint, reorder_point int", "held": "variant_id bigint, order_id bigint, quantity bigint",
+                  "orders": "order_id bigint, last_change_id bigint, last_status string"}[name]
+        return spark.createDataFrame(rows, schema).mapInPandas(count, schema)
+
+    state = {name: counted(name, rows) for name, rows in stored.items()} | {
+        "pending": spark.createDataFrame([], ledger.EVENT_SCHEMA),
+        "frontier": spark.createDataFrame([(None, None)], "line_max bigint, change_max bigint")}
+    after = ledger.step(spark, state, spark.createDataFrame(events, ledger.EVENT_SCHEMA), out, final=True)
+    found = {name: [tuple(r) for r in df.collect()] for name, df in after.items() if name != "frontier"}
+    rows = spark.read.parquet(f"{out}/ledger").select(*stock.LEDGER_COLUMNS).collect()
+    return found | {"ledger": sorted(map(tuple, rows))}, {name: total.value for name, total in seen.items()}
+
+
+def test_a_ledger_batch_reads_stored_orders_and_lines_once(spark, tmp_path):
+    stored = {"stock": [(1, 10, 8), (2, 3, None)], "held": [(1, 7, 4), (2, 9, 1)], "orders": [(7, 1, "paid"), (9, 2, None)]}
+    events = [(3, "line", 8, 1, 2, None), (4, "change", 7, None, None, "cancelled"), (5, "line", 8, 3, 1, None),
+              (6, "change", None, None, None, "cancelled"), (1, "change", 7, None, None, "cancelled"), (3, "line", 8, 1, 2, None)]
+    found, seen = ledger_step(spark, f"{tmp_path}/out", stored, events)
+    assert found["ledger"] == [(3, 1, "line", 2, True, 8), (4, 1, "restock", 4, None, 12), (5, 3, "line", 1, True, None)]
+    assert found["stock"] == [(1, 12, 8)] and found["held"] == [(1, 8, 2)] and found["alerts"] == [(3, 1, 8, 8)]
+    assert (7, 4, "cancelled") in found["orders"]
+    assert seen["held"] == 2 and seen["orders"] == 2

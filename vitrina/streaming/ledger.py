@@ -96,8 +96,11 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
         limit = F.lit(min(line_max, change_max))
         ready, pending = events.where(F.col("event_id") <= limit), events.where(F.col("event_id") > limit)
 
+    # The steps below look up the same stored orders and held lines again and again; each table is gone through once.
+    named = ready.select("order_id").distinct()
+    orders_state, held = (cut_lineage(state[name].join(named, "order_id", "left_semi")) for name in ("orders", "held"))
+
     # 1. cancellations among ready changes, continuing each order's status history
-    orders_state = state["orders"]
     changes = (ready.where(F.col("source") == "change")
                .join(orders_state.select("order_id", "last_change_id"), "order_id", "left")
                .where(F.col("last_change_id").isNull() | (F.col("event_id") > F.col("last_change_id")))
@@ -105,8 +108,8 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
     history = orders_state.join(changes.select("order_id").distinct(), "order_id", "left_semi").select("order_id", F.col("last_change_id").alias("event_id"),
                                   F.col("last_status").alias("status"), F.lit(0).alias("_new"))
     w = Window.partitionBy("order_id").orderBy("event_id")
-    both = history.unionByName(changes).withColumn("_prev", F.lag("status").over(w)).withColumn(
-        "_has_prev", F.lag("event_id").over(w).isNotNull())
+    both = cut_lineage(history.unionByName(changes).withColumn("_prev", F.lag("status").over(w)).withColumn(
+        "_has_prev", F.lag("event_id").over(w).isNotNull()))
     cancels = both.where((F.col("_new") == 1) & F.col("_has_prev") & (status_key("status") == "cancelled")
                          & F.col("_prev").isNotNull() & (status_key("_prev") != "cancelled"))
     new_orders = (both.groupBy("order_id")
@@ -117,7 +120,7 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
     # 2. restock requests: the cancelled order's variants among held and ready lines
     stock_state = state["stock"]
     lines = ready.where(F.col("source") == "line")
-    candidates = (state["held"].select("variant_id", "order_id", F.lit(-1).cast("bigint").alias("_line"))
+    candidates = (held.select("variant_id", "order_id", F.lit(-1).cast("bigint").alias("_line"))
                   .unionByName(lines.select("variant_id", "order_id", F.col("event_id").alias("_line"))))
     requests = cut_lineage(cancels.select("order_id", F.col("event_id").alias("change_id")).join(candidates, "order_id")
                 .where(F.col("_line") < F.col("change_id"))
@@ -129,7 +132,7 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
     line_events = lines.join(stocked, "variant_id").select(
         "variant_id", "event_id", F.lit(0).alias("kind"), "order_id", "quantity", "stock0",
         F.lit(True).alias("keep"), F.lit(False).alias("last"))
-    seeds = (state["held"].join(requests.select("variant_id", "order_id").distinct(), ["variant_id", "order_id"])
+    seeds = (held.join(requests.select("variant_id", "order_id").distinct(), ["variant_id", "order_id"])
              .join(stocked, "variant_id")
              .select("variant_id", F.lit(-1).cast("bigint").alias("event_id"), F.lit(2).alias("kind"), "order_id",
                      "quantity", "stock0", F.lit(False).alias("keep"), F.lit(False).alias("last")))
@@ -152,7 +155,7 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
                  .select("variant_id", F.col("_s").alias("stock"), "reorder_point"))
     first_accepted = (folded.where((F.col("kind") == "line") & F.col("accepted"))
                       .groupBy("variant_id", "order_id").agg(F.min_by("quantity", "event_id").alias("quantity")))
-    new_held = first_accepted.join(state["held"], ["variant_id", "order_id"], "left_anti").select(
+    new_held = first_accepted.join(held, ["variant_id", "order_id"], "left_anti").select(
         "variant_id", "order_id", "quantity")
     alerts = (ledger.where(F.col("stock_after").isNotNull())
               .join(stock_state.where(F.col("reorder_point").isNotNull()).select("variant_id", "reorder_point"),
