@@ -126,7 +126,7 @@ def ledger_step(spark, out, stored, events):
     return found | {"ledger": sorted(map(tuple, rows))}, {name: total.value for name, total in seen.items()}
 
 
-def test_a_ledger_batch_reads_stored_orders_and_lines_once(spark, tmp_path):
+def test_a_ledger_batch_reads_each_stored_table_once(spark, tmp_path):
     stored = {"stock": [(1, 10, 8), (2, 3, None)], "held": [(1, 7, 4), (2, 9, 1)], "orders": [(7, 1, "paid"), (9, 2, None)]}
     events = [(3, "line", 8, 1, 2, None), (4, "change", 7, None, None, "cancelled"), (5, "line", 8, 3, 1, None),
               (6, "change", None, None, None, "cancelled"), (1, "change", 7, None, None, "cancelled"), (3, "line", 8, 1, 2, None)]
@@ -134,4 +134,4 @@ def test_a_ledger_batch_reads_stored_orders_and_lines_once(spark, tmp_path):
     assert found["ledger"] == [(3, 1, "line", 2, True, 8), (4, 1, "restock", 4, None, 12), (5, 3, "line", 1, True, None)]
     assert found["stock"] == [(1, 12, 8)] and found["held"] == [(1, 8, 2)] and found["alerts"] == [(3, 1, 8, 8)]
     assert (7, 4, "cancelled") in found["orders"]
-    assert seen["held"] == 2 and seen["orders"] == 2
+    assert seen == {name: len(rows) for name, rows in stored.items()}

stream_reorder_alerts: look up balances and reorder points once per batch

Symptom: Each batch of the stock ledger read the whole stock table six times: for returned goods, for lines with and without stock, for held lines, for the next balances and for the reorder alerts.
Evidence: The event log of a local run over the sf0.01 tables shows 471,121 rows read.
Fix: The balances and reorder points of the variants in a batch are picked out of the table in one pass, and all six steps use these rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2354 -> 2094 s, shuffle 8.06 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 5.76 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 418 -> 172 MB; at 6 GB of input CPU 9100 -> 7203 s, shuffle 49.56 -> 40.99 GB, spill 0.00 -> 0.00 GB, read 41.94 -> 33.98 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 432 -> 268 MB; with hot keys, at 1 GB of input CPU 2416 -> 2109 s, shuffle 7.30 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 5.54 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 448 -> 180 MB.

@@ -118,8 +118,10 @@ def step(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, out
                   .select("order_id", "_s.*"))
 
     # 2. restock requests: the cancelled order's variants among held and ready lines
-    stock_state = state["stock"]
     lines = ready.where(F.col("source") == "line")
+    # Balances and reorder points of the variants that can move now, for the fold, the next state and the alerts.
+    moving = lines.select("variant_id").unionByName(held.select("variant_id")).distinct()
+    stock_state = cut_lineage(state["stock"].join(moving, "variant_id", "left_semi"))
     candidates = (held.select("variant_id", "order_id", F.lit(-1).cast("bigint").alias("_line"))
                   .unionByName(lines.select("variant_id", "order_id", F.col("event_id").alias("_line"))))
     requests = cut_lineage(cancels.select("order_id", F.col("event_id").alias("change_id")).join(candidates, "order_id")
